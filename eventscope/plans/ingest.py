@@ -85,3 +85,74 @@ def ingest_access_log_query(spark, base_dir):
 
 def access_log_bad_lines_query(spark, base_dir):
     return access_log.access_log_quarantine(access_log_lines(spark, base_dir))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ---------------
+
+_INT = "'[+-]?[0-9]+'"
+
+BEHAVIOR_LINES_PARSED_SQL = f"""
+SELECT file, line_no, line, f[4] AS behavior, len(f) AS nf,
+       CASE WHEN regexp_full_match(f[1], {_INT}) THEN try_cast(f[1] AS BIGINT) END AS user_id,
+       CASE WHEN regexp_full_match(f[2], {_INT}) THEN try_cast(f[2] AS BIGINT) END AS item_id,
+       CASE WHEN regexp_full_match(f[3], {_INT}) THEN try_cast(f[3] AS INTEGER) END AS category_id,
+       CASE WHEN regexp_full_match(f[5], {_INT}) THEN try_cast(f[5] AS BIGINT) END AS secs
+FROM (SELECT *, string_split(coalesce(line, ''), ',') AS f FROM behavior_lines)
+"""
+
+BEHAVIOR_LINES_REASON_SQL = f"""
+SELECT *, CASE WHEN nf < 5 THEN 'too_few_fields'
+               WHEN user_id IS NULL THEN 'bad_user_id'
+               WHEN item_id IS NULL THEN 'bad_item_id'
+               WHEN category_id IS NULL THEN 'bad_category_id'
+               WHEN secs IS NULL OR secs NOT BETWEEN -62135596800 AND 253402300799 THEN 'bad_time'
+          END AS reason
+FROM ({BEHAVIOR_LINES_PARSED_SQL})
+"""
+
+INGEST_BEHAVIOR_CSV_SQL = f"""
+SELECT file, line_no, user_id, item_id, category_id, behavior,
+       make_timestamp(secs * 1000000) AS event_time
+FROM ({BEHAVIOR_LINES_REASON_SQL}) WHERE reason IS NULL
+"""
+
+BEHAVIOR_BAD_LINES_SQL = f"""
+SELECT file, line_no, line, reason FROM ({BEHAVIOR_LINES_REASON_SQL}) WHERE reason IS NOT NULL
+"""
+
+ACCESS_LOG_PARSED_SQL = """
+SELECT file, line_no, line, tok[1] AS ip, tok[2] AS user_id, tok[6] AS method, tok[7] AS url,
+       len(tok) AS nt,
+       CASE WHEN regexp_full_match(tok[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND substr(tok[4], 7, 4) <> '0000'
+            THEN try_strptime(tok[4], '%d/%m/%Y:%H:%M:%S') END AS local_ts,
+       CASE WHEN regexp_full_match(tok[5], '[+-][0-9]{4}')
+                 AND CAST(substr(tok[5], 2, 2) AS INT) <= 14 AND CAST(substr(tok[5], 4, 2) AS INT) <= 59
+            THEN (CASE WHEN substr(tok[5], 1, 1) = '-' THEN -1 ELSE 1 END)
+                 * (CAST(substr(tok[5], 2, 2) AS INT) * 3600 + CAST(substr(tok[5], 4, 2) AS INT) * 60)
+       END AS offset_s
+FROM (SELECT *, string_split(coalesce(line, ''), ' ') AS tok FROM access_log_lines)
+"""
+
+ACCESS_LOG_REASON_SQL = f"""
+SELECT *, CASE WHEN nt < 7 THEN 'too_few_tokens'
+               WHEN local_ts IS NULL THEN 'bad_time'
+               WHEN offset_s IS NULL THEN 'bad_offset' END AS reason,
+       local_ts - to_seconds(offset_s) AS event_time
+FROM ({ACCESS_LOG_PARSED_SQL})
+"""
+
+INGEST_ACCESS_LOG_SQL = f"""
+SELECT file, line_no, ip, user_id, event_time, method, url
+FROM ({ACCESS_LOG_REASON_SQL}) WHERE reason IS NULL
+"""
+
+ACCESS_LOG_BAD_LINES_SQL = f"""
+SELECT file, line_no, line, reason FROM ({ACCESS_LOG_REASON_SQL}) WHERE reason IS NOT NULL
+"""
+
+TEXT_SCAN_SQL = """
+SELECT DISTINCT file, line_no, line FROM behavior_lines
+UNION
+SELECT DISTINCT file, line_no, line FROM access_log_lines
+"""

@@ -314,3 +314,134 @@ def result_sink(spark, events: DataFrame, path: str) -> DataFrame:
 def result_sink_query(spark, base_dir):
     return result_sink(spark, behavior_events(spark, base_dir),
                        new_path(spark, "hot_items_by_date"))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ---------------
+# Each statement states what the query of the same name returns; the test
+# suite compares the Spark result with it.
+
+def _item_windows_sql(size: int, slide: int, where: str, keys: str) -> str:
+    """Counts per key and window end: each row joins the size/slide windows
+    holding it (ends are the multiples of slide in (t, t + size])."""
+    return f"""
+    SELECT {keys}, make_timestamp((we - {size}) * 1000000) AS window_start,
+           make_timestamp(we * 1000000) AS window_end, count(*) AS cnt
+    FROM (SELECT *, epoch_seconds - ((epoch_seconds % {slide}) + {slide}) % {slide}
+                    + {slide} * (i + 1) AS we
+          FROM behavior_events, range({size // slide}) r(i) WHERE {where})
+    GROUP BY ALL"""
+
+
+ITEM_WINDOW_COUNTS_SQL = f"""
+SELECT window_start, window_end, item_id, cnt FROM ({_item_windows_sql(3600, 300, "behavior = 'pv'", "item_id")})
+"""
+
+HOT_ITEMS_SQL = f"""
+SELECT window_end, item_id, cnt, rnk FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS INT) AS rnk
+  FROM ({_item_windows_sql(3600, 300, "behavior = 'pv'", "item_id")}))
+WHERE rnk <= 3
+"""
+
+LEADERBOARD_REPORT_SQL = f"""
+SELECT window_end,
+       repeat('=', 36) || chr(10) || '时间: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No' || rnk || ':  商品ID=' || item_id || '  浏览量=' || cnt || chr(10), '' ORDER BY rnk)
+       || repeat('=', 36) || chr(10) || chr(10) AS report
+FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
+"""
+
+RESULT_SINK_SQL = f"""
+SELECT CAST(window_end AS DATE) AS window_date, window_end, item_id, cnt, rnk FROM ({HOT_ITEMS_SQL})
+"""
+
+HOT_CATEGORIES_SQL = f"""
+SELECT window_end, category_id, cnt, rnk FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, category_id) AS INT) AS rnk
+  FROM ({_item_windows_sql(3600, 300, "behavior = 'pv' AND category_id IS NOT NULL", "category_id")}))
+WHERE rnk <= 3
+"""
+
+HOT_ITEMS_BY_BEHAVIOR_SQL = f"""
+SELECT behavior, window_end, item_id, cnt, rnk FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY behavior, window_end ORDER BY cnt DESC, item_id) AS INT) AS rnk
+  FROM ({_item_windows_sql(3600, 300, "behavior IN ('pv', 'cart', 'fav', 'buy')", "behavior, item_id")}))
+WHERE rnk <= 3
+"""
+
+EVENT_TIME_SQL = """
+SELECT user_id, item_id, category_id, behavior, make_timestamp(epoch_seconds * 1000000) AS event_time
+FROM behavior_events
+"""
+
+FILTER_PAGE_VIEWS_SQL = "SELECT * FROM behavior_events WHERE behavior = 'pv'"
+
+_HOUR = "make_timestamp((epoch_seconds - ((epoch_seconds % 3600) + 3600) % 3600) * 1000000)"
+_DAY = "CAST(make_timestamp(epoch_seconds * 1000000) AS DATE)"
+
+HOURLY_BEHAVIOR_COUNTS_SQL = f"""
+SELECT {_HOUR} AS hour_start, behavior, count(*) AS events, count(DISTINCT user_id) AS users
+FROM behavior_events GROUP BY ALL
+"""
+
+HOURLY_UNIQUE_VISITORS_SQL = f"""
+SELECT {_HOUR} AS hour_start, count(*) AS page_views, count(DISTINCT user_id) AS visitors
+FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL
+"""
+
+TOP_ITEMS_DAILY_SQL = f"""
+SELECT day, item_id, cnt, visitors, rnk FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, item_id) AS INT) AS rnk
+  FROM (SELECT {_DAY} AS day, item_id, count(*) AS cnt, count(DISTINCT user_id) AS visitors
+        FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL))
+WHERE rnk <= 10
+"""
+
+TOP_ITEMS_OVERALL_SQL = """
+SELECT rnk, item_id, cnt, cnt / total AS share FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY cnt DESC, item_id) AS INT) AS rnk,
+         sum(cnt) OVER () AS total
+  FROM (SELECT item_id, count(*) AS cnt FROM behavior_events WHERE behavior = 'pv' GROUP BY ALL))
+WHERE rnk <= 20
+"""
+
+ITEM_CONVERSION_DAILY_SQL = f"""
+SELECT * , buys / page_views AS conversion FROM (
+  SELECT {_DAY} AS day, item_id,
+         count(*) FILTER (WHERE behavior = 'pv') AS page_views,
+         count(*) FILTER (WHERE behavior = 'buy') AS buys,
+         count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers
+  FROM behavior_events GROUP BY ALL)
+WHERE page_views > 0
+"""
+
+USER_DAILY_ACTIVITY_SQL = f"""
+SELECT user_id, {_DAY} AS day,
+       count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'fav') AS favs,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       count(*) FILTER (WHERE behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy')) AS other,
+       count(DISTINCT item_id) AS items,
+       min(epoch_seconds) AS first_seconds, max(epoch_seconds) AS last_seconds
+FROM behavior_events GROUP BY ALL
+"""
+
+ITEM_CATEGORY_CONFLICTS_SQL = """
+WITH c AS (SELECT item_id, category_id, count(*) AS n FROM behavior_events
+           WHERE category_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT item_id, category_id AS main_category, n AS main_n,
+             row_number() OVER (PARTITION BY item_id ORDER BY n DESC, category_id) AS r FROM c)
+SELECT c.item_id, count(*) AS categories, sum(n) AS rows, any_value(main_category) AS main_category,
+       sum(n) - any_value(main_n) AS conflicting_rows
+FROM c JOIN m ON c.item_id = m.item_id AND m.r = 1
+GROUP BY c.item_id HAVING count(*) >= 2
+"""
+
+BEHAVIOR_EVENTS_INVALID_SQL = """
+SELECT *, CASE WHEN behavior IS NULL THEN 'null_behavior'
+               WHEN behavior NOT IN ('pv', 'cart', 'fav', 'buy') THEN 'unknown_behavior'
+               WHEN category_id IS NULL THEN 'null_category' END AS reason
+FROM behavior_events
+WHERE behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy') OR category_id IS NULL
+"""

@@ -229,3 +229,103 @@ def late_login_events_query(spark, base_dir):
 
 def hourly_login_outcomes_query(spark, base_dir):
     return hourly_login_outcomes(login_events(spark, base_dir))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ---------------
+# The burst statements use the closed form of the flush timer: a failure at t
+# is flushed at 2 + the least event time of its key within [t - 2, t].
+
+LOGIN_FAIL_BURST_SQL = """
+WITH f AS (
+  SELECT *, 2 + min(epoch_seconds) OVER (PARTITION BY user_id ORDER BY epoch_seconds
+                RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS flush_at
+  FROM login_events),
+g AS (
+  SELECT *, count(*) OVER (PARTITION BY user_id, flush_at) AS fail_count,
+         row_number() OVER (PARTITION BY user_id, flush_at ORDER BY epoch_seconds, seq) AS r
+  FROM f WHERE event_type = 'fail')
+SELECT user_id, ip, event_type, epoch_seconds, seq, fail_count, flush_at
+FROM g WHERE r = 1 AND fail_count >= 2
+"""
+
+IP_FAIL_BURST_SQL = """
+WITH f AS (
+  SELECT *, 2 + min(epoch_seconds) OVER (PARTITION BY ip ORDER BY epoch_seconds
+                RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS flush_at
+  FROM login_events WHERE ip IS NOT NULL),
+g AS (
+  SELECT *, count(*) OVER (PARTITION BY ip, flush_at) AS fail_count,
+         row_number() OVER (PARTITION BY ip, flush_at ORDER BY epoch_seconds, seq) AS r
+  FROM f WHERE event_type = 'fail'),
+u AS (SELECT ip, flush_at, count(DISTINCT user_id) AS users FROM g GROUP BY ALL)
+SELECT g.ip, g.flush_at, fail_count, users, user_id, epoch_seconds, seq
+FROM g JOIN u ON g.ip = u.ip AND g.flush_at = u.flush_at
+WHERE r = 1 AND fail_count >= 2
+"""
+
+LOGIN_FAIL_REPEAT_SQL = """
+SELECT user_id, ip, epoch_seconds, seq, fail_count FROM (
+  SELECT *, count(*) OVER (PARTITION BY user_id) AS fail_count,
+         row_number() OVER (PARTITION BY user_id ORDER BY epoch_seconds, seq) AS r
+  FROM login_events WHERE event_type = 'fail')
+WHERE r = 1 AND fail_count >= 2
+"""
+
+LOGIN_FAIL_PAIR_SQL = """
+WITH n AS (
+  SELECT *, lead(ip) OVER w AS n_ip, lead(event_type) OVER w AS n_type,
+         lead(epoch_seconds) OVER w AS n_t, lead(seq) OVER w AS n_seq
+  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY epoch_seconds, seq))
+SELECT user_id, n_ip AS ip, n_type AS event_type, n_t AS epoch_seconds, n_seq AS seq, seq AS first_seq
+FROM n WHERE event_type = 'fail' AND n_type = 'fail' AND n_t - epoch_seconds < 2
+"""
+
+LOGIN_FAIL_RUNS_SQL = """
+WITH r AS (
+  SELECT *, sum(CASE WHEN event_type = 'fail' THEN 0 ELSE 1 END)
+            OVER (PARTITION BY user_id ORDER BY epoch_seconds, seq
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM login_events)
+SELECT user_id, arg_min(seq, (epoch_seconds, seq)) AS first_seq, arg_max(seq, (epoch_seconds, seq)) AS last_seq,
+       count(*) AS fail_count, min(epoch_seconds) AS first_seconds, max(epoch_seconds) AS last_seconds,
+       count(DISTINCT ip) AS ips
+FROM r WHERE event_type = 'fail' GROUP BY user_id, run HAVING count(*) >= 2
+"""
+
+ACCOUNT_ATTACK_SUMMARY_SQL = f"""
+WITH a AS (SELECT user_id, count(*) AS alerts FROM ({LOGIN_FAIL_BURST_SQL}) GROUP BY ALL)
+SELECT a.user_id, alerts,
+       count(*) FILTER (WHERE event_type = 'fail') AS failures,
+       count(DISTINCT ip) FILTER (WHERE event_type = 'fail') AS fail_ips,
+       min(epoch_seconds) FILTER (WHERE event_type = 'fail') AS first_fail_seconds,
+       max(epoch_seconds) FILTER (WHERE event_type = 'fail') AS last_fail_seconds,
+       count(*) FILTER (WHERE event_type = 'success') AS successes
+FROM a JOIN login_events e ON a.user_id = e.user_id GROUP BY a.user_id, alerts
+"""
+
+LOGIN_EVENTS_DEDUPE_SQL = "SELECT DISTINCT * FROM login_events"
+
+LOGIN_EVENTS_INVALID_SQL = """
+SELECT *, CASE WHEN event_type IS NULL THEN 'null_event_type'
+               WHEN event_type NOT IN ('fail', 'success') THEN 'unknown_event_type'
+               WHEN ip IS NULL THEN 'null_ip' END AS reason
+FROM login_events
+WHERE event_type IS NULL OR event_type NOT IN ('fail', 'success') OR ip IS NULL
+"""
+
+LATE_LOGIN_EVENTS_SQL = """
+SELECT user_id, seq, event_type, epoch_seconds, m - epoch_seconds AS behind_seconds FROM (
+  SELECT *, max(epoch_seconds) OVER (PARTITION BY user_id ORDER BY seq
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM login_events)
+WHERE m > epoch_seconds
+"""
+
+HOURLY_LOGIN_OUTCOMES_SQL = """
+SELECT make_timestamp((epoch_seconds - ((epoch_seconds % 3600) + 3600) % 3600) * 1000000) AS hour_start,
+       count(*) FILTER (WHERE event_type = 'fail') AS fails,
+       count(*) FILTER (WHERE event_type = 'success') AS successes,
+       count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('fail', 'success')) AS others,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'fail') AS failing_users
+FROM login_events GROUP BY ALL
+"""

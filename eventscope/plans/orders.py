@@ -136,8 +136,12 @@ def order_status(events: DataFrame, within: int = PAY_WITHIN_SECONDS) -> DataFra
     """One row per order with a create: outcome of its last create, that
     create's seq and the order's latest event time."""
     outcomes = match_sequence(events, "order_id", is_type(CREATE), is_type(PAY), within)
+    # Of exact copies of the last create, the later one is the copy whose next
+    # event is not its own twin.
+    later_copy = F.coalesce(F.col("next_seq") != F.col("seq"), F.lit(True))
     last_create = (outcomes.groupBy("order_id")
-                           .agg(F.max(F.struct("epoch_seconds", "seq", "status"))
+                           .agg(F.max(F.struct("epoch_seconds", "seq",
+                                               later_copy.alias("later"), "status"))
                                  .alias("_last")))
     last_event = events.groupBy("order_id").agg(
         F.max("epoch_seconds").alias("last_event_seconds"))
@@ -249,3 +253,87 @@ def order_status_merge_query(spark, base_dir):
     version = merge_order_batch(spark, order_events(spark, base_dir), 0,
                                 f"{root}/history", f"{root}/status")
     return spark.read.parquet(version)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ---------------
+
+SEQUENCE_MATCH_SQL = """
+WITH n AS (
+  SELECT *, lead(seq) OVER w AS next_seq, lead(event_type) OVER w AS next_type,
+         lead(epoch_seconds) OVER w - epoch_seconds AS gap_seconds
+  FROM order_events WINDOW w AS (PARTITION BY order_id ORDER BY epoch_seconds, seq))
+SELECT order_id, seq, epoch_seconds,
+       CASE WHEN gap_seconds IS NULL OR gap_seconds >= 900 THEN 'timeout'
+            WHEN next_type = 'pay' THEN 'success' ELSE 'interrupted' END AS status,
+       next_seq, next_type, gap_seconds
+FROM n WHERE event_type = 'create'
+"""
+
+ORDER_OUTCOMES_SQL = f"""
+SELECT order_id, status, seq AS create_seq, CASE WHEN status = 'success' THEN next_seq END AS pay_seq
+FROM ({SEQUENCE_MATCH_SQL}) WHERE status IN ('success', 'timeout')
+"""
+
+ORDER_PAID_SQL = f"SELECT * FROM ({ORDER_OUTCOMES_SQL}) WHERE status = 'success'"
+ORDER_TIMEOUT_SQL = f"SELECT * FROM ({ORDER_OUTCOMES_SQL}) WHERE status = 'timeout'"
+
+PAYMENT_DELAYS_SQL = f"""
+SELECT order_id, seq AS create_seq, next_seq AS pay_seq, epoch_seconds AS create_seconds,
+       gap_seconds AS delay_seconds
+FROM ({SEQUENCE_MATCH_SQL}) WHERE status = 'success'
+"""
+
+HOURLY_ORDER_OUTCOMES_SQL = f"""
+SELECT *, timed_out / creates AS timeout_rate FROM (
+  SELECT make_timestamp((epoch_seconds - ((epoch_seconds % 3600) + 3600) % 3600) * 1000000) AS hour_start,
+         count(*) AS creates,
+         count(*) FILTER (WHERE status = 'success') AS paid,
+         count(*) FILTER (WHERE status = 'timeout') AS timed_out,
+         count(*) FILTER (WHERE status = 'interrupted') AS interrupted
+  FROM ({SEQUENCE_MATCH_SQL}) GROUP BY ALL)
+"""
+
+ORPHAN_PAYMENTS_SQL = """
+SELECT order_id, seq, epoch_seconds FROM (
+  SELECT *, coalesce(sum(CASE WHEN event_type = 'create' THEN 1 ELSE 0 END)
+            OVER (PARTITION BY order_id ORDER BY epoch_seconds, seq
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS creates_before
+  FROM order_events)
+WHERE event_type = 'pay' AND creates_before = 0
+"""
+
+ORDER_EVENTS_DEDUPE_SQL = "SELECT DISTINCT * FROM order_events"
+
+ORDER_EVENTS_INVALID_SQL = """
+SELECT *, CASE WHEN event_type IS NULL THEN 'null_event_type' ELSE 'unknown_event_type' END AS reason
+FROM order_events
+WHERE event_type IS NULL OR event_type NOT IN ('create', 'pay', 'modify', 'cancel')
+"""
+
+LATE_ORDER_EVENTS_SQL = """
+SELECT order_id, seq, event_type, epoch_seconds, m - epoch_seconds AS behind_seconds FROM (
+  SELECT *, max(epoch_seconds) OVER (PARTITION BY order_id ORDER BY seq
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM order_events)
+WHERE m > epoch_seconds
+"""
+
+OPEN_ORDERS_AT_SQL = f"""
+SELECT order_id, seq AS create_seq, epoch_seconds AS create_seconds, epoch_seconds + 900 AS deadline_seconds
+FROM (SELECT *, lead(seq) OVER (PARTITION BY order_id ORDER BY epoch_seconds, seq) AS next_seq
+      FROM order_events WHERE epoch_seconds <= {OPEN_ORDERS_AT})
+WHERE event_type = 'create' AND next_seq IS NULL AND {OPEN_ORDERS_AT} - epoch_seconds < 900
+"""
+
+ORDER_STATUS_MERGE_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY order_id
+                      ORDER BY epoch_seconds DESC, seq DESC, coalesce(next_seq <> seq, true) DESC) AS r
+           FROM ({SEQUENCE_MATCH_SQL})),
+l AS (SELECT order_id, max(epoch_seconds) AS last_event_seconds FROM order_events GROUP BY ALL)
+SELECT s.order_id, status, seq AS create_seq, last_event_seconds
+FROM s JOIN l ON s.order_id = l.order_id WHERE r = 1
+"""
+
+TYPED_EVENTS_SQL = """
+SELECT order_id, event_type, make_timestamp(epoch_seconds * 1000000) AS event_time, seq FROM order_events
+"""

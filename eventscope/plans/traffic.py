@@ -16,7 +16,7 @@ from eventscope.operators.approx import approx_distinct, heavy_hitters
 from eventscope.operators.keyed import floor_div, with_prior
 from eventscope.operators.ranking import top_n
 from eventscope.operators.windows import sliding_counts, sliding_distinct_counts
-from eventscope.plans.ingest import read_typed, run_access_log_ingest
+from eventscope.plans.ingest import INGEST_ACCESS_LOG_SQL, read_typed, run_access_log_ingest
 from eventscope.session import new_path
 from eventscope.sources.access_log import TYPED_COLUMNS, ingest_access_log
 from eventscope.sources.sinks import save_table
@@ -144,3 +144,55 @@ def approx_hot_urls_hourly_query(spark, base_dir):
 
 def late_log_lines_query(spark, base_dir):
     return late_log_lines(_requests(spark, base_dir))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) ---------------
+
+_REQ = f"(SELECT *, epoch(event_time)::BIGINT AS t FROM ({INGEST_ACCESS_LOG_SQL}))"
+
+
+def _url_windows_sql(keys: str, extra: str = "") -> str:
+    return f"""
+    SELECT {keys}, make_timestamp((we - 60) * 1000000) AS window_start,
+           make_timestamp(we * 1000000) AS window_end, count(*) AS cnt {extra}
+    FROM (SELECT *, t - ((t % 5) + 5) % 5 + 5 * (i + 1) AS we FROM {_REQ}, range(12) r(i))
+    GROUP BY ALL"""
+
+
+URL_WINDOW_COUNTS_SQL = f"SELECT window_start, window_end, url, cnt FROM ({_url_windows_sql('url')})"
+
+HOT_URLS_SQL = f"""
+SELECT window_end, url, cnt, rnk FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, url) AS INT) AS rnk
+  FROM ({_url_windows_sql('url')}))
+WHERE rnk <= 5
+"""
+
+HOT_URLS_JOB_SQL = f"""
+SELECT window_end,
+       repeat('=', 36) || chr(10) || '时间: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No' || rnk || ':  URL=' || url || '  流量=' || cnt || chr(10), '' ORDER BY rnk)
+       || repeat('=', 36) || chr(10) || chr(10) AS report
+FROM ({HOT_URLS_SQL}) GROUP BY window_end
+"""
+
+HOT_CLIENT_IPS_SQL = f"""
+SELECT window_end, ip, cnt, urls, rnk FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, ip) AS INT) AS rnk
+  FROM ({_url_windows_sql('ip', ', count(DISTINCT url) AS urls')}))
+WHERE rnk <= 5
+"""
+
+HOURLY_REQUESTS_SQL = f"""
+SELECT make_timestamp((t - ((t % 3600) + 3600) % 3600) * 1000000) AS hour_start, method,
+       count(*) AS requests, count(DISTINCT ip) AS clients, count(DISTINCT url) AS urls
+FROM {_REQ} GROUP BY ALL
+"""
+
+LATE_LOG_LINES_SQL = f"""
+SELECT file, line_no, url, event_time, (m - t) AS behind_seconds FROM (
+  SELECT *, max(t) OVER (PARTITION BY file ORDER BY line_no
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM {_REQ})
+WHERE m - t > 1
+"""
