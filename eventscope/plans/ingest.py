@@ -27,7 +27,7 @@ def source_folder(file_col: str = "file"):
     return F.regexp_extract(F.col(file_col), r"^(.*)/[^/]*$", 1)
 
 
-def _routed(parsed: DataFrame, typed: list[str]) -> DataFrame:
+def route_parsed(parsed: DataFrame, typed: list[str]) -> DataFrame:
     bad = F.col("reason").isNotNull()
     extra = [c for c in typed if c not in ("file", "line_no")]
     return parsed.select(
@@ -40,7 +40,7 @@ def _routed(parsed: DataFrame, typed: list[str]) -> DataFrame:
 
 
 def run_ingest(parsed: DataFrame, typed: list[str], path: str) -> None:
-    write_partitions(_routed(parsed, typed), path, ["outcome", "source"])
+    write_partitions(route_parsed(parsed, typed), path, ["outcome", "source"])
 
 
 def read_typed(spark: SparkSession, path: str, typed: list[str]) -> DataFrame:
