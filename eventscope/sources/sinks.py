@@ -35,10 +35,19 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def append_new_rows(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Append rows whose ``keys`` are not yet present in the table at ``path``."""
+    """Append rows whose ``keys`` are not yet present in the table at ``path``.
+
+    ``df`` must itself hold each key once (e.g. a deduplicated batch).
+    """
     existing = _read_if_exists(df.sparkSession, path)
     if existing is not None:
-        df = df.join(existing.select(*keys), keys, "left_anti")
+        # null-safe key equality: a null key matches a null key
+        old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = F.col(k).eqNullSafe(F.col(f"_old_{k}"))
+            cond = c if cond is None else cond & c
+        df = df.join(old, cond, "left_anti")
     df.write.mode("append").parquet(path)
 
 
