@@ -26,29 +26,31 @@ TIME_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})
 OFFSET_TEXT = r"^([+-])([0-9]{2})([0-9]{2})\z"
 
 
-def _group(text, pattern: str, i: int):
-    return F.regexp_extract(text, pattern, i).cast("int")
+def _field(text, pos: int, length: int = 2):
+    return F.substring(text, pos, length).cast("int")
 
 
 def local_epoch_seconds(text):
     """Epoch seconds of ``dd/MM/yyyy:HH:mm:ss`` read as UTC wall time, or null
-    when the text is not that layout or not a real date and time."""
-    shaped = text.rlike(TIME_TEXT)
-    day, month, year = (_group(text, TIME_TEXT, i) for i in (1, 2, 3))
-    hour, minute, sec = (_group(text, TIME_TEXT, i) for i in (4, 5, 6))
+    when the text is not that layout or not a real date and time.
+
+    One regular-expression check fixes the layout, so the fields are read by
+    position.
+    """
+    day, month, year = _field(text, 1), _field(text, 4), _field(text, 7, 4)
+    hour, minute, sec = _field(text, 12), _field(text, 15), _field(text, 18)
     # make_timestamp would roll second 60 into the next minute; reject it.
-    in_range = (year >= 1) & (hour <= 23) & (minute <= 59) & (sec <= 59)
+    ok = text.rlike(TIME_TEXT) & (year >= 1) & (hour <= 23) & (minute <= 59) & (sec <= 59)
     ts = F.try_make_timestamp(year, month, day, hour, minute, sec, F.lit("UTC"))
-    return F.when(shaped & in_range, F.unix_seconds(ts))
+    return F.when(ok, F.unix_seconds(ts))
 
 
 def offset_seconds(text):
     """Signed offset of ``+HHMM`` / ``-HHMM`` in seconds, HH 00-14 and MM 00-59."""
-    shaped = text.rlike(OFFSET_TEXT)
-    sign = F.when(F.regexp_extract(text, OFFSET_TEXT, 1) == "-", -1).otherwise(1)
-    hh = _group(text, OFFSET_TEXT, 2)
-    mm = _group(text, OFFSET_TEXT, 3)
-    return F.when(shaped & (hh <= 14) & (mm <= 59), sign * (hh * 3600 + mm * 60))
+    hh, mm = _field(text, 2), _field(text, 4)
+    sign = F.when(F.substring(text, 1, 1) == "-", -1).otherwise(1)
+    ok = text.rlike(OFFSET_TEXT) & (hh <= 14) & (mm <= 59)
+    return F.when(ok, sign * (hh * 3600 + mm * 60))
 
 
 def parse_access_log_lines(lines: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ def parse_access_log_lines(lines: DataFrame) -> DataFrame:
     Output: ``file, line_no, line, ip, user_id, event_time, method, url,
     reason``.
     """
-    toks = F.split(F.coalesce(F.col("line"), F.lit("")), " ", -1)
+    # At most 8 pieces: tokens 0-6 and the untouched rest, so a long tail of
+    # extra tokens is never split.
+    toks = F.split(F.coalesce(F.col("line"), F.lit("")), " ", 8)
     n = F.size(toks)
 
     def tok(i: int):

@@ -30,7 +30,8 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     Output: ``file, line_no, line, user_id, item_id, category_id, behavior,
     event_time, reason``.
     """
-    fields = F.split(F.coalesce(F.col("line"), F.lit("")), ",", -1)
+    # At most 6 pieces: fields 1-5 and the untouched rest of the line.
+    fields = F.split(F.coalesce(F.col("line"), F.lit("")), ",", 6)
     n = F.size(fields)
 
     def field(i: int):
@@ -49,7 +50,6 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
         ("bad_time", ~F.coalesce(in_years, F.lit(False))),
     ])
     return (lines
-            .withColumn("_fields", fields)
             .select(
                 "file", "line_no", "line",
                 user_id.alias("user_id"),
@@ -57,8 +57,7 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
                 category_id.alias("category_id"),
                 field(3).alias("behavior"),
                 F.when(in_years, F.timestamp_seconds(seconds)).alias("event_time"),
-                reason.alias("reason"))
-            .drop("_fields"))
+                reason.alias("reason")))
 
 
 def good_behavior_rows(parsed: DataFrame) -> DataFrame:
