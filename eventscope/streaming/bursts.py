@@ -6,10 +6,10 @@ every call it walks events and timers *merged in time order* up to the
 watermark: an event at ``e`` buffers itself if it is a failure and sets a
 timer at ``e + horizon``; a timer at ``T`` fires after every event with time
 ``<= T`` and flushes the buffer, alerting when it holds ``min_count`` or more
-failures.  Only items at or behind the watermark are final, because Spark
-drops rows that arrive at or behind it, so later calls can never insert an
-earlier event.  The group timeout is set to the earliest pending item, and
-empty state is removed.
+failures.  Only items at or behind the watermark are final: rows that arrive
+at or behind the current watermark are dropped on arrival, so later calls
+can never insert an event before one already processed.  The group timeout
+is set to the earliest pending item, and empty state is removed.
 """
 
 from __future__ import annotations
@@ -61,11 +61,15 @@ def _burst_state_fn(horizon: int, min_count: int):
             timers = set(timers)
         else:
             pending, buffer, b_n, timers = [], [], 0, set()
+        wm = state.getCurrentWatermarkMs()
         for pdf in frames:
+            # Spark's own late-row filter uses the previous batch's watermark;
+            # rows at or behind the current one are dropped here, so no row is
+            # ever placed before an event already processed.
+            pdf = pdf[pdf["epoch_seconds"] * 1000 > wm]
             pending.extend(zip(pdf["epoch_seconds"].tolist(), pdf["seq"].tolist(),
                                pdf["is_fail"].tolist(), pdf["ip"].tolist(),
                                pdf["event_type"].tolist()))
-        wm = state.getCurrentWatermarkMs()
         final = [e for e in pending if e[0] * 1000 <= wm]
         later = [e for e in pending if e[0] * 1000 > wm]
         final.sort(key=lambda e: (e[0], e[1]))

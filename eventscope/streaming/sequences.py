@@ -2,8 +2,8 @@
 
 Per order, ``applyInPandasWithState`` keeps the events not yet final and at
 most one *open* create (the last final event, when it is a create).  Each
-call walks the final events (at or behind the watermark) in
-``(time, seq)`` order: the event right after an open create decides it
+call drops rows arriving at or behind the current watermark and walks the
+final events (at or behind the watermark) in ``(time, seq)`` order: the event right after an open create decides it
 (``success`` for a pay less than ``within`` seconds later, ``timeout`` when
 the gap is ``within`` or more, nothing when interrupted).  A create with no
 final successor times out as soon as the watermark reaches its deadline,
@@ -47,10 +47,14 @@ def _match_state_fn(first: str, second: str, within: int):
             open_create = (open_t, open_seq) if open_t is not None else None
         else:
             pending, open_create = [], None
+        wm = state.getCurrentWatermarkMs()
         for pdf in frames:
+            # Spark's own late-row filter uses the previous batch's watermark;
+            # rows at or behind the current one are dropped here, so no row is
+            # ever placed before an event already processed.
+            pdf = pdf[pdf["epoch_seconds"] * 1000 > wm]
             pending.extend(zip(pdf["epoch_seconds"].tolist(), pdf["seq"].tolist(),
                                pdf["event_type"].tolist()))
-        wm = state.getCurrentWatermarkMs()
         final = sorted((e for e in pending if e[0] * 1000 <= wm),
                        key=lambda e: (e[0], e[1]))
         later = [e for e in pending if e[0] * 1000 > wm]
