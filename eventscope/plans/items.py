@@ -16,7 +16,7 @@ from eventscope.operators.approx import approx_distinct, heavy_hitters
 from eventscope.operators.quality import not_in, quarantine
 from eventscope.operators.ranking import top_n, top_n_overall
 from eventscope.operators.windows import sliding_counts
-from eventscope.plans.ingest import read_typed, run_behavior_ingest
+from eventscope.plans.ingest import INGEST_BEHAVIOR_CSV_SQL, read_typed, run_behavior_ingest
 from eventscope.session import new_path
 from eventscope.sources.behavior_csv import TYPED_COLUMNS
 from eventscope.sources.sinks import save_table, write_partitions
@@ -320,7 +320,8 @@ def result_sink_query(spark, base_dir):
 # Each statement states what the query of the same name returns; the test
 # suite compares the Spark result with it.
 
-def _item_windows_sql(size: int, slide: int, where: str, keys: str) -> str:
+def _item_windows_sql(size: int, slide: int, where: str, keys: str,
+                      source: str = "behavior_events") -> str:
     """Counts per key and window end: each row joins the size/slide windows
     holding it (ends are the multiples of slide in (t, t + size])."""
     return f"""
@@ -328,7 +329,7 @@ def _item_windows_sql(size: int, slide: int, where: str, keys: str) -> str:
            make_timestamp(we * 1000000) AS window_end, count(*) AS cnt
     FROM (SELECT *, epoch_seconds - ((epoch_seconds % {slide}) + {slide}) % {slide}
                     + {slide} * (i + 1) AS we
-          FROM behavior_events, range({size // slide}) r(i) WHERE {where})
+          FROM {source}, range({size // slide}) r(i) WHERE {where})
     GROUP BY ALL"""
 
 
@@ -351,6 +352,21 @@ SELECT window_end,
 FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
 """
 
+_INGESTED_SQL = f"""(SELECT *, epoch(event_time)::BIGINT AS epoch_seconds
+                     FROM ({INGEST_BEHAVIOR_CSV_SQL}))"""
+
+HOT_ITEMS_JOB_SQL = f"""
+SELECT window_end,
+       repeat('=', 36) || chr(10) || '时间: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No' || rnk || ':  商品ID=' || item_id || '  浏览量=' || cnt || chr(10), '' ORDER BY rnk)
+       || repeat('=', 36) || chr(10) || chr(10) AS report
+FROM (SELECT * FROM (
+        SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS INT) AS rnk
+        FROM ({_item_windows_sql(3600, 300, "behavior = 'pv'", "item_id", _INGESTED_SQL)}))
+      WHERE rnk <= 3)
+GROUP BY window_end
+"""
+
 RESULT_SINK_SQL = f"""
 SELECT CAST(window_end AS DATE) AS window_date, window_end, item_id, cnt, rnk FROM ({HOT_ITEMS_SQL})
 """

@@ -13,6 +13,7 @@ CASES = {
     "item_window_counts": (items.item_window_counts_query, items.ITEM_WINDOW_COUNTS_SQL),
     "hot_items": (items.hot_items_query, items.HOT_ITEMS_SQL),
     "leaderboard_report": (items.leaderboard_report_query, items.LEADERBOARD_REPORT_SQL),
+    "hot_items_job": (items.hot_items_job_query, items.HOT_ITEMS_JOB_SQL),
     "result_sink": (items.result_sink_query, items.RESULT_SINK_SQL),
     "hot_categories": (items.hot_categories_query, items.HOT_CATEGORIES_SQL),
     "hot_items_by_behavior": (items.hot_items_by_behavior_query, items.HOT_ITEMS_BY_BEHAVIOR_SQL),
