@@ -38,68 +38,108 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _match_state_fn(first: str, second: str, within: int):
+BUCKET_STATE_SCHEMA = T.StructType([
+    # events not yet final
+    T.StructField("p_key", T.ArrayType(T.LongType())),
+    T.StructField("p_t", T.ArrayType(T.LongType())),
+    T.StructField("p_seq", T.ArrayType(T.LongType())),
+    T.StructField("p_type", T.ArrayType(T.StringType())),
+    # open creates: the last final event of their key, still within the bound
+    T.StructField("o_key", T.ArrayType(T.LongType())),
+    T.StructField("o_t", T.ArrayType(T.LongType())),
+    T.StructField("o_seq", T.ArrayType(T.LongType())),
+])
+
+
+def _bucket_match_fn(first: str, second: str, within: int):
+    """State function for one bucket of orders, vectorised with pandas."""
+    cols = ["order_id", "epoch_seconds", "seq", "event_type"]
+
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState):
-        order_id = int(key[0])
+        wm = state.getCurrentWatermarkMs()
+        parts = []
         if state.exists:
-            p_t, p_seq, p_type, open_t, open_seq = state.get
-            pending = list(zip(p_t, p_seq, p_type))
-            open_create = (open_t, open_seq) if open_t is not None else None
+            p_key, p_t, p_seq, p_type, o_key, o_t, o_seq = state.get
+            parts.append(pd.DataFrame({"order_id": p_key, "epoch_seconds": p_t,
+                                       "seq": p_seq, "event_type": p_type}))
+            opened = pd.DataFrame({"order_id": o_key, "epoch_seconds": o_t, "seq": o_seq})
         else:
-            pending, open_create = [], None
-        wm = state.getCurrentWatermarkMs()
+            opened = pd.DataFrame({"order_id": [], "epoch_seconds": [], "seq": []})
         for pdf in frames:
             # Spark's own late-row filter uses the previous batch's watermark;
             # rows at or behind the current one are dropped here, so no row is
             # ever placed before an event already processed.
-            pdf = pdf[pdf["epoch_seconds"] * 1000 > wm]
-            pending.extend(zip(pdf["epoch_seconds"].tolist(), pdf["seq"].tolist(),
-                               pdf["event_type"].tolist()))
-        final = sorted((e for e in pending if e[0] * 1000 <= wm),
-                       key=lambda e: (e[0], e[1]))
-        later = [e for e in pending if e[0] * 1000 > wm]
-        out = []
-        for t, seq, etype in final:
-            if open_create is not None:
-                c_t, c_seq = open_create
-                if t - c_t >= within:
-                    out.append((order_id, "timeout", c_seq, None))
-                elif etype == second:
-                    out.append((order_id, "success", c_seq, seq))
-            open_create = (t, seq) if etype == first else None
-        if open_create is not None and (open_create[0] + within) * 1000 <= wm:
-            out.append((order_id, "timeout", open_create[1], None))
-            open_create = None
-
-        if later or open_create is not None:
-            later.sort(key=lambda e: (e[0], e[1]))
-            state.update(([e[0] for e in later], [e[1] for e in later],
-                          [e[2] for e in later],
-                          open_create[0] if open_create else None,
-                          open_create[1] if open_create else None))
-            due = [e[0] for e in later]
-            if open_create is not None:
-                due.append(open_create[0] + within)
-            state.setTimeoutTimestamp(max(min(due) * 1000 - 1, wm))
+            parts.append(pdf.loc[pdf["epoch_seconds"] * 1000 > wm, cols])
+        pending = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
+        is_final = pending["epoch_seconds"] * 1000 <= wm
+        final, later = pending[is_final], pending[~is_final]
+
+        # Open creates precede every newly final event of their order.
+        seqs = pd.concat([opened.assign(event_type=first, _open=0),
+                          final.assign(_open=1)], ignore_index=True)
+        seqs = seqs.astype({"order_id": "int64", "epoch_seconds": "int64", "seq": "int64"})
+        seqs = seqs.sort_values(["order_id", "_open", "epoch_seconds", "seq"], kind="stable")
+        same = seqs["order_id"].shift(-1) == seqs["order_id"]
+        nxt_t = seqs["epoch_seconds"].shift(-1)
+        nxt_type = seqs["event_type"].shift(-1)
+        nxt_seq = seqs["seq"].shift(-1)
+        is_first = seqs["event_type"] == first
+        gap = nxt_t - seqs["epoch_seconds"]
+        timeout = is_first & same & (gap >= within)
+        success = is_first & same & (gap < within) & (nxt_type == second)
+        still_open = seqs[is_first & ~same]
+        expired = (still_open["epoch_seconds"] + within) * 1000 <= wm
+        out = pd.concat([
+            pd.DataFrame({"order_id": seqs.loc[success, "order_id"], "status": "success",
+                          "create_seq": seqs.loc[success, "seq"],
+                          "pay_seq": nxt_seq[success].astype("int64")}),
+            pd.DataFrame({"order_id": seqs.loc[timeout, "order_id"], "status": "timeout",
+                          "create_seq": seqs.loc[timeout, "seq"], "pay_seq": None}),
+            pd.DataFrame({"order_id": still_open.loc[expired, "order_id"], "status": "timeout",
+                          "create_seq": still_open.loc[expired, "seq"], "pay_seq": None}),
+        ], ignore_index=True)
+        still_open = still_open[~expired]
+
+        if len(later) or len(still_open):
+            state.update((later["order_id"].astype("int64").tolist(),
+                          later["epoch_seconds"].astype("int64").tolist(),
+                          later["seq"].astype("int64").tolist(),
+                          later["event_type"].tolist(),
+                          still_open["order_id"].tolist(),
+                          still_open["epoch_seconds"].tolist(),
+                          still_open["seq"].tolist()))
+            due = list(later["epoch_seconds"].astype("int64")) + \
+                list(still_open["epoch_seconds"] + within)
+            state.setTimeoutTimestamp(max(int(min(due)) * 1000 - 1, wm))
         else:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in RESULT_SCHEMA.fields])
+        if len(out):
+            out["pay_seq"] = out["pay_seq"].astype("Int64")
+            yield out
     return step
 
 
 def stream_order_results(stream: DataFrame, delay: str = "1 millisecond",
                          within: int = 900, first: str = "create",
-                         second: str = "pay") -> DataFrame:
+                         second: str = "pay", buckets: int | None = None) -> DataFrame:
     """Paid and timed-out creates on an order-event stream with
-    ``order_id, event_type, epoch_seconds, seq``."""
+    ``order_id, event_type, epoch_seconds, seq``.
+
+    State is kept per *bucket* of orders (a hash of the order id), so each
+    call of the state function handles many orders with vectorised pandas
+    instead of paying the per-group overhead once per order; each order's
+    events still stay in one bucket.  ``buckets`` defaults to four per
+    shuffle partition, so it grows with the cluster.
+    """
+    buckets = buckets or 4 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = (stream
                 .withColumn("event_time", F.timestamp_seconds("epoch_seconds"))
                 .withWatermark("event_time", delay)
-                .select("order_id", "event_type", "epoch_seconds", "seq", "event_time"))
-    return (prepared.groupBy("order_id")
-                    .applyInPandasWithState(_match_state_fn(first, second, within),
-                                            RESULT_SCHEMA, STATE_SCHEMA, "append",
+                .select(F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"),
+                        "order_id", "event_type", "epoch_seconds", "seq", "event_time"))
+    return (prepared.groupBy("bucket")
+                    .applyInPandasWithState(_bucket_match_fn(first, second, within),
+                                            RESULT_SCHEMA, BUCKET_STATE_SCHEMA, "append",
                                             GroupStateTimeout.EventTimeTimeout))
 
 
