@@ -49,10 +49,12 @@ def panes_to_windows(panes: DataFrame, keys, size: int, slide: int,
     """Sum pane values into every sliding window holding the pane."""
     w = F.window(F.timestamp_seconds(F.col("pane_start")),
                  f"{size} seconds", f"{slide} seconds")
-    return (panes.select(*_names(keys), w.alias("w"), value)
-                 .groupBy(*_names(keys), F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"))
-                 .agg(F.sum(value).cast("bigint").alias(out)))
+    # Group by the window end alone; the start follows from it.
+    counts = panes.select(*_names(keys), w.end.alias("window_end"), value)
+    return (counts.groupBy(*_names(keys), "window_end")
+                  .agg(F.sum(value).cast("bigint").alias(out))
+                  .withColumn("window_start", F.timestamp_seconds(
+                      F.unix_seconds("window_end") - size)))
 
 
 def sliding_counts(df: DataFrame, keys, epoch_seconds: Column | str,
@@ -86,6 +88,8 @@ def sliding_distinct_counts(df: DataFrame, keys, distinct_col: str,
     panes = pane_counts(df, keys + [distinct_col], t, pane)
     per_value = panes_to_windows(panes, keys + [distinct_col], size_s, slide_s,
                                  out="value_cnt")
-    return (per_value.groupBy(*keys, "window_start", "window_end")
+    return (per_value.groupBy(*keys, "window_end")
                      .agg(F.sum("value_cnt").cast("bigint").alias(out),
-                          F.count(F.lit(1)).cast("bigint").alias(distinct_out)))
+                          F.count(F.lit(1)).cast("bigint").alias(distinct_out))
+                     .withColumn("window_start", F.timestamp_seconds(
+                         F.unix_seconds("window_end") - size_s)))

@@ -162,13 +162,10 @@ def top_items_overall(events: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most viewed items with their share of all page views."""
     views = page_views(events)
     counts = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("cnt"))
-    total = views.agg(F.count(F.lit(1)).alias("_total"))
+    # all page views, as a scalar subquery (no join)
+    total = views.agg(F.count(F.lit(1))).scalar()
     top = top_n_overall(counts, [F.col("cnt").desc(), F.col("item_id")], n)
-    # ``total`` is a single row; the join on a constant is a broadcast of it.
-    return (top.withColumn("_one", F.lit(1))
-               .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-               .select("rnk", "item_id", "cnt",
-                       (F.col("cnt") / F.col("_total")).alias("share")))
+    return top.select("rnk", "item_id", "cnt", (F.col("cnt") / total).alias("share"))
 
 
 def approx_top_items_overall(events: DataFrame, n: int = 20,

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from eventscope.functions.time import hour_start
 from eventscope.operators.bursts import burst_flushes, detect_bursts
 from eventscope.operators.keyed import floor_div, with_next, with_prior
-from eventscope.operators.quality import distinct_rows, not_in, quarantine
-from eventscope.sources.sinks import save_table
+from eventscope.operators.quality import not_in, quarantine
+from eventscope.session import new_path
+from eventscope.sources.sinks import save_table, write_deduplicated
 from eventscope.sources.tables import login_events
 
 FAIL, SUCCESS = "fail", "success"
@@ -215,7 +216,8 @@ def account_attack_summary_query(spark, base_dir):
 
 
 def login_events_dedupe_query(spark, base_dir):
-    return distinct_rows(login_events(spark, base_dir))
+    """Exactly-once copy of the login events, written to a table."""
+    return write_deduplicated(login_events(spark, base_dir), new_path(spark, "login_events_dedupe"))
 
 
 def login_events_invalid_query(spark, base_dir):

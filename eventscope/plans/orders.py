@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from eventscope.functions.time import hour_start, to_instant, utc_day
 from eventscope.operators.approx import approx_quantiles
 from eventscope.operators.keyed import floor_div, with_next, with_prior
-from eventscope.operators.quality import distinct_rows, not_in, quarantine
+from eventscope.operators.quality import not_in, quarantine
 from eventscope.operators.sequences import (
     INTERRUPTED, SUCCESS, TIMEOUT, match_sequence)
 from eventscope.session import new_path
-from eventscope.sources.sinks import save_table, write_partitions
+from eventscope.sources.sinks import save_table, write_deduplicated, write_partitions
 from eventscope.sources.tables import order_events
 
 CREATE, PAY = "create", "pay"
@@ -227,7 +227,8 @@ def orphan_payments_query(spark, base_dir):
 
 
 def order_events_dedupe_query(spark, base_dir):
-    return distinct_rows(order_events(spark, base_dir))
+    """Exactly-once copy of the order events, written to a table."""
+    return write_deduplicated(order_events(spark, base_dir), new_path(spark, "order_events_dedupe"))
 
 
 def order_events_invalid_query(spark, base_dir):

@@ -51,6 +51,14 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str]) -> None:
     df.write.mode("append").parquet(path)
 
 
+def write_deduplicated(df: DataFrame, path: str) -> DataFrame:
+    """Append the distinct rows of ``df`` that the table at ``path`` lacks and
+    return the table.  Copies collapse map-side before the shuffle, and a rerun
+    or a replayed batch adds no row twice."""
+    append_new_rows(df.distinct(), path, df.columns)
+    return df.sparkSession.read.parquet(path)
+
+
 def save_table(spark: SparkSession, df: DataFrame, name: str,
                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder under the work folder and read it back."""
