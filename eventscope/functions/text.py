@@ -8,7 +8,7 @@ its text is well formed and in range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only, to the very end of the text
@@ -35,3 +35,20 @@ def first_failing(checks: list[tuple[str, Column]]) -> Column:
     for reason, failed in checks:
         expr = F.when(failed, F.lit(reason)) if expr is None else expr.when(failed, F.lit(reason))
     return expr
+
+
+def parse_once(df: DataFrame, keep: list[str], parsed: list[Column]) -> DataFrame:
+    """Select ``keep`` and the ``parsed`` expressions, evaluated once per row.
+
+    Filters on parsed fields (``reason IS NULL``, a window's null check) would
+    otherwise be pushed below the projection with the whole parse copied into
+    them, several times over, which is slow and can exceed the code
+    generator's method size.  Wrapping the parsed fields in a one-element
+    ``inline`` makes them generator output, which filters cannot be pushed
+    beneath; filters on the ``keep`` columns still reach the scan.  The fields
+    are computed by a projection below the generator, where shared
+    sub-expressions (the split of the line) are evaluated once.
+    """
+    computed = df.select(*keep, *parsed)
+    names = [c for c in computed.columns if c not in keep]
+    return computed.select(*keep, F.inline(F.array(F.struct(*names))))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventscope.functions.text import first_failing
+from eventscope.functions.text import first_failing, parse_once
 
 TYPED_COLUMNS = ["file", "line_no", "ip", "user_id", "event_time", "method", "url"]
 QUARANTINE_COLUMNS = ["file", "line_no", "line", "reason"]
@@ -74,14 +74,14 @@ def parse_access_log_lines(lines: DataFrame) -> DataFrame:
         ("bad_time", local.isNull()),
         ("bad_offset", offset.isNull()),
     ])
-    return lines.select(
-        "file", "line_no", "line",
+    return parse_once(lines, ["file", "line_no"], [
+        F.col("line").alias("line"),
         tok(0).alias("ip"),
         tok(1).alias("user_id"),
         F.timestamp_seconds(local - offset).alias("event_time"),
         tok(5).alias("method"),
         tok(6).alias("url"),
-        reason.alias("reason"))
+        reason.alias("reason")])
 
 
 def good_requests(parsed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventscope.functions.text import first_failing, strict_integer
+from eventscope.functions.text import first_failing, parse_once, strict_integer
 from eventscope.functions.time import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 
 TYPED_COLUMNS = ["file", "line_no", "user_id", "item_id", "category_id",
@@ -49,15 +49,14 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
         ("bad_category_id", category_id.isNull()),
         ("bad_time", ~F.coalesce(in_years, F.lit(False))),
     ])
-    return (lines
-            .select(
-                "file", "line_no", "line",
-                user_id.alias("user_id"),
-                item_id.alias("item_id"),
-                category_id.alias("category_id"),
-                field(3).alias("behavior"),
-                F.when(in_years, F.timestamp_seconds(seconds)).alias("event_time"),
-                reason.alias("reason")))
+    return parse_once(lines, ["file", "line_no"], [
+        F.col("line").alias("line"),
+        user_id.alias("user_id"),
+        item_id.alias("item_id"),
+        category_id.alias("category_id"),
+        field(3).alias("behavior"),
+        F.when(in_years, F.timestamp_seconds(seconds)).alias("event_time"),
+        reason.alias("reason")])
 
 
 def good_behavior_rows(parsed: DataFrame) -> DataFrame:
