@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventscope.functions.report import ITEM_LABELS, leaderboard
 from eventscope.functions.time import hour_start, to_instant, utc_day
 from eventscope.operators.approx import approx_distinct, heavy_hitters
+from eventscope.operators.keyed import floor_div, with_prior
 from eventscope.operators.quality import not_in, quarantine
 from eventscope.operators.ranking import top_n, top_n_overall
 from eventscope.operators.windows import sliding_counts
@@ -458,3 +459,101 @@ SELECT *, CASE WHEN behavior IS NULL THEN 'null_behavior'
 FROM behavior_events
 WHERE behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy') OR category_id IS NULL
 """
+
+
+# -- sessions and funnels ----------------------------------------------------
+
+SESSION_GAP_SECONDS = 1800
+
+
+def user_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS,
+                  bucket_seconds: int = 86400) -> DataFrame:
+    """Sessions of each user: a new session starts after more than ``gap``
+    seconds without an event.
+
+    Events are first combined per (user, second), so a very active user costs
+    at most one row per second; the previous event time and the running
+    session number are skew-safe keyed scans over those rows.
+    """
+    def exactly(v):
+        return F.count_if(F.coalesce(F.col("behavior") == v, F.lit(False)))
+    per_second = (events.groupBy("user_id", "epoch_seconds")
+                        .agg(F.count(F.lit(1)).alias("n"), exactly("pv").alias("v"),
+                             exactly("cart").alias("c"), exactly("fav").alias("f"),
+                             exactly("buy").alias("b")))
+    bucket = floor_div(F.col("epoch_seconds"), bucket_seconds)
+    prev = with_prior(per_second, "user_id", ["epoch_seconds"], bucket,
+                      F.col("epoch_seconds"), how="max", out="_prev")
+    start = F.when(F.col("_prev").isNull() | (F.col("epoch_seconds") - F.col("_prev") > gap), 1) \
+             .otherwise(0)
+    numbered = with_prior(prev.withColumn("_start", start), "user_id", ["epoch_seconds"],
+                          bucket, F.col("_start"), how="sum", out="_session",
+                          inclusive=True)
+    return (numbered.groupBy("user_id", "_session")
+                    .agg(F.min("epoch_seconds").alias("start_seconds"),
+                         F.max("epoch_seconds").alias("end_seconds"),
+                         F.sum("n").alias("events"), F.sum("v").alias("views"),
+                         F.sum("c").alias("carts"), F.sum("f").alias("favs"),
+                         F.sum("b").alias("buys"))
+                    .select("user_id", "start_seconds", "end_seconds",
+                            (F.col("end_seconds") - F.col("start_seconds")).alias("duration_seconds"),
+                            "events", "views", "carts", "favs", "buys"))
+
+
+def behavior_funnel_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day, distinct users who viewed, carted, favourited and bought,
+    and the share of viewers who bought.
+
+    Two-level aggregation: one row per (day, user) with stage flags, then
+    sums per day, so the distinct counts need a single shuffle.
+    """
+    def did(v):
+        return F.max(F.coalesce(F.col("behavior") == v, F.lit(False)).cast("int"))
+    per_user = (events.groupBy(utc_day("epoch_seconds").alias("day"), "user_id")
+                      .agg(did("pv").alias("v"), did("cart").alias("c"),
+                           did("fav").alias("f"), did("buy").alias("b")))
+    out = (per_user.groupBy("day")
+                   .agg(F.sum("v").cast("bigint").alias("viewers"),
+                        F.sum("c").cast("bigint").alias("carters"),
+                        F.sum("f").cast("bigint").alias("favers"),
+                        F.sum("b").cast("bigint").alias("buyers"),
+                        F.sum(F.col("v") * F.col("b")).cast("bigint").alias("viewer_buyers")))
+    # null on a day with buyers but no viewers
+    return out.withColumn("view_to_buy", F.try_divide(F.col("viewer_buyers"), F.col("viewers"))) \
+              .drop("viewer_buyers")
+
+
+def user_sessions_query(spark, base_dir):
+    return user_sessions(behavior_events(spark, base_dir))
+
+
+def behavior_funnel_daily_query(spark, base_dir):
+    return behavior_funnel_daily(behavior_events(spark, base_dir))
+
+
+USER_SESSIONS_SQL = """
+WITH s AS (
+  SELECT user_id, epoch_seconds AS t, count(*) AS n,
+         count(*) FILTER (WHERE behavior = 'pv') AS v, count(*) FILTER (WHERE behavior = 'cart') AS c,
+         count(*) FILTER (WHERE behavior = 'fav') AS f, count(*) FILTER (WHERE behavior = 'buy') AS b
+  FROM behavior_events GROUP BY ALL),
+g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 1800 THEN 1 ELSE 0 END AS st
+      FROM s WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+i AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(t) AS start_seconds, max(t) AS end_seconds, max(t) - min(t) AS duration_seconds,
+       sum(n) AS events, sum(v) AS views, sum(c) AS carts, sum(f) AS favs, sum(b) AS buys
+FROM i GROUP BY user_id, sid
+"""
+
+BEHAVIOR_FUNNEL_DAILY_SQL = f"""
+SELECT day, count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'cart') AS carters,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'fav') AS favers,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers,
+       count(DISTINCT user_id) FILTER (WHERE pv_day AND behavior = 'buy')
+         / count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS view_to_buy
+FROM (SELECT *, {_DAY} AS day,
+             bool_or(behavior = 'pv') OVER (PARTITION BY user_id, {_DAY}) AS pv_day
+      FROM behavior_events)
+GROUP BY day
+"""

@@ -9,6 +9,8 @@ from tests.reference import assert_same, duck
 
 CASES = {
     "event_time": (items.event_time_query, items.EVENT_TIME_SQL),
+    "user_sessions": (items.user_sessions_query, items.USER_SESSIONS_SQL),
+    "behavior_funnel_daily": (items.behavior_funnel_daily_query, items.BEHAVIOR_FUNNEL_DAILY_SQL),
     "filter_page_views": (items.filter_page_views_query, items.FILTER_PAGE_VIEWS_SQL),
     "item_window_counts": (items.item_window_counts_query, items.ITEM_WINDOW_COUNTS_SQL),
     "hot_items": (items.hot_items_query, items.HOT_ITEMS_SQL),
