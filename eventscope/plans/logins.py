@@ -31,10 +31,6 @@ HORIZON_SECONDS = 2
 MIN_FAILURES = 2
 PAIR_WITHIN_SECONDS = 2
 
-ALERT_COLUMNS = ["user_id", "ip", "event_type", "epoch_seconds", "seq",
-                 "fail_count", "flush_at"]
-
-
 def is_failure() -> Column:
     """``event_type`` exactly ``'fail'``; other spellings and nulls are not."""
     return F.coalesce(F.col("event_type") == FAIL, F.lit(False))

@@ -29,15 +29,6 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("pay_seq", T.LongType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("p_t", T.ArrayType(T.LongType())),
-    T.StructField("p_seq", T.ArrayType(T.LongType())),
-    T.StructField("p_type", T.ArrayType(T.StringType())),
-    T.StructField("open_t", T.LongType()),
-    T.StructField("open_seq", T.LongType()),
-])
-
-
 BUCKET_STATE_SCHEMA = T.StructType([
     # events not yet final
     T.StructField("p_key", T.ArrayType(T.LongType())),

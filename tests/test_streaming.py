@@ -97,8 +97,10 @@ def _split(rows, k):
     return [rows[i:i + step] for i in range(0, len(rows), step)]
 
 
+@pytest.mark.parametrize("detector", [bursts.stream_fail_bursts,
+                                      bursts.stream_fail_bursts_per_user])
 @pytest.mark.parametrize("splits", [1, 5])
-def test_stream_bursts_equal_batch(spark, splits):
+def test_stream_bursts_equal_batch(spark, splits, detector):
     rows = _login_history(splits)
     d = tempfile.mkdtemp(prefix="stream-burst-")
     sentinel = [(-1, None, "sentinel", FAR, 10 ** 9)]
@@ -107,7 +109,7 @@ def test_stream_bursts_equal_batch(spark, splits):
                    .parquet(os.path.join(d, "in")))
     # a delay beyond the greatest lateness drops no row
     out = os.path.join(d, "out")
-    _run(windows.start_append(bursts.stream_fail_bursts(stream, delay="10 seconds"), out,
+    _run(windows.start_append(detector(stream, delay="10 seconds"), out,
                               os.path.join(d, "cp")))
     batch = logins.login_fail_bursts(spark.createDataFrame(rows, tables.LOGIN_EVENTS))
     assert spark_rows(spark.read.schema(bursts.ALERT_SCHEMA).parquet(out)) == spark_rows(batch)
