@@ -1,15 +1,22 @@
 """The flush-timer burst detector on an unbounded login stream.
 
-Per key, ``applyInPandasWithState`` keeps the events not yet final, the
-failures buffered since the last flush and the timers still pending.  On
-every call it walks events and timers *merged in time order* up to the
-watermark: an event at ``e`` buffers itself if it is a failure and sets a
-timer at ``e + horizon``; a timer at ``T`` fires after every event with time
-``<= T`` and flushes the buffer, alerting when it holds ``min_count`` or more
-failures.  Only items at or behind the watermark are final: rows that arrive
+``stream_fail_bursts`` keeps state per hash bucket of users and applies the
+closed form of the timer, vectorised over the bucket: a final failure at
+``t`` is flushed at ``F = horizon + min{event time in [t - horizon, t]}``,
+and the group ``(user, F)`` is reported once the watermark reaches ``F``.
+The state holds the events not yet final, the distinct event times of the
+last horizon and the flush groups not yet due.
+
+``stream_fail_bursts_per_user`` is the explicit form, one state group per
+user: it walks events and timers merged in time order up to the watermark.
+An event at ``e`` buffers itself if it is a failure and sets a timer at
+``e + horizon``; a timer at ``T`` fires after every event with time ``<= T``
+and flushes the buffer.
+
+In both, only items at or behind the watermark are final. Rows that arrive
 at or behind the current watermark are dropped on arrival, so later calls
-can never insert an event before one already processed.  The group timeout
-is set to the earliest pending item, and empty state is removed.
+can never insert an event before one already processed.  Group timeouts are
+set to the earliest pending item, and empty state is removed.
 """
 
 from __future__ import annotations

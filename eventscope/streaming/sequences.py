@@ -1,15 +1,16 @@
 """Create-then-pay matching on an unbounded order stream.
 
-Per order, ``applyInPandasWithState`` keeps the events not yet final and at
-most one *open* create (the last final event, when it is a create).  Each
-call drops rows arriving at or behind the current watermark and walks the
-final events (at or behind the watermark) in ``(time, seq)`` order: the event right after an open create decides it
-(``success`` for a pay less than ``within`` seconds later, ``timeout`` when
-the gap is ``within`` or more, nothing when interrupted).  A create with no
-final successor times out as soon as the watermark reaches its deadline,
-even if the order never sends another event.  The group timeout is set to
-the earliest of the next pending event and the open deadline, so silent
-orders are visited; empty state is removed.
+``applyInPandasWithState`` keeps, per hash bucket of orders, the events not
+yet final and at most one *open* create per order (its last final event,
+when that is a create).  Each call drops rows arriving at or behind the
+current watermark, then walks the final events (at or behind the watermark)
+of each order in ``(time, seq)`` order, vectorised over the bucket.  The
+event right after an open create decides it: ``success`` for a pay less than
+``within`` seconds later, ``timeout`` when the gap is ``within`` or more, and
+nothing when interrupted.  A create with no final successor times out as
+soon as the watermark reaches its deadline, even if the order never sends
+another event.  The group timeout is the earliest pending event or open
+deadline of the bucket, so silent orders are visited; empty state is removed.
 """
 
 from __future__ import annotations
