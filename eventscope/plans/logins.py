@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventscope.functions.time import hour_start
+from eventscope.functions.time import hour_start, utc_day
 from eventscope.operators.bursts import burst_flushes, detect_bursts
 from eventscope.operators.keyed import floor_div, with_next, with_prior
 from eventscope.operators.quality import not_in, quarantine
@@ -165,6 +165,23 @@ def late_login_events(events: DataFrame, bucket_seqs: int = 1_000_000) -> DataFr
                            (F.col("_m") - F.col("epoch_seconds")).alias("behind_seconds")))
 
 
+def ip_user_spread(events: DataFrame) -> DataFrame:
+    """Per client address and UTC day: accounts tried, failures and successes.
+
+    One address trying many accounts is the signature of credential stuffing,
+    which per-account detectors miss.  Rows without an address take no part.
+    """
+    fail, ok = is_failure(), is_success()
+    return (events.where(F.col("ip").isNotNull())
+                  .groupBy("ip", utc_day("epoch_seconds").alias("day"))
+                  .agg(F.count_distinct("user_id").alias("accounts"),
+                       F.count_distinct(F.when(fail, F.col("user_id"))).alias("failed_accounts"),
+                       F.count_if(fail).alias("failures"),
+                       F.count_if(ok).alias("successes"),
+                       F.min("epoch_seconds").alias("first_seconds"),
+                       F.max("epoch_seconds").alias("last_seconds")))
+
+
 def hourly_login_outcomes(events: DataFrame) -> DataFrame:
     fail, ok = is_failure(), is_success()
     return (events.groupBy(hour_start("epoch_seconds").alias("hour_start"))
@@ -225,6 +242,10 @@ def late_login_events_query(spark, base_dir):
     return late_login_events(login_events(spark, base_dir))
 
 
+def ip_user_spread_query(spark, base_dir):
+    return ip_user_spread(login_events(spark, base_dir))
+
+
 def hourly_login_outcomes_query(spark, base_dir):
     return hourly_login_outcomes(login_events(spark, base_dir))
 
@@ -319,6 +340,16 @@ SELECT user_id, seq, event_type, epoch_seconds, m - epoch_seconds AS behind_seco
 WHERE m > epoch_seconds
 """
 
+IP_USER_SPREAD_SQL = """
+SELECT ip, CAST(make_timestamp(epoch_seconds * 1000000) AS DATE) AS day,
+       count(DISTINCT user_id) AS accounts,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'fail') AS failed_accounts,
+       count(*) FILTER (WHERE event_type = 'fail') AS failures,
+       count(*) FILTER (WHERE event_type = 'success') AS successes,
+       min(epoch_seconds) AS first_seconds, max(epoch_seconds) AS last_seconds
+FROM login_events WHERE ip IS NOT NULL GROUP BY ALL
+"""
+
 HOURLY_LOGIN_OUTCOMES_SQL = """
 SELECT make_timestamp((epoch_seconds - ((epoch_seconds % 3600) + 3600) % 3600) * 1000000) AS hour_start,
        count(*) FILTER (WHERE event_type = 'fail') AS fails,

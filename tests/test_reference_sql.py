@@ -49,6 +49,7 @@ CASES = {
     "login_events_invalid": (logins.login_events_invalid_query, logins.LOGIN_EVENTS_INVALID_SQL),
     "late_login_events": (logins.late_login_events_query, logins.LATE_LOGIN_EVENTS_SQL),
     "hourly_login_outcomes": (logins.hourly_login_outcomes_query, logins.HOURLY_LOGIN_OUTCOMES_SQL),
+    "ip_user_spread": (logins.ip_user_spread_query, logins.IP_USER_SPREAD_SQL),
     "typed_events": (orders.typed_events_query, orders.TYPED_EVENTS_SQL),
     "sequence_match": (orders.sequence_match_query, orders.SEQUENCE_MATCH_SQL),
     "order_outcomes": (orders.order_outcomes_query, orders.ORDER_OUTCOMES_SQL),
