@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventscope.functions.time import hour_start, utc_day
 from eventscope.operators.bursts import burst_flushes, detect_bursts
-from eventscope.operators.keyed import floor_div, with_next, with_prior
+from eventscope.operators.keyed import floor_div, time_buckets, with_next, with_prior
 from eventscope.operators.quality import not_in, quarantine
 from eventscope.session import new_path
 from eventscope.sources.sinks import save_table, write_deduplicated
@@ -30,6 +30,9 @@ FAIL, SUCCESS = "fail", "success"
 HORIZON_SECONDS = 2
 MIN_FAILURES = 2
 PAIR_WITHIN_SECONDS = 2
+# A time bucket of one account holding more rows than this is split by
+# second: an account under attack can send a large share of all logins.
+HOT_BUCKET_ROWS = 1_000_000
 
 def is_failure() -> Column:
     """``event_type`` exactly ``'fail'``; other spellings and nulls are not."""
@@ -103,12 +106,13 @@ def account_attack_summary(events: DataFrame, horizon: int = HORIZON_SECONDS,
 
 # -- pair detector and runs --------------------------------------------------
 
-def login_fail_pairs(events: DataFrame, within: int = PAIR_WITHIN_SECONDS) -> DataFrame:
+def login_fail_pairs(events: DataFrame, within: int = PAIR_WITHIN_SECONDS,
+                     hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
     """A failure directly followed by another failure less than ``within``
     seconds later; one row for the second failure, with the first's seq."""
     flagged = events.withColumn("_fail", is_failure())
     nxt = with_next(flagged, "user_id", "epoch_seconds", "seq",
-                    payload=["ip", "event_type", "_fail"])
+                    payload=["ip", "event_type", "_fail"], hot_bucket_rows=hot_bucket_rows)
     hit = (F.col("_fail") & F.col("next__fail")
            & ((F.col("next_epoch_seconds") - F.col("epoch_seconds")) < within))
     return nxt.where(hit).select(
@@ -127,9 +131,9 @@ def login_fail_runs(events: DataFrame, min_count: int = 2,
     therefore get one id and are aggregated as one group.
     """
     fail = is_failure()
-    scanned = with_prior(events.withColumn("_fail", fail), "user_id",
-                         ["epoch_seconds", "seq"],
-                         floor_div(F.col("epoch_seconds"), bucket_seconds),
+    bucketed = time_buckets(events.withColumn("_fail", fail), "user_id", "epoch_seconds",
+                            bucket_seconds, HOT_BUCKET_ROWS)
+    scanned = with_prior(bucketed, "user_id", ["epoch_seconds", "seq"], F.col("_bucket"),
                          F.when(fail, 0).otherwise(1), how="sum", out="_run",
                          inclusive=True)
     runs = (scanned.where(F.col("_fail"))

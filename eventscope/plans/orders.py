@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventscope.functions.time import hour_start, to_instant, utc_day
 from eventscope.operators.approx import approx_quantiles
-from eventscope.operators.keyed import floor_div, with_next, with_prior
+from eventscope.operators.keyed import floor_div, time_buckets, with_next, with_prior
 from eventscope.operators.quality import not_in, quarantine
 from eventscope.operators.sequences import (
     INTERRUPTED, SUCCESS, TIMEOUT, match_sequence)
@@ -26,6 +26,8 @@ CREATE, PAY = "create", "pay"
 # The life-cycle events an order may have.
 ORDER_EVENT_TYPES = ["create", "pay", "modify", "cancel"]
 PAY_WITHIN_SECONDS = 900
+# A bucket of one order holding more rows than this is split by second.
+HOT_BUCKET_ROWS = 1_000_000
 
 
 def is_type(t: str) -> Column:
@@ -41,7 +43,7 @@ def typed_order_events(events: DataFrame) -> DataFrame:
 def create_outcomes(events: DataFrame, within: int = PAY_WITHIN_SECONDS) -> DataFrame:
     """One row per create: its outcome and the next event of its order."""
     m = match_sequence(events, "order_id", is_type(CREATE), is_type(PAY), within,
-                       payload=["event_type"])
+                       payload=["event_type"], hot_bucket_rows=HOT_BUCKET_ROWS)
     return m.select("order_id", "seq", "epoch_seconds", "status",
                     F.col("next_seq"), F.col("next_event_type").alias("next_type"),
                     F.col("gap").alias("gap_seconds"))
@@ -94,8 +96,9 @@ def hourly_order_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def orphan_payments(events: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Pays with no create of the same order before them."""
-    scanned = with_prior(events, "order_id", ["epoch_seconds", "seq"],
-                         floor_div(F.col("epoch_seconds"), bucket_seconds),
+    bucketed = time_buckets(events, "order_id", "epoch_seconds", bucket_seconds,
+                            HOT_BUCKET_ROWS)
+    scanned = with_prior(bucketed, "order_id", ["epoch_seconds", "seq"], F.col("_bucket"),
                          F.when(is_type(CREATE), 1).otherwise(0), how="sum",
                          out="_creates_before")
     return (scanned.where(is_type(PAY) & (F.col("_creates_before") == 0))
@@ -135,7 +138,8 @@ def open_orders_at(events: DataFrame, at: int, within: int = PAY_WITHIN_SECONDS)
 def order_status(events: DataFrame, within: int = PAY_WITHIN_SECONDS) -> DataFrame:
     """One row per order with a create: outcome of its last create, that
     create's seq and the order's latest event time."""
-    outcomes = match_sequence(events, "order_id", is_type(CREATE), is_type(PAY), within)
+    outcomes = match_sequence(events, "order_id", is_type(CREATE), is_type(PAY), within,
+                              hot_bucket_rows=HOT_BUCKET_ROWS)
     # Of exact copies of the last create, the later one is the copy whose next
     # event is not its own twin.
     later_copy = F.coalesce(F.col("next_seq") != F.col("seq"), F.lit(True))

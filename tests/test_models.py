@@ -85,12 +85,12 @@ def _sorted_by_key(rows):
 
 
 @pytest.mark.parametrize("seed", range(6))
-@pytest.mark.parametrize("bucket", [1, 4, 3600])
-def test_next_event_matches_model(spark, seed, bucket):
+@pytest.mark.parametrize("bucket,hot", [(1, None), (4, None), (3600, None), (60, 5), (3600, 10)])
+def test_next_event_matches_model(spark, seed, bucket, hot):
     rows = history(seed)
     df = spark.createDataFrame(rows, tables.LOGIN_EVENTS)
     got = with_next(df, "user_id", "epoch_seconds", "seq", ["event_type"],
-                    bucket_seconds=bucket)
+                    bucket_seconds=bucket, hot_bucket_rows=hot)
     got = [(r.user_id, r.seq, r.epoch_seconds, r.next_seq, r.next_epoch_seconds,
             r.next_event_type) for r in got.collect()]
     expected = []
