@@ -32,7 +32,7 @@ def _norm_value(v):
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
     if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat() if not hasattr(v, "hour") or True else v.isoformat()
+        return pd.Timestamp(v).isoformat()
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v
