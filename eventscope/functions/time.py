@@ -74,12 +74,6 @@ def utc_day(epoch_seconds: Column | str) -> Column:
         ((c - F.pmod(c, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int"))
 
 
-def epoch_of(instant: Column | str) -> Column:
-    """Whole epoch seconds of a TIMESTAMP column."""
-    c = F.col(instant) if isinstance(instant, str) else instant
-    return F.unix_seconds(c)
-
-
 def utc_text(epoch_seconds: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss.0`` of the instant in UTC (the report layout)."""
     c = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds

@@ -15,8 +15,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +85,3 @@ def approx_quantiles(c: Column | str, qs: list[float], accuracy: int = 10000) ->
     """Array of values of ``c`` at the given quantiles (rank error ~ 1/accuracy)."""
     col = F.col(c) if isinstance(c, str) else c
     return F.percentile_approx(col, qs, accuracy)
-
-
-def eps_rows(eps: float) -> int:
-    return int(math.ceil(1 / eps))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from eventscope.operators.quality import distinct_rows
 from eventscope.session import new_path
 
 
@@ -55,7 +56,7 @@ def write_deduplicated(df: DataFrame, path: str) -> DataFrame:
     """Append the distinct rows of ``df`` that the table at ``path`` lacks and
     return the table.  Copies collapse map-side before the shuffle, and a rerun
     or a replayed batch adds no row twice."""
-    append_new_rows(df.distinct(), path, df.columns)
+    append_new_rows(distinct_rows(df), path, df.columns)
     return df.sparkSession.read.parquet(path)
 
 
@@ -69,8 +70,3 @@ def save_table(spark: SparkSession, df: DataFrame, name: str,
     w.parquet(path)
     return spark.read.parquet(path)
 
-
-def read_route(spark: SparkSession, path: str, route: str, value: str) -> DataFrame:
-    """Rows of one output of a table written partitioned by ``route``; the
-    partition filter prunes the other folders."""
-    return spark.read.parquet(path).where(F.col(route) == value).drop(route)
