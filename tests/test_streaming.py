@@ -181,3 +181,12 @@ def test_file_ingest_exactly_once_across_restart(spark):
     assert spark_rows(good) == spark_rows(behavior_csv.good_behavior_rows(expected))
     assert spark_rows(bad) == spark_rows(behavior_csv.bad_behavior_lines(expected))
     assert good.count() == 4 and bad.count() == 3
+
+
+def test_late_row_in_the_next_batch_still_counts(spark):
+    # Spark's late-row filter uses the previous batch's watermark, so a row
+    # arriving right after the batch that moved the watermark still counts.
+    got = _window_run(spark, [[("a", 12)], [("L", 7)], [("z", 100)]], n=5)
+    # "L" sorts before "a" by code point, so it ranks first on equal counts
+    assert (10, "L", 1, 1) in got
+    assert (15, "L", 1, 1) in got and (15, "a", 1, 2) in got
