@@ -31,3 +31,23 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def labelled_sample(labels: DataFrame, label: str, limit: int, per_label: bool = False) -> DataFrame:
+    """At most ``limit`` rows (doc_id, label) to learn from, in the order of a hash of the id.
+
+    Rows of fold 0 are held out and rows without a 0 or 1 are left out.  With
+    ``per_label`` the limit holds for each of the two labels.
+    """
+    known = (labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).cast("int").alias("label"))
+             .where((fold(F.col("doc_id")) != 0) & F.col("label").isin(0, 1)).distinct())
+    if not per_label:
+        return known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
+    zero, one = (known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit) for k in (0, 1))
+    return zero.union(one)
+
+
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``; a null id matches a null id."""
+    ids = ids.select(F.col("doc_id").alias("wanted_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted_id"]), "left_semi")
