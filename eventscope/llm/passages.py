@@ -26,7 +26,7 @@ from .tables import read, saved, text_or_empty
 
 PASSAGE_BYTES = 400
 #: Bytes of text that one task names together.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 ROUNDS = 4
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -58,27 +58,22 @@ def difference_cover(limit: int) -> tuple[int, np.ndarray]:
     raise ValueError("no generator")
 
 
-def _names(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit name for each string of ``length`` bytes at the places ``at``."""
-    if not len(at):
-        return np.zeros(0, np.int64)
-    powers = np.full(len(text), STEP)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[text] * powers, dtype=np.uint64)])
-    powers[:] = STEP_BACK
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    name = (total[at + length] - total[at]) * powers[at]
-    name ^= name >> np.uint64(31)
-    return (name * STEP).view(np.int64)
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the step and of its inverse modulo 2^64."""
+    both = []
+    for step in (STEP, STEP_BACK):
+        powers = np.full(count, step)
+        powers[:1] = 1
+        both.append(np.multiply.accumulate(powers, out=powers))
+    return both[0], both[1]
 
 
 def _runs(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` places are within ``length`` places from one of the starts on."""
     edge = np.bincount(starts, minlength=size).astype(np.int32)
     edge[length:] -= edge[:-length].copy()
-    return np.cumsum(edge) > 0
+    return np.cumsum(edge, out=edge) > 0
 
 
 class Chunk:
@@ -86,9 +81,19 @@ class Chunk:
 
     def __init__(self, text: bytes, lengths: np.ndarray, passage: int) -> None:
         self.text, self.lengths, self.passage = np.frombuffer(text, np.uint8), lengths, passage
-        self.ends = np.repeat(np.cumsum(lengths), lengths)
+        self.ends = np.repeat(np.cumsum(lengths).astype(np.int32), lengths)
+        # rounded up, so that chunks of about the same size share the powers
+        ahead, self.back = _powers(-(-len(self.text) // CHUNK_BYTES) * CHUNK_BYTES)
+        self.total = np.zeros(len(self.text) + 1, np.uint64)
+        np.cumsum(VALUES[self.text] * ahead[:len(self.text)], out=self.total[1:])
         self.period, self.cover = difference_cover(passage // 2)
 
+    def _names(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit name for each string of ``length`` bytes at the places ``at``."""
+        name = (self.total[at + length] - self.total[at]) * self.back[at]
+        name ^= name >> np.uint64(31)
+        return (name * STEP).view(np.int64)
+
     def _before(self, places: np.ndarray) -> np.ndarray:
         """Which places have one of the given ones less than a period ahead, or are one."""
         return _runs(len(self.text) - 1 - places[::-1], self.period, len(self.text))[::-1]
@@ -102,7 +107,7 @@ class Chunk:
 
         Names whose weights sum to 2 or more over all chunks are answered.
         """
-        places, passage, period = np.arange(len(self.text)), self.passage, self.period
+        places, passage, period = np.arange(len(self.text), dtype=np.int32), self.passage, self.period
         short, weight = passage - period + 1, None
         if not known:
             at, length = np.flatnonzero(np.isin(np.arange(period), self.cover)[places % period]), short
@@ -116,7 +121,7 @@ class Chunk:
             else:
                 at, length = np.flatnonzero(unsettled | self._after(self.first_long) & self._before(known[2])), passage
         fits = at + length <= self.ends[at]
-        names, number = np.unique(_names(self.text, at[fits], length), return_inverse=True)
+        names, number = np.unique(self._names(at[fits], length), return_inverse=True)
         weights = np.bincount(number, None if weight is None else weight[fits], len(names))
         return at[fits], number, names, np.minimum(weights, 2).astype(np.int64)
 
