@@ -9,22 +9,22 @@ reach is the head of a monotone queue, which makes the work linear in the cuts.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from .tables import read, text_or_empty
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 SENTENCE_PENALTY = 2
@@ -33,37 +33,22 @@ INNER_PENALTY = 8
 INNER_STEP = 8
 #: Tokens whose cuts are chosen together; what the last sequence holds goes on to the next ones.
 WINDOW_TOKENS = 1 << 20
-#: Unicode white space.  The tokenizer never joins a character with white space after it.
-WHITE = r"\t-\r \x85\xa0  -     　"
-CHUNKS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-REMEMBERED, LONGEST = 200_000, 40
+#: How the vocabulary's tokenizer splits text before merging: contractions, letters, numbers, marks, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteTokenizer:
-    """Byte-level BPE that remembers the ids of frequent chunks."""
+    """Byte-level BPE from a file of ranks; the strings of special tokens are ordinary text."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        size = self.tokenizer.get_vocab_size()
-        names = [self.tokenizer.decode([i]) for i in range(size)]
-        self.ends = np.array([n.rstrip(" ")[-1:] in {".", "!", "?", "\n"} for n in names] + [False])
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 2, bool)
+        self.ends[[i for token, i in ranks.items() if token.rstrip(b" ")[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
     def ids(self, text: str) -> np.ndarray:
-        chunks, known = CHUNKS.findall(text), self.known
-        new = [c for c in set(chunks) if c not in known]
-        fresh = {}
-        if new:
-            for c, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                fresh[c] = np.array(e.ids, "<u4").tobytes()
-            found = [known.get(c) or fresh[c] for c in chunks]
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known.update((c, i) for c, i in fresh.items() if len(c) <= LONGEST)
-        else:
-            found = [known[c] for c in chunks]
-        return np.frombuffer(b"".join(found), "<u4")
+        return np.array(self.encoding.encode_ordinary(text), "<u4")
 
 
 @lru_cache(maxsize=1)
