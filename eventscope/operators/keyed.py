@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ten minutes of one key meet in one task.
+BUCKET_SECONDS = 600
 _B = "_bucket"
 _S = "_sentinel"
 
@@ -35,47 +37,28 @@ def floor_div(c: Column, width: int) -> Column:
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
-def time_buckets(df: DataFrame, keys, time_col: str, bucket_seconds: int,
-                 hot_bucket_rows: int | None = None) -> DataFrame:
+def time_buckets(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
     """Add a bucket column that does not decrease with time within a key.
 
-    Buckets are ``bucket_seconds`` wide.  With ``hot_bucket_rows``, a bucket
-    of one key holding more rows than that is split into one-second buckets,
-    so even a key with a third of the input in one hour spreads over many
-    tasks.  The list of hot buckets has at most ``rows / hot_bucket_rows``
-    entries, a bound that holds by construction, so it is broadcast.  Any
-    bucketing that keeps time order within a key gives the same results, so
-    the split only changes task sizes.
+    Any width gives the same results; it only sets how much of one key meets in
+    one task.
     """
-    keys = _names(keys)
-    coarse = floor_div(F.col(time_col), bucket_seconds)
-    if not hot_bucket_rows:
-        return df.withColumn(_B, coarse)
-    hot = (df.groupBy(*keys, coarse.alias("_coarse")).count()
-             .where(F.col("count") > hot_bucket_rows)
-             .select(*keys, "_coarse", F.lit(True).alias("_hot")))
-    # bucket ids in seconds: a normal bucket is named by its first second, a
-    # hot bucket's rows by their own second
-    return (df.withColumn("_coarse", coarse)
-              .join(F.broadcast(hot), keys + ["_coarse"], "left")
-              .withColumn(_B, F.when(F.col("_hot"), F.col(time_col))
-                               .otherwise(F.col("_coarse") * bucket_seconds))
-              .drop("_coarse", "_hot"))
+    return df.withColumn(_B, floor_div(F.col(time_col), bucket_seconds))
 
 
 def with_next(df: DataFrame, keys, time_col: str, seq_col: str,
-              payload: list[str], bucket_seconds: int = 3600,
-              prefix: str = "next_", hot_bucket_rows: int | None = None) -> DataFrame:
+              payload: list[str], bucket_seconds: int = BUCKET_SECONDS,
+              prefix: str = "next_") -> DataFrame:
     """Add the very next event of the same key, ordered by ``(time, seq)``.
 
     Adds ``prefix + c`` for ``time_col``, ``seq_col`` and each payload column,
     all null for the last event of a key.  Rows tied on ``(time, seq)`` are
     exact copies, so their relative order does not matter.  See
-    ``time_buckets`` for ``bucket_seconds`` and ``hot_bucket_rows``.
+    ``time_buckets`` for ``bucket_seconds``.
     """
     keys = _names(keys)
     fields = [time_col, seq_col] + [c for c in payload if c not in (time_col, seq_col)]
-    rows = time_buckets(df, keys, time_col, bucket_seconds, hot_bucket_rows) \
+    rows = time_buckets(df, time_col, bucket_seconds) \
         .withColumn(_S, F.lit(False))
     # First event of every (key, bucket), and the first of the next non-empty
     # bucket of the same key.

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventscope.operators.keyed import with_next
+from eventscope.operators.keyed import BUCKET_SECONDS, with_next
 
 SUCCESS, TIMEOUT, INTERRUPTED = "success", "timeout", "interrupted"
 
@@ -29,8 +29,7 @@ SUCCESS, TIMEOUT, INTERRUPTED = "success", "timeout", "interrupted"
 def match_sequence(df: DataFrame, keys, first: Column, second: Column,
                    within: int, time_col: str = "epoch_seconds",
                    seq_col: str = "seq", payload: list[str] | None = None,
-                   bucket_seconds: int = 3600,
-                   hot_bucket_rows: int | None = None) -> DataFrame:
+                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """One row per event satisfying ``first``, with its outcome.
 
     Output: the input columns plus ``status``, ``next_<time>``, ``next_<seq>``,
@@ -41,8 +40,7 @@ def match_sequence(df: DataFrame, keys, first: Column, second: Column,
     flagged = (df.withColumn("_is_first", F.coalesce(first, F.lit(False)))
                  .withColumn("_is_second", F.coalesce(second, F.lit(False))))
     nxt = with_next(flagged, keys, time_col, seq_col,
-                    payload=payload + ["_is_second"], bucket_seconds=bucket_seconds,
-                    hot_bucket_rows=hot_bucket_rows)
+                    payload=payload + ["_is_second"], bucket_seconds=bucket_seconds)
     gap = F.col("next_" + time_col) - F.col(time_col)
     status = (F.when(F.col("next_" + time_col).isNull() | (gap >= within), TIMEOUT)
                .when(F.col("next__is_second"), SUCCESS)

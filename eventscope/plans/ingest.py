@@ -1,32 +1,28 @@
 """Ingest jobs: raw lines to a typed table plus a quarantine, in one pass.
 
-Each job parses the lines once and writes every row to one Parquet table
-partitioned by ``outcome`` (``good`` or ``bad``) and by the source folder of
-the file.  The typed table is the ``good`` partition and the quarantine the
-``bad`` one, so both outputs come from a single scan and a single write, and
-readers prune the other partition.  Writes use dynamic partition overwrite:
-re-running over the same files replaces the rows of their folders instead of
-adding them twice.
+Each job parses the lines once and writes every row, good or bad, to a run of its
+own under ``rows``; then it lists the run's files under ``files``.  Readers take
+each file's rows from the newest run that lists it.  Ingesting a file again
+therefore replaces its typed and its quarantined rows alike, other files stay as
+they are, and a run that failed halfway is never seen.  One ingest at a time may
+write to a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.session import new_path
 from eventscope.sources import access_log, behavior_csv
-from eventscope.sources.sinks import write_partitions
+from eventscope.sources.sinks import read_if_exists
 from eventscope.sources.tables import access_log_lines, behavior_lines
 
 GOOD, BAD = "good", "bad"
 
 
-def source_folder(file_col: str = "file"):
-    """Folder part of a file path, the replaceable unit of an ingest."""
-    return F.regexp_extract(F.col(file_col), r"^(.*)/[^/]*$", 1)
-
-
 def route_parsed(parsed: DataFrame, typed: list[str]) -> DataFrame:
     bad = F.col("reason").isNotNull()
     extra = [c for c in typed if c not in ("file", "line_no")]
@@ -35,22 +31,33 @@ def route_parsed(parsed: DataFrame, typed: list[str]) -> DataFrame:
         F.when(bad, F.col("line")).alias("line"),
         *[F.when(~bad, F.col(c)).alias(c) for c in extra],
         "reason",
-        F.when(bad, BAD).otherwise(GOOD).alias("outcome"),
-        source_folder().alias("source"))
+        F.when(bad, BAD).otherwise(GOOD).alias("outcome"))
 
 
 def run_ingest(parsed: DataFrame, typed: list[str], path: str) -> None:
-    write_partitions(route_parsed(parsed, typed), path, ["outcome", "source"])
+    spark = parsed.sparkSession
+    runs = read_if_exists(spark, f"{path}/files")
+    last = runs.agg(F.max("run")).first()[0] if runs is not None else None
+    run = f"{int(last.split('-')[0]) + 1 if last else 0:012d}-{uuid.uuid4().hex}"
+    rows = f"{path}/rows/run={run}"
+    route_parsed(parsed, typed).write.parquet(rows)
+    (spark.read.parquet(rows).select("file").distinct()
+          .withColumn("run", F.lit(run)).write.mode("append").parquet(f"{path}/files"))
+
+
+def _current_rows(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """Rows of one outcome, each file's from the newest run that read it."""
+    newest = spark.read.parquet(f"{path}/files").groupBy("file").agg(F.max("run").alias("run"))
+    rows = spark.read.parquet(f"{path}/rows").where(F.col("outcome") == outcome)
+    return rows.join(newest, ["file", "run"], "left_semi")
 
 
 def read_typed(spark: SparkSession, path: str, typed: list[str]) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col("outcome") == GOOD)
-                 .select(*typed))
+    return _current_rows(spark, path, GOOD).select(*typed)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col("outcome") == BAD)
-                 .select("file", "line_no", "line", "reason"))
+    return _current_rows(spark, path, BAD).select("file", "line_no", "line", "reason")
 
 
 def run_behavior_ingest(lines: DataFrame, path: str) -> None:

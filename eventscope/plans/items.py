@@ -7,7 +7,7 @@ functions without the suffix take DataFrames and hold the logic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.report import ITEM_LABELS, leaderboard
@@ -33,7 +33,7 @@ ITEM_WINDOW_SLIDE = "5 minutes"
 
 def is_page_view():
     """Exactly ``'pv'``: case-sensitive, untrimmed; null is not a page view."""
-    return F.coalesce(F.col("behavior") == PAGE_VIEW, F.lit(False))
+    return F.col("behavior").eqNullSafe(PAGE_VIEW)
 
 
 # -- projections and filters -------------------------------------------------
@@ -45,7 +45,8 @@ def with_event_time(events: DataFrame) -> DataFrame:
 
 
 def page_views(events: DataFrame) -> DataFrame:
-    return events.where(is_page_view())
+    # plain equality: it reaches the Parquet scan, and null is no page view either
+    return events.where(F.col("behavior") == PAGE_VIEW)
 
 
 def event_time_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,7 +276,34 @@ def item_category_conflicts_query(spark, base_dir):
 
 
 def behavior_events_invalid_query(spark, base_dir):
-    return behavior_events_invalid(behavior_events(spark, base_dir))
+    """Failing rows with their reasons, written to a quarantine table."""
+    return save_table(spark, behavior_events_invalid(behavior_events(spark, base_dir)),
+                      "behavior_events_quarantine")
+
+
+# -- carts that lead to no purchase --------------------------------------------
+
+BUY_WITHIN_SECONDS = 86_400
+
+
+def cart_abandonment(events: DataFrame, within: int = BUY_WITHIN_SECONDS) -> DataFrame:
+    """Per UTC day and item: cart rows, and those whose user does not buy the
+    item less than ``within`` seconds later."""
+    rows = events.where(F.col("behavior").isin("cart", "buy")).select(
+        "user_id", "item_id", "behavior", "epoch_seconds")
+    ahead = (Window.partitionBy("user_id", "item_id").orderBy("epoch_seconds")
+                   .rangeBetween(Window.currentRow, within - 1))
+    bought = F.max(F.col("behavior") == "buy").over(ahead)
+    carts = rows.withColumn("_bought", bought).where(F.col("behavior") == "cart")
+    lost = ~F.col("_bought")
+    return (carts.groupBy(utc_day(F.col("epoch_seconds")).alias("day"), "item_id")
+                 .agg(F.count("*").alias("carts"), F.count_if(lost).alias("abandoned"),
+                      F.count_distinct(F.when(lost, F.col("user_id"))).alias("abandoning_users"))
+                 .withColumn("abandonment_rate", F.col("abandoned") / F.col("carts")))
+
+
+def cart_abandonment_query(spark, base_dir):
+    return cart_abandonment(behavior_events(spark, base_dir))
 
 
 # -- whole job over raw lines ------------------------------------------------
@@ -305,7 +333,7 @@ def result_sink(spark, events: DataFrame, path: str) -> DataFrame:
     ranked = hot_items(events).withColumn(
         "window_date", utc_day(F.unix_seconds("window_end")))
     write_partitions(ranked, path, ["window_date"])
-    return (spark.read.parquet(path)
+    return (spark.read.schema(ranked.schema).parquet(path)
                  .select("window_date", "window_end", "item_id", "cnt", "rnk"))
 
 
@@ -557,3 +585,17 @@ FROM (SELECT *, {_DAY} AS day,
       FROM behavior_events)
 GROUP BY day
 """
+
+
+CART_ABANDONMENT_SQL = """
+SELECT day, item_id, count(*) AS carts, count(*) FILTER (NOT bought) AS abandoned,
+       count(DISTINCT user_id) FILTER (NOT bought) AS abandoning_users,
+       count(*) FILTER (NOT bought) / count(*) AS abandonment_rate
+FROM (SELECT c.user_id, c.item_id, CAST(make_timestamp(c.epoch_seconds * 1000000) AS DATE) AS day,
+             EXISTS (SELECT 1 FROM behavior_events b
+                     WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id
+                       AND b.epoch_seconds >= c.epoch_seconds
+                       AND b.epoch_seconds < c.epoch_seconds + 86400) AS bought
+      FROM behavior_events c WHERE c.behavior = 'cart')
+GROUP BY day, item_id
+"""

@@ -30,17 +30,14 @@ FAIL, SUCCESS = "fail", "success"
 HORIZON_SECONDS = 2
 MIN_FAILURES = 2
 PAIR_WITHIN_SECONDS = 2
-# A time bucket of one account holding more rows than this is split by
-# second: an account under attack can send a large share of all logins.
-HOT_BUCKET_ROWS = 1_000_000
 
 def is_failure() -> Column:
     """``event_type`` exactly ``'fail'``; other spellings and nulls are not."""
-    return F.coalesce(F.col("event_type") == FAIL, F.lit(False))
+    return F.col("event_type").eqNullSafe(FAIL)
 
 
 def is_success() -> Column:
-    return F.coalesce(F.col("event_type") == SUCCESS, F.lit(False))
+    return F.col("event_type").eqNullSafe(SUCCESS)
 
 
 # -- burst detector ----------------------------------------------------------
@@ -106,13 +103,12 @@ def account_attack_summary(events: DataFrame, horizon: int = HORIZON_SECONDS,
 
 # -- pair detector and runs --------------------------------------------------
 
-def login_fail_pairs(events: DataFrame, within: int = PAIR_WITHIN_SECONDS,
-                     hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+def login_fail_pairs(events: DataFrame, within: int = PAIR_WITHIN_SECONDS) -> DataFrame:
     """A failure directly followed by another failure less than ``within``
     seconds later; one row for the second failure, with the first's seq."""
     flagged = events.withColumn("_fail", is_failure())
     nxt = with_next(flagged, "user_id", "epoch_seconds", "seq",
-                    payload=["ip", "event_type", "_fail"], hot_bucket_rows=hot_bucket_rows)
+                    payload=["ip", "event_type", "_fail"])
     hit = (F.col("_fail") & F.col("next__fail")
            & ((F.col("next_epoch_seconds") - F.col("epoch_seconds")) < within))
     return nxt.where(hit).select(
@@ -131,8 +127,8 @@ def login_fail_runs(events: DataFrame, min_count: int = 2,
     therefore get one id and are aggregated as one group.
     """
     fail = is_failure()
-    bucketed = time_buckets(events.withColumn("_fail", fail), "user_id", "epoch_seconds",
-                            bucket_seconds, HOT_BUCKET_ROWS)
+    bucketed = time_buckets(events.withColumn("_fail", fail), "epoch_seconds",
+                            bucket_seconds)
     scanned = with_prior(bucketed, "user_id", ["epoch_seconds", "seq"], F.col("_bucket"),
                          F.when(fail, 0).otherwise(1), how="sum", out="_run",
                          inclusive=True)

@@ -19,19 +19,17 @@ from eventscope.operators.quality import not_in, quarantine
 from eventscope.operators.sequences import (
     INTERRUPTED, SUCCESS, TIMEOUT, match_sequence)
 from eventscope.session import new_path
-from eventscope.sources.sinks import save_table, write_deduplicated, write_partitions
+from eventscope.sources.sinks import read_if_exists, save_table, write_deduplicated, write_partitions
 from eventscope.sources.tables import order_events
 
 CREATE, PAY = "create", "pay"
 # The life-cycle events an order may have.
 ORDER_EVENT_TYPES = ["create", "pay", "modify", "cancel"]
 PAY_WITHIN_SECONDS = 900
-# A bucket of one order holding more rows than this is split by second.
-HOT_BUCKET_ROWS = 1_000_000
 
 
 def is_type(t: str) -> Column:
-    return F.coalesce(F.col("event_type") == t, F.lit(False))
+    return F.col("event_type").eqNullSafe(t)
 
 
 def typed_order_events(events: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def typed_order_events(events: DataFrame) -> DataFrame:
 def create_outcomes(events: DataFrame, within: int = PAY_WITHIN_SECONDS) -> DataFrame:
     """One row per create: its outcome and the next event of its order."""
     m = match_sequence(events, "order_id", is_type(CREATE), is_type(PAY), within,
-                       payload=["event_type"], hot_bucket_rows=HOT_BUCKET_ROWS)
+                       payload=["event_type"])
     return m.select("order_id", "seq", "epoch_seconds", "status",
                     F.col("next_seq"), F.col("next_event_type").alias("next_type"),
                     F.col("gap").alias("gap_seconds"))
@@ -96,8 +94,7 @@ def hourly_order_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def orphan_payments(events: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Pays with no create of the same order before them."""
-    bucketed = time_buckets(events, "order_id", "epoch_seconds", bucket_seconds,
-                            HOT_BUCKET_ROWS)
+    bucketed = time_buckets(events, "epoch_seconds", bucket_seconds)
     scanned = with_prior(bucketed, "order_id", ["epoch_seconds", "seq"], F.col("_bucket"),
                          F.when(is_type(CREATE), 1).otherwise(0), how="sum",
                          out="_creates_before")
@@ -138,8 +135,7 @@ def open_orders_at(events: DataFrame, at: int, within: int = PAY_WITHIN_SECONDS)
 def order_status(events: DataFrame, within: int = PAY_WITHIN_SECONDS) -> DataFrame:
     """One row per order with a create: outcome of its last create, that
     create's seq and the order's latest event time."""
-    outcomes = match_sequence(events, "order_id", is_type(CREATE), is_type(PAY), within,
-                              hot_bucket_rows=HOT_BUCKET_ROWS)
+    outcomes = match_sequence(events, "order_id", is_type(CREATE), is_type(PAY), within)
     # Of exact copies of the last create, the later one is the copy whose next
     # event is not its own twin.
     later_copy = F.coalesce(F.col("next_seq") != F.col("seq"), F.lit(True))
@@ -157,28 +153,58 @@ def order_status(events: DataFrame, within: int = PAY_WITHIN_SECONDS) -> DataFra
 
 def merge_order_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
                       history_path: str, status_path: str,
-                      previous: str | None = None,
                       within: int = PAY_WITHIN_SECONDS) -> str:
     """Upsert one batch of order events into the current-status table.
 
-    The batch is stored in the event history under its ``batch_id`` (a replay
-    overwrites the same partition, so merging a batch twice changes nothing).
-    Orders touched by the batch are re-evaluated from their full history, so
-    late events correct earlier outcomes; untouched orders keep their rows
-    from ``previous``, the version written by the preceding merge.  Each
-    merge writes a new version of the status table and returns its path.
+    The batch is stored in the event history under its ``batch_id``.  Orders it
+    touches are re-evaluated from their history up to this batch, so late events
+    correct earlier outcomes; other orders keep their rows from the newest version
+    with a smaller id.  Each merge writes the version of its own id and returns
+    its path, and never reads what it writes, so that a replay after a restart
+    gives the same version again.
     """
-    write_partitions(batch.withColumn("batch_id", F.lit(batch_id)),
+    write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                      history_path, ["batch_id"])
-    history = spark.read.parquet(history_path).drop("batch_id")
-    touched = batch.select("order_id").distinct()
-    merged = order_status(history.join(touched, "order_id", "left_semi"), within)
-    if previous is not None:
-        kept = spark.read.parquet(previous).join(touched, "order_id", "left_anti")
-        merged = kept.unionByName(merged)
-    version = f"{status_path}/v{batch_id:012d}"
-    merged.write.mode("overwrite").parquet(version)
-    return version
+    history = spark.read.parquet(history_path).where(F.col("batch_id") <= batch_id)
+    touched = (history.where(F.col("batch_id") == batch_id).select("order_id").distinct())
+    merged = order_status(history.drop("batch_id").join(touched, "order_id", "left_semi"), within)
+    versions = read_if_exists(spark, status_path)
+    if versions is not None:
+        before = versions.where(F.col("version") < batch_id)
+        newest = before.agg(F.max("version")).first()[0]
+        if newest is not None:
+            kept = before.where(F.col("version") == newest).drop("version")
+            merged = kept.join(touched, "order_id", "left_anti").unionByName(merged)
+    path = f"{status_path}/version={batch_id}"
+    merged.write.mode("overwrite").parquet(path)
+    return path
+
+
+# -- life cycle of each order -------------------------------------------------
+
+def order_lifecycle_durations(events: DataFrame) -> DataFrame:
+    """Per order, seconds from its first create to what follows it: the first pay,
+    the first cancel and the last event, and how many modifications follow."""
+    rows = events.select("order_id", "event_type", "epoch_seconds", "seq").distinct()
+    at = F.struct("epoch_seconds", "seq")
+    created = (rows.where(F.col("event_type") == CREATE).groupBy("order_id")
+                   .agg(F.min(at).alias("_created")))
+    start = F.col("_created.epoch_seconds")
+
+    def first_after(t: str) -> Column:
+        return F.min(F.when(F.col("event_type") == t, F.col("epoch_seconds"))) - F.first(start)
+
+    return (rows.join(created, "order_id").where(at >= F.col("_created"))
+                .groupBy("order_id")
+                .agg(F.first(start).alias("create_seconds"),
+                     first_after(PAY).alias("pay_after_seconds"),
+                     first_after("cancel").alias("cancel_after_seconds"),
+                     (F.max("epoch_seconds") - F.first(start)).alias("last_after_seconds"),
+                     F.count_if(F.col("event_type") == "modify").alias("modifies")))
+
+
+def order_lifecycle_durations_query(spark, base_dir):
+    return order_lifecycle_durations(order_events(spark, base_dir))
 
 
 # -- queries -----------------------------------------------------------------
@@ -342,3 +368,17 @@ FROM s JOIN l ON s.order_id = l.order_id WHERE r = 1
 TYPED_EVENTS_SQL = """
 SELECT order_id, event_type, make_timestamp(epoch_seconds * 1000000) AS event_time, seq FROM order_events
 """
+
+
+ORDER_LIFECYCLE_DURATIONS_SQL = """
+WITH e AS (SELECT DISTINCT order_id, event_type, epoch_seconds, seq FROM order_events),
+c AS (SELECT order_id, min((epoch_seconds, seq)) AS created, arg_min(epoch_seconds, (epoch_seconds, seq)) AS t
+      FROM e WHERE event_type = 'create' GROUP BY order_id)
+SELECT e.order_id, t AS create_seconds,
+       min(epoch_seconds) FILTER (event_type = 'pay') - t AS pay_after_seconds,
+       min(epoch_seconds) FILTER (event_type = 'cancel') - t AS cancel_after_seconds,
+       max(epoch_seconds) - t AS last_after_seconds,
+       count(*) FILTER (event_type = 'modify') AS modifies
+FROM e JOIN c USING (order_id) WHERE (epoch_seconds, seq) >= created
+GROUP BY e.order_id, t
+"""

@@ -19,11 +19,14 @@ from eventscope.operators.quality import distinct_rows
 from eventscope.session import new_path
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or nothing if there is no such folder; any other error is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -40,7 +43,7 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str]) -> None:
 
     ``df`` must itself hold each key once (e.g. a deduplicated batch).
     """
-    existing = _read_if_exists(df.sparkSession, path)
+    existing = read_if_exists(df.sparkSession, path)
     if existing is not None:
         # null-safe key equality: a null key matches a null key
         old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
@@ -57,7 +60,7 @@ def write_deduplicated(df: DataFrame, path: str) -> DataFrame:
     return the table.  Copies collapse map-side before the shuffle, and a rerun
     or a replayed batch adds no row twice."""
     append_new_rows(distinct_rows(df), path, df.columns)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str,
@@ -68,5 +71,5 @@ def save_table(spark: SparkSession, df: DataFrame, name: str,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

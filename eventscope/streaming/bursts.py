@@ -7,13 +7,7 @@ and the group ``(user, F)`` is reported once the watermark reaches ``F``.
 The state holds the events not yet final, the distinct event times of the
 last horizon and the flush groups not yet due.
 
-``stream_fail_bursts_per_user`` is the explicit form, one state group per
-user: it walks events and timers merged in time order up to the watermark.
-An event at ``e`` buffers itself if it is a failure and sets a timer at
-``e + horizon``; a timer at ``T`` fires after every event with time ``<= T``
-and flushes the buffer.
-
-In both, only items at or behind the watermark are final. Rows that arrive
+Only items at or behind the watermark are final. Rows that arrive
 at or behind the current watermark are dropped on arrival, so later calls
 can never insert an event before one already processed.  Group timeouts are
 set to the earliest pending item, and empty state is removed.
@@ -39,97 +33,8 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("flush_at", T.LongType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    # events not yet final: time, seq, failure flag, ip, type
-    T.StructField("p_t", T.ArrayType(T.LongType())),
-    T.StructField("p_seq", T.ArrayType(T.LongType())),
-    T.StructField("p_fail", T.ArrayType(T.BooleanType())),
-    T.StructField("p_ip", T.ArrayType(T.StringType())),
-    T.StructField("p_type", T.ArrayType(T.StringType())),
-    # failures buffered since the last flush, in order
-    T.StructField("b_t", T.ArrayType(T.LongType())),
-    T.StructField("b_seq", T.ArrayType(T.LongType())),
-    T.StructField("b_ip", T.ArrayType(T.StringType())),
-    T.StructField("b_type", T.ArrayType(T.StringType())),
-    T.StructField("b_n", T.LongType()),
-    # pending timers
-    T.StructField("timers", T.ArrayType(T.LongType())),
-])
-
-
-def _burst_state_fn(horizon: int, min_count: int):
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState):
-        user_id = int(key[0])
-        if state.exists:
-            (p_t, p_seq, p_fail, p_ip, p_type,
-             b_t, b_seq, b_ip, b_type, b_n, timers) = state.get
-            pending = list(zip(p_t, p_seq, p_fail, p_ip, p_type))
-            first = (b_t[0], b_seq[0], b_ip[0], b_type[0]) if b_n else None
-            timers = list(timers)
-        else:
-            pending, first, b_n, timers = [], None, 0, []
-        wm = state.getCurrentWatermarkMs()
-        for pdf in frames:
-            # Spark's own late-row filter uses the previous batch's watermark;
-            # rows at or behind the current one are dropped here, so no row is
-            # ever placed before an event already processed.
-            pending.extend(e for e in zip(pdf["epoch_seconds"].tolist(), pdf["seq"].tolist(),
-                                          pdf["is_fail"].tolist(), pdf["ip"].tolist(),
-                                          pdf["event_type"].tolist())
-                           if e[0] * 1000 > wm)
-        final, later = [], []
-        for e in pending:
-            (final if e[0] * 1000 <= wm else later).append(e)
-        final.sort(key=lambda e: (e[0], e[1]))
-        timers = sorted(set(timers))
-        alerts = []
-
-        def fire_until(limit: float) -> None:
-            # fire pending timers up to ``limit`` in time order
-            nonlocal first, b_n, timers
-            i = 0
-            while i < len(timers) and timers[i] <= limit:
-                if b_n >= min_count:
-                    alerts.append((user_id, first[2], first[3], first[0], first[1], b_n,
-                                   timers[i]))
-                first, b_n = None, 0
-                i += 1
-            timers = timers[i:]
-
-        for e in final:
-            # timers strictly before this event fire first; a timer at the
-            # event's own time fires after it
-            if timers and timers[0] < e[0]:
-                fire_until(e[0] - 1)
-            if e[2]:
-                if b_n == 0:
-                    first = (e[0], e[1], e[3], e[4])
-                b_n += 1
-            t = e[0] + horizon
-            if not timers or timers[-1] < t:
-                timers.append(t)
-            elif t not in timers:
-                timers.append(t)
-                timers.sort()
-        fire_until(wm / 1000.0)
-
-        if later or b_n or timers:
-            later.sort(key=lambda e: (e[0], e[1]))
-            buf = [first] if b_n else []
-            state.update((
-                [e[0] for e in later], [e[1] for e in later], [e[2] for e in later],
-                [e[3] for e in later], [e[4] for e in later],
-                [b[0] for b in buf], [b[1] for b in buf],
-                [b[2] for b in buf], [b[3] for b in buf], b_n, timers))
-            nxt = min([e[0] for e in later] + timers[:1])
-            state.setTimeoutTimestamp(max(nxt * 1000 - 1, wm))
-        else:
-            state.remove()
-        if alerts:
-            cols = list(zip(*alerts))
-            yield pd.DataFrame({f.name: list(c) for f, c in zip(ALERT_SCHEMA.fields, cols)})
-    return step
-
+#: State groups of a stream.  A cluster with more shuffle partitions needs more.
+BUCKETS = 64
 
 BUCKET_STATE_SCHEMA = T.StructType([
     # events not yet final
@@ -219,7 +124,7 @@ def _bucket_burst_fn(horizon: int, min_count: int):
         groups = groups[~due]
         recent = times[times["epoch_seconds"] >= wm // 1000 - horizon]
 
-        if len(later) or len(groups):
+        if len(later) or len(groups) or len(recent):
             state.update((
                 later["user_id"].tolist(), later["epoch_seconds"].tolist(),
                 later["seq"].tolist(), later["is_fail"].tolist(),
@@ -229,6 +134,8 @@ def _bucket_burst_fn(horizon: int, min_count: int):
                 groups["fail_count"].tolist(), groups["epoch_seconds"].tolist(),
                 groups["seq"].tolist(), groups["ip"].tolist(), groups["event_type"].tolist()))
             nxt = list(later["epoch_seconds"]) + list(groups["flush_at"])
+            # recent times anchor later flushes until they are out of reach
+            nxt += list(recent["epoch_seconds"] + horizon + 1)
             state.setTimeoutTimestamp(max(int(min(nxt)) * 1000 - 1, wm))
         else:
             state.remove()
@@ -237,22 +144,17 @@ def _bucket_burst_fn(horizon: int, min_count: int):
     return step
 
 
-def _default_buckets(spark) -> int:
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stream_fail_bursts(stream: DataFrame, delay: str = "1 millisecond",
                        horizon: int = 2, min_count: int = 2,
-                       buckets: int | None = None) -> DataFrame:
+                       buckets: int = BUCKETS) -> DataFrame:
     """Burst alerts on a login stream with ``user_id, ip, event_type,
     epoch_seconds, seq``; output columns as the batch detector.
 
     State is kept per *bucket* of users (a hash of the user id), so each call
     of the state function handles many users with vectorised pandas instead
-    of paying the per-group overhead once per user.  ``buckets`` defaults to
-    four per shuffle partition.
+    of paying the per-group overhead once per user.  ``buckets`` must stay
+    the same for the life of a checkpoint.
     """
-    buckets = buckets or _default_buckets(stream.sparkSession)
     prepared = (stream
                 .withColumn("event_time", F.timestamp_seconds("epoch_seconds"))
                 .withColumn("is_fail", F.coalesce(F.col("event_type") == "fail", F.lit(False)))
@@ -264,19 +166,3 @@ def stream_fail_bursts(stream: DataFrame, delay: str = "1 millisecond",
                     .applyInPandasWithState(_bucket_burst_fn(horizon, min_count),
                                             ALERT_SCHEMA, BUCKET_STATE_SCHEMA, "append",
                                             GroupStateTimeout.EventTimeTimeout))
-
-
-def stream_fail_bursts_per_user(stream: DataFrame, delay: str = "1 millisecond",
-                                horizon: int = 2, min_count: int = 2) -> DataFrame:
-    """The same detector with one state group per user (an explicit timer
-    walk); simpler, but pays the per-group overhead once per user."""
-    prepared = (stream
-                .withColumn("event_time", F.timestamp_seconds("epoch_seconds"))
-                .withColumn("is_fail", F.coalesce(F.col("event_type") == "fail", F.lit(False)))
-                .withWatermark("event_time", delay)
-                .select("user_id", "ip", "event_type", "epoch_seconds", "seq", "is_fail",
-                        "event_time"))
-    return (prepared.groupBy("user_id")
-                    .applyInPandasWithState(_burst_state_fn(horizon, min_count),
-                                            ALERT_SCHEMA, STATE_SCHEMA, "append",
-                                            GroupStateTimeout.EventTimeTimeout))

@@ -31,7 +31,7 @@ def start_file_ingest(spark: SparkSession, root: str, parse: Callable[[DataFrame
 
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = route_parsed(parse(number_lines(batch, root)), typed)
-        (routed.drop("source").withColumn("batch_id", F.lit(batch_id))
+        (routed.withColumn("batch_id", F.lit(batch_id))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("outcome", "batch_id").parquet(out_path))
 

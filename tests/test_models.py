@@ -85,12 +85,12 @@ def _sorted_by_key(rows):
 
 
 @pytest.mark.parametrize("seed", range(6))
-@pytest.mark.parametrize("bucket,hot", [(1, None), (4, None), (3600, None), (60, 5), (3600, 10)])
-def test_next_event_matches_model(spark, seed, bucket, hot):
+@pytest.mark.parametrize("bucket", [1, 4, 60, 3600])
+def test_next_event_matches_model(spark, seed, bucket):
     rows = history(seed)
     df = spark.createDataFrame(rows, tables.LOGIN_EVENTS)
     got = with_next(df, "user_id", "epoch_seconds", "seq", ["event_type"],
-                    bucket_seconds=bucket, hot_bucket_rows=hot)
+                    bucket_seconds=bucket)
     got = [(r.user_id, r.seq, r.epoch_seconds, r.next_seq, r.next_epoch_seconds,
             r.next_event_type) for r in got.collect()]
     expected = []
@@ -168,23 +168,3 @@ def test_prior_max_and_sum_match_model(spark, seed, width):
             run += 0 if e[2] == "fail" else 1
             expected.append((key_, e[4], e[3], run))
     assert got == sorted(expected)
-
-
-def test_hot_buckets_are_split_by_second(spark):
-    # one hot key: 600 rows spread over 120 seconds of one hour; others sparse
-    rows = [(1, "a", "fail", 7200 + i % 120, i) for i in range(600)]
-    rows += [(k, "a", "success", 7200 + k, 1000 + k) for k in range(2, 40)]
-    df = spark.createDataFrame(rows, tables.LOGIN_EVENTS)
-    from eventscope.operators.keyed import time_buckets
-    plain = time_buckets(df, "user_id", "epoch_seconds", 3600)
-    split = time_buckets(df, "user_id", "epoch_seconds", 3600, hot_bucket_rows=50)
-    biggest = lambda d: d.groupBy("user_id", "_bucket").count().agg(F.max("count")).first()[0]
-    assert biggest(plain) == 600
-    assert biggest(split) == 5
-    # the same next events either way
-    a = with_next(df, "user_id", "epoch_seconds", "seq", ["event_type"])
-    b = with_next(df, "user_id", "epoch_seconds", "seq", ["event_type"], hot_bucket_rows=50)
-    cols = ["user_id", "seq", "next_seq", "next_epoch_seconds"]
-    key = lambda r: tuple((v is None, 0 if v is None else v) for v in r)
-    assert sorted(map(tuple, a.select(cols).collect()), key=key) == \
-        sorted(map(tuple, b.select(cols).collect()), key=key)

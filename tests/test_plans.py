@@ -3,6 +3,8 @@ batch detectors stay on the JVM and never sort a whole key in one window."""
 
 from __future__ import annotations
 
+import re
+
 from eventscope.plans import items, logins, orders, traffic
 
 
@@ -16,7 +18,7 @@ def _optimized(df) -> str:
 
 def test_page_view_filter_reaches_the_scan(spark, sf001):
     plan = _plan(items.hot_items_query(spark, sf001))
-    assert "PushedFilters: [IsNotNull(epoch_seconds)" in plan or "PushedFilters" in plan
+    assert "EqualTo(behavior,pv)" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_seconds:bigint>" in plan
 
 
@@ -39,13 +41,13 @@ def test_batch_detectors_run_without_python(spark, sf001):
 
 
 def test_keyed_windows_are_partitioned_by_key_and_bucket(spark, sf001):
-    for df in (logins.login_fail_burst_query(spark, sf001),
-               orders.sequence_match_query(spark, sf001),
-               logins.late_login_events_query(spark, sf001)):
+    for df, bucket in ((logins.login_fail_burst_query(spark, sf001), "_b#"),
+                       (orders.sequence_match_query(spark, sf001), "_bucket#"),
+                       (logins.late_login_events_query(spark, sf001), "_bucket#")):
         opt = _optimized(df)
         # every window over events is partitioned by the key and a bucket,
         # never by the key alone
-        assert "_bucket" in opt or "_b" in opt
+        assert re.search(r"windowspecdefinition\(\w+#\d+L?, " + bucket, opt)
         assert "SinglePartition" not in _plan(df)
 
 

@@ -10,6 +10,8 @@ from tests.reference import assert_same, duck
 CASES = {
     "event_time": (items.event_time_query, items.EVENT_TIME_SQL),
     "user_sessions": (items.user_sessions_query, items.USER_SESSIONS_SQL),
+    "cart_abandonment": (items.cart_abandonment_query, items.CART_ABANDONMENT_SQL),
+    "order_lifecycle_durations": (orders.order_lifecycle_durations_query, orders.ORDER_LIFECYCLE_DURATIONS_SQL),
     "behavior_funnel_daily": (items.behavior_funnel_daily_query, items.BEHAVIOR_FUNNEL_DAILY_SQL),
     "filter_page_views": (items.filter_page_views_query, items.FILTER_PAGE_VIEWS_SQL),
     "item_window_counts": (items.item_window_counts_query, items.ITEM_WINDOW_COUNTS_SQL),

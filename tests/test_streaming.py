@@ -21,10 +21,10 @@ from tests.reference import spark_rows
 FAR = 4102444800  # 2100-01-01, a sentinel beyond every test event
 
 
-def _write_batches(folder, schema, batches):
+def _write_batches(folder, schema, batches, start=0):
     """One Parquet file per micro-batch, with increasing modification times."""
     os.makedirs(folder, exist_ok=True)
-    for k, rows in enumerate(batches):
+    for k, rows in enumerate(batches, start):
         _write_file(os.path.join(folder, f"b-{k:04d}.parquet"), schema, rows, k)
 
 
@@ -97,10 +97,8 @@ def _split(rows, k):
     return [rows[i:i + step] for i in range(0, len(rows), step)]
 
 
-@pytest.mark.parametrize("detector", [bursts.stream_fail_bursts,
-                                      bursts.stream_fail_bursts_per_user])
 @pytest.mark.parametrize("splits", [1, 5])
-def test_stream_bursts_equal_batch(spark, splits, detector):
+def test_stream_bursts_equal_batch(spark, splits):
     rows = _login_history(splits)
     d = tempfile.mkdtemp(prefix="stream-burst-")
     sentinel = [(-1, None, "sentinel", FAR, 10 ** 9)]
@@ -109,7 +107,7 @@ def test_stream_bursts_equal_batch(spark, splits, detector):
                    .parquet(os.path.join(d, "in")))
     # a delay beyond the greatest lateness drops no row
     out = os.path.join(d, "out")
-    _run(windows.start_append(detector(stream, delay="10 seconds"), out,
+    _run(windows.start_append(bursts.stream_fail_bursts(stream, delay="10 seconds"), out,
                               os.path.join(d, "cp")))
     batch = logins.login_fail_bursts(spark.createDataFrame(rows, tables.LOGIN_EVENTS))
     assert spark_rows(spark.read.schema(bursts.ALERT_SCHEMA).parquet(out)) == spark_rows(batch)
@@ -190,3 +188,39 @@ def test_late_row_in_the_next_batch_still_counts(spark):
     # "L" sorts before "a" by code point, so it ranks first on equal counts
     assert (10, "L", 1, 1) in got
     assert (15, "L", 1, 1) in got and (15, "a", 1, 2) in got
+
+
+def _restarted(spark, rows, schema, detect, quiet=()):
+    """The alerts of a stream that stops halfway and goes on with other shuffle settings."""
+    d = tempfile.mkdtemp(prefix="stream-restart-")
+    inp, out, cp = (os.path.join(d, x) for x in ("in", "out", "cp"))
+    parts = _split(rows, 6)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, batches, start in (("2", parts[:3], 0), ("4", parts[3:] + list(quiet), 3)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            _write_batches(inp, schema, batches, start)
+            stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(inp)
+            _run(windows.start_append(detect(stream), out, cp))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return spark.read.parquet(out)
+
+
+def test_stream_pairs_equal_batch_across_restart(spark):
+    rows = _login_history(9)
+    found = _restarted(spark, rows, tables.LOGIN_EVENTS,
+                       lambda s: sequences.stream_fail_pairs(s, delay="10 seconds"),
+                       [[(-1, None, "sentinel", FAR, 10 ** 9)]])
+    batch = logins.login_fail_pairs(spark.createDataFrame(rows, tables.LOGIN_EVENTS))
+    assert spark_rows(found.select(*batch.columns)) == spark_rows(batch)
+
+
+def test_quiet_batches_raise_no_false_burst(spark):
+    # made-up logins: the success at 100 anchors the flush at 102, between the two failures
+    rows = [(1, "x", "success", 100, 1), (2, "x", "success", 101, 2), (1, "x", "fail", 102, 3),
+            (2, "x", "success", 102, 4), (1, "x", "fail", 103, 5), (2, "x", "success", 104, 6)]
+    found = _restarted(spark, rows, tables.LOGIN_EVENTS, bursts.stream_fail_bursts,
+                       [[(-1, None, "sentinel", FAR, 10 ** 9)]])
+    batch = logins.login_fail_bursts(spark.createDataFrame(rows, tables.LOGIN_EVENTS))
+    assert spark_rows(found) == spark_rows(batch)
