@@ -70,9 +70,11 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Which of ``size`` places are within ``length`` places from one of the starts on."""
-    edge = np.bincount(starts, minlength=size).astype(np.int32)
-    edge[length:] -= edge[:-length].copy()
+    """Which of ``size`` places are within ``length`` places from one of the distinct starts on."""
+    edge = np.zeros(size, np.int32)
+    edge[starts] += 1
+    stops = starts + length
+    edge[stops[stops < size]] -= 1
     return np.cumsum(edge, out=edge) > 0
 
 
@@ -86,6 +88,7 @@ class Chunk:
         ahead, self.back = _powers(-(-len(self.text) // CHUNK_BYTES) * CHUNK_BYTES)
         self.total = np.zeros(len(self.text) + 1, np.uint64)
         np.cumsum(VALUES[self.text] * ahead[:len(self.text)], out=self.total[1:])
+        self.room = np.arange(passage, passage + len(self.text), dtype=np.int32) <= self.ends
         self.period, self.cover = difference_cover(passage // 2)
 
     def _names(self, at: np.ndarray, length: int) -> np.ndarray:
@@ -107,14 +110,15 @@ class Chunk:
 
         Names whose weights sum to 2 or more over all chunks are answered.
         """
-        places, passage, period = np.arange(len(self.text), dtype=np.int32), self.passage, self.period
+        size, passage, period = len(self.text), self.passage, self.period
         short, weight = passage - period + 1, None
         if not known:
-            at, length = np.flatnonzero(np.isin(np.arange(period), self.cover)[places % period]), short
+            at, length = (np.arange(0, size, period)[:, None] + self.cover).ravel(), short
+            at = at[at < size]
         elif len(known) == 1:
             at, length = known[0], passage + period - 1
         else:
-            unsettled = self._before(known[0]) & ~self._after(known[1]) & (places + passage <= self.ends)
+            unsettled = self._before(known[0]) & ~self._after(known[1]) & self.room
             if len(known) == 2:
                 at, length = known[0], short
                 weight = 2 * self._after(np.flatnonzero(unsettled))[at]
