@@ -14,28 +14,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventscope.operators.keyed import floor_div
 from eventscope.operators.ranking import top_n
 from eventscope.operators.windows import window_spec
 
 
 def stream_window_counts(stream: DataFrame, keys, event_time: str, size, slide,
                          delay: str, where: Column | None = None,
-                         out: str = "cnt") -> DataFrame:
+                         out: str = "cnt", on_time: str | None = None) -> DataFrame:
     """Counts per key and sliding window on a stream, emitted once per window.
 
     Output (append mode): ``window_start, window_end, *keys, <out>`` with
-    ``<out> >= 1``.
+    ``<out> >= 1``.  The column ``on_time``, if named, counts the rows for which the
+    window is the first of theirs to close; ``rows_left_out`` needs it.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     size_s, slide_s, _ = window_spec(size, slide)
     pred = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    totals = [F.count_if(pred).alias(out)]
+    if on_time:
+        first = F.unix_seconds(event_time) >= F.unix_seconds("window.end") - slide_s
+        totals.append(F.count_if(pred & first).alias(on_time))
     counts = (stream.withWatermark(event_time, delay)
-                    .groupBy(F.window(event_time, f"{size_s} seconds", f"{slide_s} seconds"),
-                             *keys)
-                    .agg(F.count_if(pred).alias(out)))
+                    .withColumn("window", F.window(event_time, f"{size_s} seconds", f"{slide_s} seconds"))
+                    .groupBy("window", *keys).agg(*totals))
     return (counts.where(F.col(out) > 0)
                   .select(F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"), *keys, out))
+                          F.col("window.end").alias("window_end"), *keys, out, *([on_time] if on_time else [])))
 
 
 def start_append(result: DataFrame, sink_path: str, checkpoint: str,
@@ -73,12 +78,15 @@ def start_ranked_windows(counts: DataFrame, window_end: str, order_by: list[Colu
     return w.start()
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows left out of closed windows, summed over the query's progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            v = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) \
-                else op.numRowsDroppedByWatermark
-            total += v or 0
-    return total
+def rows_left_out(rows: DataFrame, counts: DataFrame, event_time: str, slide, on_time: str = "on_time") -> DataFrame:
+    """One row, ``late_rows``: how many rows came after one of their windows had closed.
+
+    ``rows`` are the rows that arrived and count in windows, ``counts`` the windows
+    published so far.  A row that misses any window misses the first to close, so the
+    late rows are those whose first window has closed without counting them.
+    """
+    _, slide_s, _ = window_spec(slide, slide)
+    first_end = (floor_div(F.unix_seconds(event_time), slide_s) + 1) * slide_s
+    closed = counts.agg(F.max(F.unix_seconds("window_end"))).scalar()
+    counted = counts.agg(F.sum(on_time)).scalar()
+    return rows.where(first_end <= closed).agg((F.count("*") - F.coalesce(counted, F.lit(0))).alias("late_rows"))

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventscope.plans import logins, orders
+from eventscope.plans import items, logins, orders
 from eventscope.sources import tables
-from eventscope.streaming import bursts, ingest, sequences, windows
+from eventscope.streaming import bursts, ingest, reports, sequences, windows
 from eventscope.sources.text import read_lines
 from eventscope.sources import behavior_csv
 from tests.reference import spark_rows
@@ -45,7 +46,7 @@ def _run(q):
 
 def _window_run(spark, batches, n=2):
     d = tempfile.mkdtemp(prefix="stream-win-")
-    import pyspark.sql.types as T
+
     schema = T.StructType([T.StructField("key", T.StringType()),
                            T.StructField("t", T.LongType())])
     _write_batches(os.path.join(d, "in"), schema, batches)
@@ -224,3 +225,38 @@ def test_quiet_batches_raise_no_false_burst(spark):
                        [[(-1, None, "sentinel", FAR, 10 ** 9)]])
     batch = logins.login_fail_bursts(spark.createDataFrame(rows, tables.LOGIN_EVENTS))
     assert spark_rows(found) == spark_rows(batch)
+
+
+def test_rows_left_out_counts_rows_not_windows(spark):
+    d = tempfile.mkdtemp(prefix="stream-late-")
+    # the rows at 7 come after the window that ends at 10 has closed; the one at 2 has missed two windows
+    batches = [[("a", 12)], [("a", 12)], [("L", 7), ("L", 7), ("M", 2)], [("z", 100)]]
+    _write_batches(os.path.join(d, "in"), T.StructType([T.StructField("key", T.StringType()), T.StructField("t", T.LongType())]), batches)
+
+    def rows(reader):
+        return reader.schema("key string, t long").parquet(os.path.join(d, "in")).withColumn("ts", F.timestamp_seconds("t"))
+    counts = windows.stream_window_counts(rows(spark.readStream.option("maxFilesPerTrigger", "1")), "key", "ts",
+                                          "10 seconds", "5 seconds", "0 seconds", on_time="on_time")
+    _run(windows.start_append(counts, os.path.join(d, "out"), os.path.join(d, "cp")))
+    late = windows.rows_left_out(rows(spark.read), spark.read.parquet(os.path.join(d, "out")), "ts", "5 seconds")
+    assert [tuple(r) for r in late.collect()] == [(3,)]
+
+
+def test_live_reports_are_published_once_across_restarts(spark):
+    d = tempfile.mkdtemp(prefix="stream-reports-")
+    files, out, cp = (os.path.join(d, x) for x in ("files", "out", "cp"))
+    start = 1772409600
+    made_up = [[f"1,{item},3,{what},{start + t}" for item, what, t in part] + ["not a line"] for part in (
+        [(10, "pv", 0), (10, "pv", 5), (20, "pv", 9), (30, "buy", 10)],
+        [(20, "pv", 4000), (40, "cart", 4001)],
+        [(20, "pv", 4100), (10, "pv", 9000)])]
+    os.makedirs(files)
+    published = []
+    for k, lines in enumerate([*made_up, ["0,0,0,last,4102444800"]]):
+        with open(os.path.join(files, f"{k}.csv"), "w") as f:
+            f.write("".join(x + "\n" for x in lines))
+        _run(reports.start_item_reports(spark, files, out, cp))
+        published.append(reports.read_reports(spark, out).count())
+    assert published[0] == 0 < published[1] < published[3]
+    batch = items.hot_items_job(spark, read_lines(spark, files))
+    assert spark_rows(reports.read_reports(spark, out)) == spark_rows(batch)
