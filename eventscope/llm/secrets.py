@@ -78,7 +78,8 @@ def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> Dictionary:
             for t in x["text"]:
                 seen.update(t.lower().split())
             words = [w for w in seen if w.isalpha() and len(w) > 1]
-            yield pd.DataFrame({"word": words, "n": [seen[w] for w in words]})
+            if words:
+                yield pd.DataFrame({"word": words, "n": [seen[w] for w in words]})
     top = (docs.select(text_or_empty().alias("text")).mapInPandas(count, "word string, n bigint")
            .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect())
     return Dictionary({r["word"]: r["n"] for r in top})
@@ -162,30 +163,38 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
                          (F.col("score") >= threshold).alias("is_secret"))
 
 
+FOUND_COLUMNS = ("n_candidates", "n_secrets", "secrets")
+
+
 def secrets_by_document(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Each row of ``docs`` with n_candidates, n_secrets and secrets, an array of (start, length, score)."""
+    """Each row of ``docs`` with n_candidates, n_secrets and secrets, an array of (start, length, score).
+
+    Columns of ``docs`` with these names are replaced.  A document without candidates has 0, 0 and no secrets.
+    """
     per_text = found.groupBy(F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash")).agg(
         F.count("*").alias("n_candidates"), F.count_if("is_secret").alias("n_secrets"),
         F.sort_array(F.collect_set(F.expr("if(is_secret, struct(start, length, score), null)"))).alias("secrets"))
     same = docs["doc_id"].eqNullSafe(per_text["in_id"]) & (F.xxhash64(docs["text"]) == per_text["in_hash"])
-    return docs.join(per_text, same, "left").drop("in_id", "in_hash")
+    none = F.expr("cast(array() as array<struct<start: bigint, length: bigint, score: double>>)")
+    return docs.join(per_text, same, "left").select(
+        *[docs[c] for c in docs.columns if c not in FOUND_COLUMNS],
+        *[F.coalesce(per_text[c], F.lit(0)).alias(c) for c in FOUND_COLUMNS[:2]],
+        F.coalesce(per_text["secrets"], none).alias("secrets"))
 
 
 def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by a mark and ``n_chars`` brought up to date."""
-    columns = docs.columns
-    text = F.aggregate(F.reverse(F.coalesce("secrets", F.expr("cast(array() as array<struct<start: bigint, length: bigint, score: double>>)"))), F.col("text"),
+    # the whole row travels as one column, so that none of its names can clash
+    rows = secrets_by_document(docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("row")), found)
+    text = F.aggregate(F.reverse("secrets"), F.col("text"),
                        lambda t, s: F.overlay(t, F.lit(REDACTED), (s["start"] + 1).cast("int"), s["length"].cast("int")))
-    out = secrets_by_document(docs, found).withColumn("text", text)
-    if "n_chars" in columns:
-        changed = F.coalesce(F.col("n_secrets") > 0, F.lit(False))
-        out = out.withColumn("n_chars", F.when(changed, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return out.select(*columns)
+    now = {"text": text}
+    if "n_chars" in docs.columns:
+        now["n_chars"] = F.when(F.col("n_secrets") > 0, F.char_length(text).cast("bigint")).otherwise(F.col("row.n_chars"))
+    return rows.select(*[now.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def secrets_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets found in each of all documents."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
-    return secrets_by_document(docs, find_secrets(docs)).select(
-        "doc_id", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
-        F.coalesce("n_secrets", F.lit(0)).alias("n_secrets"), "secrets")
+    return secrets_by_document(docs, find_secrets(docs)).select("doc_id", *FOUND_COLUMNS)
