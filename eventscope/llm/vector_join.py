@@ -140,6 +140,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOC
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
+            found = []
             for r in x.itertuples():
                 ids, sizes = (r.a_ids, r.b_ids), (r.a_sizes, r.b_sizes)
                 a, b = (np.frombuffer(u).reshape(len(i), -1) for u, i in zip((r.a_units, r.b_units), ids, strict=True))
@@ -151,7 +152,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOC
                 counts = near @ sizes[1], near.T @ sizes[0]
                 for k in range(1 if same else 2):
                     on = counts[k] > 0
-                    yield pd.DataFrame({"id": ids[k][on], "links": counts[k][on], "root": roots[k][on]})
+                    found.append((ids[k][on], counts[k][on], roots[k][on]))
+            if found:
+                yield pd.DataFrame(dict(zip(("id", "links", "root"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
     found = saved(pairs.join(left, "a").join(right, "b").mapInPandas(join, "id bigint, links bigint, root bigint"),
                   "vector-links")
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
