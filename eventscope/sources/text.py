@@ -1,14 +1,13 @@
 """Text files as rows, one per line, with the file and the line number.
 
 Spark's text source yields lines but not their position.  Line numbers are
-derived without collecting anything and without moving the lines through a
-shuffle of their own:
+derived without collecting anything:
 
 * every file split (``_metadata.file_block_start``) is read by one task, in
   order, so ``monotonically_increasing_id`` numbers its lines consecutively;
 * a small per-split summary (first id, line count) gives each split its
   offset within the file, the running sum of the line counts of the splits
-  before it;
+  before it (adaptive execution broadcasts the summary if it turns out small);
 * ``line_no = id - first id of the split + offset + 1``.
 
 Lines are split on ``\\n`` only, so carriage returns, tabs, quotes and
@@ -18,7 +17,6 @@ relative to the folder that was read.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,45 +40,6 @@ def scan_text(reader, root: str) -> DataFrame:
                           F.col("_metadata.file_block_start").alias("_block")))
 
 
-# Broadcast the per-split summary only while its size is bounded by this many
-# bytes; each row is a path and three numbers.
-SPLIT_SUMMARY_LIMIT_BYTES = 256 * 1024 * 1024
-SPLIT_SUMMARY_ROW_BYTES = 512
-
-
-def _bytes(text: str) -> int:
-    """Bytes of a size setting such as ``134217728b`` or ``128m``."""
-    m = re.fullmatch(r"\s*(\d+)\s*([bkmgt]?)b?\s*", str(text).lower())
-    if not m:
-        return 128 * 1024 * 1024
-    return int(m.group(1)) * 1024 ** "bkmgt".index(m.group(2) or "b")
-
-
-def _splits_fit_broadcast(raw: DataFrame) -> bool:
-    """Whether the per-split summary is provably small enough to broadcast.
-
-    The summary has one row per input split, at most the number of files plus
-    the total size divided by the split size.  The file listing is known
-    before any data is read; when it is not available the join is left to
-    the planner (adaptive execution still broadcasts a small measured side).
-    """
-    try:
-        files = raw.inputFiles()
-    except Exception:
-        return False
-    spark = raw.sparkSession
-    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    total = 0
-    for f in files:
-        path = re.sub(r"^file:(//)?", "", f)
-        try:
-            total += os.path.getsize(path)
-        except OSError:
-            return False
-    bound = len(files) + total // max(split_bytes, 1) + 1
-    return bound * SPLIT_SUMMARY_ROW_BYTES <= SPLIT_SUMMARY_LIMIT_BYTES
-
-
 def number_lines(raw: DataFrame, root: str) -> DataFrame:
     """Add ``line_no`` to lines read by ``scan_text`` (batch DataFrames)."""
     raw = raw.withColumn("_id", F.monotonically_increasing_id())
@@ -94,8 +53,6 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
     # before decoding.
     decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
     rel = F.substring_index(decoded, prefix, -1)
-    if _splits_fit_broadcast(raw):
-        splits = F.broadcast(splits)
     return (raw.join(splits, ["_path", "_block"])
                .select(rel.alias("file"),
                        (F.col("_id") - F.col("_first") + F.col("_offset") + 1)
