@@ -312,15 +312,15 @@ def hot_items_job(spark, lines: DataFrame, n: int = 3) -> DataFrame:
     """Ingest raw behaviour lines, rank items per sliding hour and report.
 
     The lines are ingested once into a typed table and a quarantine; page
-    views of the typed table are ranked, the ranking is written as a table,
-    and the reports are folded from it.
+    views of the typed table are ranked, and the ranking and the reports folded
+    from it are written as tables.
     """
     path = new_path(spark, "behavior_ingest")
     run_behavior_ingest(lines, path)
     typed = read_typed(spark, path, TYPED_COLUMNS).withColumn(
         "epoch_seconds", F.unix_seconds("event_time"))
     ranked = save_table(spark, hot_items(typed, n), "hot_items_ranked")
-    return leaderboard(ranked, "item_id", ITEM_LABELS)
+    return save_table(spark, leaderboard(ranked, "item_id", ITEM_LABELS), "hot_items_reports")
 
 
 def hot_items_job_query(spark, base_dir):
@@ -599,3 +599,35 @@ FROM (SELECT c.user_id, c.item_id, CAST(make_timestamp(c.epoch_seconds * 1000000
       FROM behavior_events c WHERE c.behavior = 'cart')
 GROUP BY day, item_id
 """
+
+
+# -- retention ---------------------------------------------------------------
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen on each UTC day, how many are active on each later day.
+
+    Any event counts as activity; events without a user do not.  Events collapse to
+    one row per user and day before anything else, so a busy user costs a row a day.
+    """
+    days = (events.where(F.col("user_id").isNotNull())
+                  .select("user_id", utc_day("epoch_seconds").alias("day")).distinct())
+    seen = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    users = (seen.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number"))
+                 .agg(F.count("*").alias("users")))
+    # a cohort's users are those of its day 0, the largest of its counts
+    return (users.withColumn("cohort_users", F.max("users").over(Window.partitionBy("cohort_day")))
+                 .withColumn("retention", F.col("users") / F.col("cohort_users")))
+
+
+def user_retention_query(spark, base_dir):
+    return user_retention(behavior_events(spark, base_dir))
+
+
+USER_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, {_DAY} AS day FROM behavior_events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+n AS (SELECT cohort_day, count(*) AS cohort_users FROM c GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INT) AS day_number, count(*) AS users,
+       any_value(cohort_users) AS cohort_users, count(*) / any_value(cohort_users) AS retention
+FROM d JOIN c USING (user_id) JOIN n USING (cohort_day) GROUP BY ALL
+"""

@@ -101,13 +101,13 @@ def hot_urls_job(spark, lines: DataFrame, n: int = 5) -> DataFrame:
 
     The lines are ingested once into a typed table and a quarantine; the
     ranking is computed from the typed table and written as a table of its
-    own, and the reports are folded from the written ranking.
+    own, and the reports folded from the written ranking are written too.
     """
     path = new_path(spark, "access_log_ingest")
     run_access_log_ingest(lines, path)
     requests = read_typed(spark, path, TYPED_COLUMNS)
     ranked = save_table(spark, hot_urls(requests, n), "hot_urls_ranked")
-    return leaderboard(ranked, "url", URL_LABELS)
+    return save_table(spark, leaderboard(ranked, "url", URL_LABELS), "hot_urls_reports")
 
 
 def _requests(spark, base_dir):

@@ -10,6 +10,7 @@ from tests.reference import assert_same, duck
 CASES = {
     "event_time": (items.event_time_query, items.EVENT_TIME_SQL),
     "user_sessions": (items.user_sessions_query, items.USER_SESSIONS_SQL),
+    "user_retention": (items.user_retention_query, items.USER_RETENTION_SQL),
     "cart_abandonment": (items.cart_abandonment_query, items.CART_ABANDONMENT_SQL),
     "order_lifecycle_durations": (orders.order_lifecycle_durations_query, orders.ORDER_LIFECYCLE_DURATIONS_SQL),
     "behavior_funnel_daily": (items.behavior_funnel_daily_query, items.BEHAVIOR_FUNNEL_DAILY_SQL),
