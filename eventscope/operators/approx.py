@@ -29,22 +29,18 @@ def approx_distinct(c: Column | str, lg_k: int = 14) -> Column:
 
 def _local_summary(groups: list[str], key: str, eps: float, k: int):
     def summarise(batches):
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
+        keys, counts = groups + [key], None
+        for pdf in batches:
+            c = pdf.value_counts(subset=keys, dropna=False).rename("c").reset_index()
+            if counts is not None:
+                c = pd.concat([counts, c]).groupby(keys, dropna=False, as_index=False)["c"].sum()
+            counts = c
+        if counts is None or counts.empty:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        counts = (pdf.value_counts(subset=groups + [key], dropna=False)
-                     .rename("c").reset_index())
         by_group = counts.groupby(groups, dropna=False)["c"]
         counts["n"] = by_group.transform("sum")
         rank = by_group.rank(method="first", ascending=False)
-        out = counts[(counts["c"] > eps * counts["n"]) | (rank <= k)].copy()
-        out["is_total"] = False
-        totals = counts[groups + ["n"]].drop_duplicates()
-        totals[key] = None
-        totals["c"] = 0
-        totals["is_total"] = True
-        yield pd.concat([out, totals[out.columns]], ignore_index=True)
+        yield counts[(counts["c"] > eps * counts["n"]) | (rank <= k)]
     return summarise
 
 
@@ -66,19 +62,16 @@ def heavy_hitters(df: DataFrame, groups: list[str], key: str, eps: float,
         T.StructField(key, fields[key].dataType, True),
         T.StructField("c", T.LongType()),
         T.StructField("n", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
     ])
-    local = src.mapInPandas(_local_summary(group_cols, key, eps, k), schema)
-    # One aggregation for reports and partition totals, so both branches below
-    # reuse the same shuffle and the summary is computed once.
-    merged = (local.groupBy(*group_cols, key, "is_total")
-                   .agg(F.sum("c").alias("_rep_c"), F.sum("n").alias("_rep_n")))
-    totals = (merged.where(F.col("is_total"))
-                    .select(*group_cols, F.col("_rep_n").alias("_N")))
-    reports = merged.where(~F.col("is_total"))
+    reports = (src.mapInPandas(_local_summary(group_cols, key, eps, k), schema)
+                  .groupBy(*group_cols, key)
+                  .agg(F.sum("c").alias("_rep_c"), F.sum("n").alias("_rep_n")))
+    # The totals are counted apart, so the pass through Python runs once.
+    total = F.count(F.lit(1)).alias("_N")
+    counted = (reports.join(src.groupBy(*groups).agg(total), groups) if groups
+               else reports.withColumn("_N", src.agg(total).scalar()))
     est = F.floor(F.col("_rep_c") + F.lit(eps) * (F.col("_N") - F.col("_rep_n")))
-    return (reports.join(totals, group_cols, "inner")
-                   .select(*groups, key, est.cast("bigint").alias(out)))
+    return counted.select(*groups, key, est.cast("bigint").alias(out))
 
 
 def approx_quantiles(c: Column | str, qs: list[float], accuracy: int = 10000) -> Column:

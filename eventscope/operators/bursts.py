@@ -40,25 +40,23 @@ def _names(keys) -> list[str]:
 
 def burst_flushes(df: DataFrame, keys, time_col: str, is_failure: Column,
                   first_fields: list[str], horizon: int = 2,
-                  probe_keys: list[str] | None = None,
                   bucket_seconds: int = 86400) -> DataFrame:
-    """Failures grouped by second (and ``probe_keys``), each with its flush time.
+    """Failures grouped by second, each with its flush time.
 
-    Output: ``*keys, *probe_keys, fails, first, flush_at`` where ``first`` is the
+    Output: ``*keys, fails, first, flush_at`` where ``first`` is the
     struct ``(time, *first_fields)`` of the first failure of the row by
     ``(time, first_fields...)``.  ``first_fields`` normally starts with the
     arrival sequence, which breaks ties between failures in one second.
     """
     keys = _names(keys)
-    probe_keys = list(probe_keys or [])
     bucket_seconds = max(int(bucket_seconds), int(horizon))
     t = F.col(time_col)
     fail = F.coalesce(is_failure, F.lit(False))
 
-    # 1. distinct event seconds, and failures per (second, probe keys)
+    # 1. distinct event seconds, and failures per second
     seconds = df.select(*keys, t.alias("_t")).distinct()
     failures = (df.where(fail)
-                  .groupBy(*keys, *probe_keys, t.alias("_t"))
+                  .groupBy(*keys, t.alias("_t"))
                   .agg(F.count(F.lit(1)).alias("fails"),
                        F.min(F.struct(t.alias(time_col),
                                       *[F.col(c) for c in first_fields])).alias("first")))
@@ -69,7 +67,7 @@ def burst_flushes(df: DataFrame, keys, time_col: str, is_failure: Column,
     copies = (seconds.where(F.pmod(F.col("_t"), F.lit(bucket_seconds)) <= horizon)
                      .select(*keys, F.col("_t").alias("_pos"), F.col("_t").alias("_event"),
                              (floor_div(F.col("_t"), bucket_seconds) - 1).alias("_b")))
-    probes = failures.select(*keys, *probe_keys, "fails", "first",
+    probes = failures.select(*keys, "fails", "first",
                              (F.col("_t") - horizon).alias("_pos"),
                              floor_div(F.col("_t") - horizon, bucket_seconds).alias("_b"))
     tagged = (events.unionByName(copies)
@@ -81,7 +79,7 @@ def burst_flushes(df: DataFrame, keys, time_col: str, is_failure: Column,
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     anchored = tagged.withColumn("_anchor", F.last("_event", ignorenulls=True).over(w))
     return (anchored.where(F.col("_kind") == 1)
-                    .select(*keys, *probe_keys, "fails", "first",
+                    .select(*keys, "fails", "first",
                             (F.col("_anchor") + horizon).alias("flush_at")))
 
 

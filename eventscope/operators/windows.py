@@ -72,24 +72,3 @@ def sliding_counts(df: DataFrame, keys, epoch_seconds: Column | str,
         df = df.where(where)
     panes = pane_counts(df, keys, t, pane)
     return panes_to_windows(panes, keys, size_s, slide_s, out=out)
-
-
-def sliding_distinct_counts(df: DataFrame, keys, distinct_col: str,
-                            epoch_seconds: Column | str, size, slide,
-                            out: str = "cnt", distinct_out: str = "distinct") -> DataFrame:
-    """Rows and distinct values of ``distinct_col`` per key and sliding window.
-
-    Pane counts are kept per value, fanned out to windows, and then summed
-    per key; the distinct count is the number of values with a non-zero sum.
-    """
-    t = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    size_s, slide_s, pane = window_spec(size, slide)
-    keys = _names(keys)
-    panes = pane_counts(df, keys + [distinct_col], t, pane)
-    per_value = panes_to_windows(panes, keys + [distinct_col], size_s, slide_s,
-                                 out="value_cnt")
-    return (per_value.groupBy(*keys, "window_end")
-                     .agg(F.sum("value_cnt").cast("bigint").alias(out),
-                          F.count(F.lit(1)).cast("bigint").alias(distinct_out))
-                     .withColumn("window_start", F.timestamp_seconds(
-                         F.unix_seconds("window_end") - size_s)))

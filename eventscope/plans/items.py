@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventscope.functions.report import ITEM_LABELS, leaderboard
 from eventscope.functions.time import hour_start, to_instant, utc_day
 from eventscope.operators.approx import approx_distinct, heavy_hitters
-from eventscope.operators.keyed import floor_div, with_prior
+from eventscope.operators.keyed import floor_div
 from eventscope.operators.quality import not_in, quarantine
 from eventscope.operators.ranking import top_n, top_n_overall
 from eventscope.operators.windows import sliding_counts
@@ -499,33 +499,32 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS,
     """Sessions of each user: a new session starts after more than ``gap``
     seconds without an event.
 
-    Events are first combined per (user, second), so a very active user costs
-    at most one row per second; the previous event time and the running
-    session number are skew-safe keyed scans over those rows.
+    Events are first combined per (user, second) and then into the sessions of
+    each (user, bucket), so a very active user is spread over tasks.  Only those
+    parts, few per user and bucket, are put together per user.
     """
     def exactly(v):
         return F.count_if(F.coalesce(F.col("behavior") == v, F.lit(False)))
-    per_second = (events.groupBy("user_id", "epoch_seconds")
-                        .agg(F.count(F.lit(1)).alias("n"), exactly("pv").alias("v"),
-                             exactly("cart").alias("c"), exactly("fav").alias("f"),
-                             exactly("buy").alias("b")))
-    bucket = floor_div(F.col("epoch_seconds"), bucket_seconds)
-    prev = with_prior(per_second, "user_id", ["epoch_seconds"], bucket,
-                      F.col("epoch_seconds"), how="max", out="_prev")
-    start = F.when(F.col("_prev").isNull() | (F.col("epoch_seconds") - F.col("_prev") > gap), 1) \
-             .otherwise(0)
-    numbered = with_prior(prev.withColumn("_start", start), "user_id", ["epoch_seconds"],
-                          bucket, F.col("_start"), how="sum", out="_session",
-                          inclusive=True)
-    return (numbered.groupBy("user_id", "_session")
-                    .agg(F.min("epoch_seconds").alias("start_seconds"),
-                         F.max("epoch_seconds").alias("end_seconds"),
-                         F.sum("n").alias("events"), F.sum("v").alias("views"),
-                         F.sum("c").alias("carts"), F.sum("f").alias("favs"),
-                         F.sum("b").alias("buys"))
-                    .select("user_id", "start_seconds", "end_seconds",
-                            (F.col("end_seconds") - F.col("start_seconds")).alias("duration_seconds"),
-                            "events", "views", "carts", "favs", "buys"))
+
+    def joined(rows: DataFrame, keys: list[str], number: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy("start_seconds")
+        starts = F.coalesce(F.col("start_seconds") - F.lag("end_seconds").over(w) > gap, F.lit(False))
+        return (rows.withColumn("_starts", starts.cast("int"))
+                    .withColumn(number, F.sum("_starts").over(w))
+                    .groupBy(*keys, number)
+                    .agg(F.min("start_seconds").alias("start_seconds"),
+                         F.max("end_seconds").alias("end_seconds"),
+                         *[F.sum(c).alias(c) for c in ("events", "views", "carts", "favs", "buys")]))
+    t = F.col("epoch_seconds")
+    per_second = (events.groupBy("user_id", floor_div(t, bucket_seconds).alias("_bucket"),
+                                 t.alias("start_seconds"), t.alias("end_seconds"))
+                        .agg(F.count(F.lit(1)).alias("events"), exactly("pv").alias("views"),
+                             exactly("cart").alias("carts"), exactly("fav").alias("favs"),
+                             exactly("buy").alias("buys")))
+    sessions = joined(joined(per_second, ["user_id", "_bucket"], "_part"), ["user_id"], "_session")
+    return sessions.select("user_id", "start_seconds", "end_seconds",
+                           (F.col("end_seconds") - F.col("start_seconds")).alias("duration_seconds"),
+                           "events", "views", "carts", "favs", "buys")
 
 
 def behavior_funnel_daily(events: DataFrame) -> DataFrame:

@@ -69,15 +69,21 @@ def login_fail_repeat(events: DataFrame, min_count: int = MIN_FAILURES) -> DataF
 
 def ip_fail_bursts(events: DataFrame, horizon: int = HORIZON_SECONDS,
                    min_count: int = MIN_FAILURES) -> DataFrame:
-    """The burst detector keyed by client address (null addresses excluded)."""
-    flushes = burst_flushes(events.where(F.col("ip").isNotNull()), "ip",
-                            "epoch_seconds", is_failure(), ["seq", "user_id"],
-                            horizon=horizon, probe_keys=["user_id"])
-    per_user = (flushes.groupBy("ip", "flush_at", "user_id")
-                       .agg(F.sum("fails").alias("fails"), F.min("first").alias("first")))
-    per_flush = (per_user.groupBy("ip", "flush_at")
+    """The burst detector keyed by client address (null addresses excluded).
+
+    The flush time is found once per (address, second) and then joined to the
+    failures of each account, so a busy address costs one sorted row per second.
+    """
+    events = events.where(F.col("ip").isNotNull())
+    flushes = (burst_flushes(events, "ip", "epoch_seconds", is_failure(), ["seq"], horizon=horizon)
+               .select("ip", F.col("first.epoch_seconds").alias("second"), "flush_at"))
+    per_user = (events.where(is_failure())
+                      .groupBy("ip", F.col("epoch_seconds").alias("second"), "user_id")
+                      .agg(F.count(F.lit(1)).alias("fails"),
+                           F.min(F.struct("epoch_seconds", "seq", "user_id")).alias("first")))
+    per_flush = (per_user.join(flushes, ["ip", "second"]).groupBy("ip", "flush_at")
                          .agg(F.sum("fails").cast("bigint").alias("fail_count"),
-                              F.count(F.lit(1)).alias("users"),
+                              F.count_distinct("user_id").alias("users"),
                               F.min("first").alias("first")))
     return (per_flush.where(F.col("fail_count") >= min_count)
                      .select("ip", "flush_at", "fail_count", "users", "first.user_id",

@@ -120,14 +120,18 @@ def order_events_invalid(events: DataFrame) -> DataFrame:
 
 def open_orders_at(events: DataFrame, at: int, within: int = PAY_WITHIN_SECONDS) -> DataFrame:
     """Creates still waiting at ``at``: the last event of their order so far
-    and less than ``within`` seconds old."""
-    seen = events.where(F.col("epoch_seconds") <= at)
-    nxt = with_next(seen, "order_id", "epoch_seconds", "seq", payload=[])
-    return (nxt.where(is_type(CREATE) & F.col("next_seq").isNull()
-                      & ((F.lit(at) - F.col("epoch_seconds")) < within))
-               .select("order_id", F.col("seq").alias("create_seq"),
-                       F.col("epoch_seconds").alias("create_seconds"),
-                       (F.col("epoch_seconds") + within).alias("deadline_seconds")))
+    and less than ``within`` seconds old.
+
+    An order whose last event is older has none in that time, so only the events
+    of that time are read, and each order's last one is found by an aggregate.
+    """
+    t = F.col("epoch_seconds")
+    last = (events.where((t <= at) & (t > at - within)).groupBy("order_id")
+                  .agg(F.max(F.struct("epoch_seconds", "seq", "event_type")).alias("_last")))
+    return (last.where(F.col("_last.event_type") == CREATE)
+                .select("order_id", F.col("_last.seq").alias("create_seq"),
+                        F.col("_last.epoch_seconds").alias("create_seconds"),
+                        (F.col("_last.epoch_seconds") + within).alias("deadline_seconds")))
 
 
 # -- current status per order, merged batch by batch -------------------------

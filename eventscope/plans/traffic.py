@@ -15,7 +15,7 @@ from eventscope.functions.time import hour_start, minute_start
 from eventscope.operators.approx import approx_distinct, heavy_hitters
 from eventscope.operators.keyed import floor_div, with_prior
 from eventscope.operators.ranking import top_n
-from eventscope.operators.windows import sliding_counts, sliding_distinct_counts
+from eventscope.operators.windows import pane_counts, sliding_counts, window_spec
 from eventscope.plans.ingest import INGEST_ACCESS_LOG_SQL, read_typed, run_access_log_ingest
 from eventscope.session import new_path
 from eventscope.sources.access_log import TYPED_COLUMNS, ingest_access_log
@@ -47,11 +47,21 @@ def hot_urls(requests: DataFrame, n: int = 5, size=URL_WINDOW_SIZE,
 
 def hot_client_ips(requests: DataFrame, n: int = 5, size=URL_WINDOW_SIZE,
                    slide=URL_WINDOW_SLIDE) -> DataFrame:
-    """Busiest client addresses per window, with their distinct URLs."""
-    counts = sliding_distinct_counts(requests, "ip", "url", _t(), size, slide,
-                                     out="cnt", distinct_out="urls")
-    ranked = top_n(counts, "window_end", [F.col("cnt").desc(), F.col("ip")], n)
-    return ranked.select("window_end", "ip", "cnt", "urls", "rnk")
+    """Busiest client addresses per window, with their distinct URLs.
+
+    Addresses are ranked by their counts alone; URLs are looked up only for the
+    ``n`` addresses that each window keeps.
+    """
+    size_s, _, pane = window_spec(size, slide)
+    ranked = top_n(sliding_counts(requests, "ip", _t(), size, slide), "window_end",
+                   [F.col("cnt").desc(), F.col("ip")], n)
+    end = F.unix_seconds("window_end")
+    panes = ranked.withColumn("pane_start", F.explode(F.sequence(end - size_s, end - pane, F.lit(pane).cast("bigint"))))
+    urls = pane_counts(requests, ["ip", "url"], _t(), pane)
+    return (panes.join(urls, ["ip", "pane_start"])
+                 .groupBy("window_end", "ip", "cnt", "rnk")
+                 .agg(F.count_distinct("url").alias("urls"))
+                 .select("window_end", "ip", "cnt", "urls", "rnk"))
 
 
 def hourly_requests(requests: DataFrame) -> DataFrame:
