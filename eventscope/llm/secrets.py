@@ -174,24 +174,28 @@ def secrets_by_document(docs: DataFrame, found: DataFrame) -> DataFrame:
     per_text = found.groupBy(F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash")).agg(
         F.count("*").alias("n_candidates"), F.count_if("is_secret").alias("n_secrets"),
         F.sort_array(F.collect_set(F.expr("if(is_secret, struct(start, length, score), null)"))).alias("secrets"))
-    same = docs["doc_id"].eqNullSafe(per_text["in_id"]) & (F.xxhash64(docs["text"]) == per_text["in_hash"])
+    # hashed before the join, so that texts are not shuffled for it; no column has so long a name
+    key = max(docs.columns, key=len) + "_hash"
+    docs, columns = docs.select("*", F.xxhash64("text").alias(key)), docs.columns
+    same = docs["doc_id"].eqNullSafe(per_text["in_id"]) & (docs[key] == per_text["in_hash"])
     none = F.expr("cast(array() as array<struct<start: bigint, length: bigint, score: double>>)")
     return docs.join(per_text, same, "left").select(
-        *[docs[c] for c in docs.columns if c not in FOUND_COLUMNS],
+        *[docs[c] for c in columns if c not in FOUND_COLUMNS],
         *[F.coalesce(per_text[c], F.lit(0)).alias(c) for c in FOUND_COLUMNS[:2]],
         F.coalesce(per_text["secrets"], none).alias("secrets"))
 
 
 def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by a mark and ``n_chars`` brought up to date."""
-    # the whole row travels as one column, so that none of its names can clash
-    rows = secrets_by_document(docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("row")), found)
+    # the other columns travel as one, so that none of their names can clash
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    rows = secrets_by_document(docs.select("doc_id", "text", others.alias("row")), found)
     text = F.aggregate(F.reverse("secrets"), F.col("text"),
                        lambda t, s: F.overlay(t, F.lit(REDACTED), (s["start"] + 1).cast("int"), s["length"].cast("int")))
     now = {"text": text}
     if "n_chars" in docs.columns:
         now["n_chars"] = F.when(F.col("n_secrets") > 0, F.char_length(text).cast("bigint")).otherwise(F.col("row.n_chars"))
-    return rows.select(*[now.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return rows.select(*[(now[c] if c in now else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def secrets_query(spark: SparkSession, base_dir: str) -> DataFrame:
