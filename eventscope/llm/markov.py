@@ -5,13 +5,14 @@ is as likely as its count in the training texts says.  The classes are numbered
 the ends of the words, so the states learn languages and styles while the number of
 their weights stays fixed.  Baum-Welch training starts on a bounded sample and then
 goes over all training texts, whose expected counts are summed over the partitions.
+Both go on until the texts become no likelier.
 The scaled forward recursion gives the exact likelihood of each whole text.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,8 +33,10 @@ HELD_OUT_FOLD = 1
 CHUNK_BYTES = 24 << 20
 #: Training cuts texts into stretches of so many tokens; scoring does not.
 STRETCH = 256
-#: Stretches of the sample that training starts on, at most, and the passes over it and over all texts.
-SAMPLE_STRETCHES, SAMPLE_PASSES, FULL_PASSES = 2000, 20, 2
+#: Stretches of the sample that training starts on, about.
+SAMPLE_STRETCHES = 2000
+#: Training ends when a pass raises the log-likelihood by no more than this share of it.
+LEAST_GAIN = 1e-6
 END = b"\n"
 LN10 = np.log(10)
 
@@ -110,6 +113,10 @@ class HiddenMarkovModel:
         move = move + 0.1
         return cls((first + 0.1) / (first + 0.1).sum(), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
+    def log_prior(self, shares: np.ndarray) -> float:
+        """What the weight on the usual adds to the log-likelihood that ``from_counts`` raises."""
+        return float(0.1 * np.log(self.first).sum() + 0.1 * np.log(self.move).sum() + 5 * (np.log(self.emit) @ shares).sum())
+
     def log_likelihoods(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log-probability of each sequence; ``classes`` holds them one after another."""
         order = np.argsort(-lengths, kind="stable")
@@ -127,47 +134,47 @@ class HiddenMarkovModel:
         return out
 
     def expected_counts(self, grid: np.ndarray, real: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Baum-Welch counts (first, move, emit) over stretches as rows of ``grid``.
+        """Baum-Welch counts (first, move, emit) over stretches as rows of ``grid``, and their log-likelihood.
 
         ``real`` marks the tokens among the padding at the ends of rows, ``opening``
         the rows that begin a text.
         """
         n, length = grid.shape
-        by_class = np.ascontiguousarray(self.emit.T)
-        seen = np.where(real[:, :, None], by_class[grid], 1.0)
-        ahead = np.empty((length, n, len(self.first)))
-        now = np.where(opening[:, None], self.first, 1 / len(self.first))
+        states, classes = self.emit.shape
+        emit, at, on = np.append(self.emit, np.ones((states, 1)), 1), np.where(real, grid, classes).T, real.T
+        # states come before rows, so that sums over states run along whole rows
+        ahead, scale = np.empty((length, states, n)), np.empty((length, n))
+        now = np.where(opening, self.first[:, None], 1 / states)
         for t in range(length):
-            now = (now if t == 0 else now @ self.move) * seen[:, t]
-            now = now / now.sum(1, keepdims=True)
-            ahead[t] = now
-        move, emit = np.zeros_like(self.move), np.zeros_like(by_class)
-        back = np.ones((n, len(self.first)))
+            now = (now if t == 0 else self.move.T @ now) * emit.take(at[t], 1)
+            scale[t] = now.sum(0)
+            now = np.divide(now, scale[t], out=ahead[t])
+        move, back = np.zeros_like(self.move), np.ones((states, n))
         for t in range(length - 1, -1, -1):
-            both = ahead[t] * back
-            both /= both.sum(1, keepdims=True)
-            on = real[:, t]
-            for k in range(both.shape[1]):
-                emit[:, k] += np.bincount(grid[on, t], both[on, k], len(emit))
+            later = emit.take(at[t], 1) * back / scale[t]
+            ahead[t] *= back
             if t:
-                later = seen[:, t] * back
-                back = later @ self.move.T
-                weight = on / (ahead[t - 1] * back).sum(1)
-                move += self.move * ((ahead[t - 1] * weight[:, None]).T @ later)
-                back /= back.sum(1, keepdims=True)
-        return both[opening].sum(0), move, emit.T
+                move += ahead[t - 1] @ (later * on[t]).T
+                back = self.move @ later
+        seen = at[on]
+        emit = np.stack([np.bincount(seen, ahead[:, k][on], classes) for k in range(states)])
+        return ahead[0][:, opening].sum(1), self.move * move, emit, float(np.log(scale).sum())
 
 
-def _stretches(chunk) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The chunk's training texts as grids of classes, each of up to 1,000 stretches of similar length."""
+def _pieces(chunk) -> tuple[np.ndarray, ...]:
+    """The classes of the chunk's tokens, and row, number in the text, begin and size of each stretch to train on."""
     classes = np.frombuffer(chunk.classes, np.uint16)[np.frombuffer(chunk.tokens, np.int32)]
     lengths, held = np.asarray(chunk.lengths, np.int64), np.asarray(chunk.held_out, bool)
     starts = np.cumsum(lengths) - lengths
-    lengths, starts = lengths[~held], starts[~held]
-    pieces = -(-lengths // STRETCH)
-    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begin = np.repeat(starts, pieces) + number * STRETCH
-    size = np.minimum(STRETCH, np.repeat(lengths, pieces) - number * STRETCH)
+    pieces = np.where(held, 0, -(-lengths // STRETCH))
+    row = np.repeat(np.arange(len(lengths)), pieces)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return classes, row, number, starts[row] + number * STRETCH, np.minimum(STRETCH, lengths[row] - number * STRETCH)
+
+
+def _stretches(chunk) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The chunk's training texts as grids of classes, each of up to 1,000 stretches of similar length."""
+    classes, _, number, begin, size = _pieces(chunk)
     order = np.argsort(size, kind="stable")
     for k in range(0, len(order), 1000):
         own = order[k:k + 1000]
@@ -176,52 +183,80 @@ def _stretches(chunk) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         yield classes[np.where(real, begin[own][:, None] + step, 0)], real, number[own] == 0
 
 
-def _full_pass(chunks: DataFrame, model: HiddenMarkovModel, shares: np.ndarray) -> HiddenMarkovModel:
-    """One Baum-Welch step over all training texts."""
+def _full_pass(chunks: DataFrame, model: HiddenMarkovModel, shares: np.ndarray) -> tuple[HiddenMarkovModel, float]:
+    """One Baum-Welch step over all training texts, and the log-likelihood before it."""
     states, classes = model.emit.shape
+    ends = np.cumsum([states, states * states, states * classes])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(states + states * states + states * classes)
+        total = np.zeros(ends[-1] + 1)
         for x in batches:
             for chunk in x.itertuples():
                 for grid, real, opening in _stretches(chunk):
-                    total += np.concatenate([c.ravel() for c in model.expected_counts(grid, real, opening)])
+                    total += np.concatenate([np.ravel(c) for c in model.expected_counts(grid, real, opening)])
         at = np.flatnonzero(total)
         yield pd.DataFrame({"at": at, "n": total[at]})
     rows = (chunks.select("held_out", "lengths", "tokens", "classes").mapInPandas(count, "at bigint, n double")
             .groupBy("at").agg(F.sum("n").alias("n")).toPandas())
-    total = np.zeros(states + states * states + states * classes)
+    total = np.zeros(ends[-1] + 1)
     total[rows["at"]] = rows["n"]
-    first, move, emit = np.split(total, [states, states + states * states])
-    return HiddenMarkovModel.from_counts(first, move.reshape(states, -1), emit.reshape(states, -1), shares)
+    first, move, emit, likelihood = np.split(total, ends)
+    return (HiddenMarkovModel.from_counts(first, move.reshape(states, -1), emit.reshape(states, -1), shares),
+            float(likelihood[0]) + model.log_prior(shares))
 
 
-def _first_model(chunks: DataFrame, shares: np.ndarray, states: int) -> HiddenMarkovModel:
-    """A model trained on a bounded sample, some stretches of every partition."""
-    parts = max(1, chunks.rdd.getNumPartitions())
-    each = max(1, SAMPLE_STRETCHES // parts)
+def _sample(chunks: DataFrame, size: int = SAMPLE_STRETCHES) -> pd.DataFrame:
+    """About ``size`` stretches (key, row, opening) of all training texts, or all if there are fewer.
+
+    A hash of the document, the place in it and the words decides, so the sample is
+    the same however the texts are dealt to partitions.  Repeated rows count once.
+    """
+    n = (chunks.selectExpr("inline(arrays_zip(lengths, held_out))").where("not held_out")
+         .agg(F.sum(F.ceil(F.col("lengths") / STRETCH))).first()[0])
+    below = min(1.0, size / max(1, n or 0)) * 2.0 ** 64
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left = each
         for x in batches:
             for chunk in x.itertuples():
-                for grid, real, opening in _stretches(chunk):
-                    step = max(1, len(grid) // 50)
-                    for k in range(0, len(grid), step):
-                        if left:
-                            left -= 1
-                            yield pd.DataFrame({"row": [grid[k][real[k]]], "opening": [opening[k]]})
-    rows = (chunks.select("held_out", "lengths", "tokens", "classes")
-            .mapInPandas(pick, "row array<int>, opening boolean").limit(SAMPLE_STRETCHES).toPandas())
+                classes, row, number, begin, length = _pieces(chunk)
+                out = []
+                for r, k, a, n in zip(row.tolist(), number.tolist(), begin.tolist(), length.tolist(), strict=True):
+                    doc_id = chunk.doc_ids[r]
+                    name = f"{'' if pd.isna(doc_id) else int(doc_id)} {k} ".encode()
+                    key = xxh64_intdigest(name + classes[a:a + n].tobytes())
+                    if key < below:
+                        out.append((key - 2 ** 63, classes[a:a + n].astype(np.int32), k == 0))
+                yield pd.DataFrame(out, columns=["key", "row", "opening"])
+    return (chunks.select("doc_ids", "held_out", "lengths", "tokens", "classes")
+            .mapInPandas(pick, "key bigint, row array<int>, opening boolean")
+            .dropDuplicates(["key"]).toPandas().sort_values("key", ignore_index=True))
+
+
+def _settled(model: HiddenMarkovModel, step: Callable[[HiddenMarkovModel], tuple[HiddenMarkovModel, float]]) -> HiddenMarkovModel:
+    """The model after as many steps as raise the likelihood; a step also returns the one before it."""
+    before = -np.inf
+    while True:
+        model, likelihood = step(model)
+        if likelihood - before <= LEAST_GAIN * abs(likelihood):
+            return model
+        before = likelihood
+
+
+def _first_model(chunks: DataFrame, shares: np.ndarray, states: int) -> HiddenMarkovModel:
+    """A model trained on a bounded sample."""
+    rows = _sample(chunks)
     model = HiddenMarkovModel.initial(shares, states)
-    if len(rows):
-        size = rows["row"].map(len).to_numpy()
-        real = np.arange(size.max()) < size[:, None]
-        grid = np.zeros(real.shape, np.int64)
-        grid[real] = np.concatenate(rows["row"].tolist())
-        for _ in range(SAMPLE_PASSES):
-            model = HiddenMarkovModel.from_counts(*model.expected_counts(grid, real, rows["opening"].to_numpy(bool)), shares)
-    return model
+    if rows.empty:
+        return model
+    size, opening = rows["row"].map(len).to_numpy(), rows["opening"].to_numpy(bool)
+    real = np.arange(size.max()) < size[:, None]
+    grid = np.zeros(real.shape, np.int64)
+    grid[real] = np.concatenate(rows["row"].tolist())
+
+    def step(now: HiddenMarkovModel) -> tuple[HiddenMarkovModel, float]:
+        *counts, likelihood = now.expected_counts(grid, real, opening)
+        return HiddenMarkovModel.from_counts(*counts, shares), likelihood + now.log_prior(shares)
+    return _settled(model, step)
 
 
 def text_likelihoods(docs: DataFrame, states: int = STATES, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -250,9 +285,7 @@ def text_likelihoods(docs: DataFrame, states: int = STATES, chunk_bytes: int = C
     n, v = int(tokens.sum()), int(distinct.sum())
     within = tokens + 0.5 * (distinct + 1)
     shares = within / within.sum()
-    model = _first_model(chunks, shares, states)
-    for _ in range(FULL_PASSES):
-        model = _full_pass(chunks, model, shares)
+    model = _settled(_first_model(chunks, shares, states), lambda now: _full_pass(chunks, now, shares))
 
     def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         out = []
