@@ -10,6 +10,7 @@ reach is the head of a monotone queue, which makes the work linear in the cuts.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import deque
 from collections.abc import Iterator
@@ -38,17 +39,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class ByteTokenizer:
-    """Byte-level BPE from a file of ranks; the strings of special tokens are ordinary text."""
+    """Byte-level BPE from a file of ranks, with the added tokens of the vocabulary's JSON file beside it."""
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.ends = np.zeros(max(ranks.values()) + 2, bool)
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as vocabulary:
+            added = {t["content"]: t["id"] for t in json.load(vocabulary)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self.ends = np.zeros(max(*ranks.values(), *added.values()) + 2, bool)
         self.ends[[i for token, i in ranks.items() if token.rstrip(b" ")[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), "<u4")
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
 
 
 @lru_cache(maxsize=1)
