@@ -1,8 +1,9 @@
 """Secrets in texts, with a random forest that weeds out false positives.
 
-Every long run of key-like characters is a candidate.  The forest judges it by its
-length and make-up, by how usual its character transitions are, by how much of it
-dictionary words cover, by whether it lies in a path, and by the words beside it.
+Candidates are long runs of key-like characters, values of any length and make-up that
+are assigned to names like password or key, and passwords in URLs.  The forest judges them by their
+length and make-up, by how usual their character transitions are, by how much of them
+dictionary words cover, by whether they lie in a path, and by the words beside them.
 It learns from labelled findings: by default from candidates whose format or
 surroundings leave no doubt.
 """
@@ -24,6 +25,11 @@ from pyspark.sql import functions as F
 from .tables import read, saved, text_or_empty
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+#: A name of a secret and what assigns to it; the value, quoted or up to white space, is only looked at, as it can hold another.
+NAMED = re.compile(r"""(?:pass|pwd|secret|token|key|credential|auth)\w{0,40}["'\]]{0,2}\s*(?:[=:]=?|=>)\s*"""
+                   r"""(?=("(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'|["']?(?P<bare>[^\s"']\S*)))""", re.I)
+URL_PASSWORD = re.compile(r"://[^\s:/@]*:([^\s/]+)@")
+SCHEME = re.compile(r"[\w+.-]*$")
 CONTEXT_CHARS = 32
 #: Formats of keys that providers give out: cloud access keys, code hosting, payment and chat tokens.
 KEY_FORMATS = re.compile(r"A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[sr]k_live_[A-Za-z0-9]{24,}|xox[abprs]-[A-Za-z0-9-]{20,}")
@@ -85,6 +91,21 @@ def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> Dictionary:
     return Dictionary({r["word"]: r["n"] for r in top})
 
 
+def _spans(text: str) -> dict[tuple[int, int], int | None]:
+    """Start and end of each candidate, and for a password in a URL where the URL's address begins."""
+    out: dict[tuple[int, int], int | None] = {
+        m.span(): None for m in CANDIDATE.finditer(text)
+        if any(map(str.isdigit, m.group())) or ASSIGNED.search(text, max(0, m.start() - 4), m.start())}
+    for m in NAMED.finditer(text):
+        kind = "double" if m["double"] else "single" if m["single"] else "bare"
+        start, end = m.span(kind)
+        if kind == "bare":
+            end = start + len(m[kind].rstrip("\"'.,;"))
+        if end > start:
+            out.setdefault((start, end))
+    return out | {m.span(1): m.start() for m in URL_PASSWORD.finditer(text)}
+
+
 def _label(value: str, before: str, coverage: float) -> int | None:
     """1 for a certain secret, 0 for a certain false positive, else nothing."""
     if PLACEHOLDER.search(value) or UUID.fullmatch(value):
@@ -92,15 +113,21 @@ def _label(value: str, before: str, coverage: float) -> int | None:
     if KEY_FORMATS.fullmatch(value):
         return 1
     digits = sum(c.isdigit() for c in value)
-    if ASSIGNED.search(before) and SECRET_WORDS.search(before[-20:]) and digits >= 2:
-        return 1
+    if ASSIGNED.search(before) and SECRET_WORDS.search(before[-20:]):
+        if digits >= 2 or digits and coverage <= 0.6 and len(value) < 12:
+            return 1
+        if before[-1] in "\"'" and coverage <= 0.6 and not re.search(r"\s", value):
+            return None
     if not digits or coverage > 0.6 or value.count("/") > 1 or HARMLESS_WORDS.search(before) or digits > 0.9 * len(value):
         return 0
     return None
 
 
-def _finding(text: str, start: int, end: int, known: Dictionary) -> tuple:
+def _finding(text: str, start: int, end: int, url: int | None, known: Dictionary) -> tuple:
     value, before, after = text[start:end], text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
+    if url is not None:
+        # its place says that it is a password, as a name would; the address around it says nothing
+        before, after = SCHEME.sub("", text[max(0, url - CONTEXT_CHARS):url]) + "password=\"", ""
     n = len(value)
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in value]
     share = Counter(kinds)
@@ -111,21 +138,22 @@ def _finding(text: str, start: int, end: int, known: Dictionary) -> tuple:
         float(-(chars * np.log2(chars)).sum()), known.usual(value), coverage,
         float(value.count("/") + before[-1:].count("/") + before.count("://")),
         float(bool(ASSIGNED.search(before))), float(bool(SECRET_WORDS.search(before))),
+        float(bool(ASSIGNED.search(before) and SECRET_WORDS.search(before[-20:]))),
         float(bool(HARMLESS_WORDS.search(before) or HARMLESS_WORDS.search(after))), known.coverage(before + after),
-    ], _label(value, before, coverage)
+    ], _label(value, before, coverage) if url is None or PLACEHOLDER.search(value) else 1
 
 
 def candidates(docs: DataFrame, known: Dictionary) -> DataFrame:
     """Rows (doc_id, text_hash, start, length, features, label); ``start`` counts characters from 0.
 
-    A run without digits is a candidate only if it is assigned to something.
+    A run without digits is a candidate only if it is assigned to something.  A
+    candidate can lie in another one.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
-            rows = [(doc_id, text_hash, *_finding(text, m.start(), m.end(), known))
+            rows = [(doc_id, text_hash, *_finding(text, start, end, url, known))
                     for doc_id, text_hash, text in zip(x["doc_id"].astype("Int64"), x["text_hash"], x["text"], strict=True)
-                    for m in CANDIDATE.finditer(text)
-                    if any(map(str.isdigit, m.group())) or ASSIGNED.search(text, max(0, m.start() - 4), m.start())]
+                    for (start, end), url in _spans(text).items()]
             out = pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "length", "features", "label"])
             yield out.astype({"doc_id": "Int64", "label": "Int64"})
     return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
@@ -139,7 +167,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     """Rows (doc_id, text_hash, start, length, score, is_secret), one per candidate.
 
     ``labelled`` may hold reviewed findings as rows (doc_id, start, label); without it
-    the candidates that leave no doubt are the labelled ones.  At most
+    the candidates that leave no doubt are the labelled ones.  Those labelled as
+    secrets score 1, so that rare kinds are not lost; the forest judges the rest.  At most
     ``max_training_findings`` of each label are learned from.  If only one label
     occurs, it is the score of labelled candidates and the rest score 0.5.  Null and
     empty texts have no candidates.
@@ -149,7 +178,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
         found = found.drop("label").join(labelled.select("doc_id", "start", F.col("label").cast("bigint").alias("label"))
                                          .dropDuplicates(["doc_id", "start"]), ["doc_id", "start"], "left")
     order = F.xxhash64("doc_id", "start")
-    zero, one = (found.where(F.col("label") == k).orderBy(order, "doc_id", "start").limit(max_training_findings)
+    zero, one = (found.where(F.col("label") == k).orderBy(order, "doc_id", "start", "length").limit(max_training_findings)
                  for k in (0, 1))
     training = saved(zero.union(one).select(array_to_vector("features").alias("features"),
                                             F.col("label").cast("double").alias("label")), "labelled-findings")
@@ -158,7 +187,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     else:
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(training)
         scored = (forest.transform(found.withColumn("features", array_to_vector("features")))
-                  .withColumn("score", vector_to_array("probability")[1]))
+                  .withColumn("score", F.when(F.col("label") == 1, 1.0).otherwise(vector_to_array("probability")[1])))
     return scored.select("doc_id", "text_hash", "start", "length", "score",
                          (F.col("score") >= threshold).alias("is_secret"))
 
@@ -186,12 +215,20 @@ def secrets_by_document(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by a mark and ``n_chars`` brought up to date."""
+    """``docs`` with each secret in ``text`` replaced by a mark and ``n_chars`` brought up to date.
+
+    Secrets that overlap get one mark.
+    """
     # the other columns travel as one, so that none of their names can clash
     others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
     rows = secrets_by_document(docs.select("doc_id", "text", others.alias("row")), found)
-    text = F.aggregate(F.reverse("secrets"), F.col("text"),
-                       lambda t, s: F.overlay(t, F.lit(REDACTED), (s["start"] + 1).cast("int"), s["length"].cast("int")))
+    # done: the new text up to the character at which the rest begins
+    text = F.when(F.col("n_secrets") == 0, F.col("text")).otherwise(F.expr(f"""aggregate(
+        secrets, struct('' as done, 0L as rest),
+        (a, s) -> struct(if(s.start < a.rest, a.done, concat(a.done, substring(text, int(a.rest + 1), int(s.start - a.rest)),
+                                                             '{REDACTED}')) as done,
+                         greatest(a.rest, s.start + s.length) as rest),
+        a -> concat(a.done, substring(text, int(a.rest + 1))))"""))
     now = {"text": text}
     if "n_chars" in docs.columns:
         now["n_chars"] = F.when(F.col("n_secrets") > 0, F.char_length(text).cast("bigint")).otherwise(F.col("row.n_chars"))
