@@ -9,7 +9,7 @@ input is complete, so creates still open at its end time out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.time import hour_start, to_instant, utc_day
@@ -211,6 +211,64 @@ def order_lifecycle_durations_query(spark, base_dir):
     return order_lifecycle_durations(order_events(spark, base_dir))
 
 
+# -- how long orders wait for payment ------------------------------------------
+
+#: Waits are multiplied up in ranges of an hour, then from range to range.
+SURVIVAL_BUCKET_SECONDS = 3600
+
+
+def payment_survival(events: DataFrame, bucket_seconds: int = SURVIVAL_BUCKET_SECONDS) -> DataFrame:
+    """Share of orders still unpaid after each waiting time (the Kaplan-Meier estimate).
+
+    An order waits from its first create to the first pay or cancel after it.  A cancel,
+    or the end of the data for orders without either, ends the wait without a payment:
+    the order counts among those at risk up to then and says nothing about later.
+    Orders are first counted per second of waiting.  The running sums and products over
+    those counts are stitched together from ranges of waits, so none runs in one task.
+    """
+    at = F.struct("epoch_seconds", "seq")
+    created = (events.where(F.col("event_type") == CREATE).groupBy("order_id").agg(F.min(at).alias("_created")))
+    ended = (events.where(F.col("event_type").isin(PAY, "cancel")).join(created, "order_id").where(at > F.col("_created"))
+             .groupBy("order_id").agg(F.min(F.struct("epoch_seconds", "seq", "event_type")).alias("_end")))
+    last = events.agg(F.max("epoch_seconds")).first()[0]
+    wait = F.coalesce("_end.epoch_seconds", F.lit(last).cast("bigint")) - F.col("_created.epoch_seconds")
+    waits = (created.join(ended, "order_id", "left")
+             .groupBy(wait.alias("after_seconds"))
+             .agg(F.count("*").alias("_ended"), F.count_if(F.col("_end.event_type").eqNullSafe(PAY)).alias("paid"))
+             .withColumn("_range", floor_div(F.col("after_seconds"), bucket_seconds)))
+    later = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = (waits.groupBy("_range").agg(F.sum("_ended").alias("_n"))
+              .select("_range", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_beyond")))
+    longest_first = Window.partitionBy("_range").orderBy(F.col("after_seconds").desc())
+    paid = (waits.join(beyond, "_range")
+            .withColumn("at_risk", F.sum("_ended").over(longest_first) + F.col("_beyond"))
+            .where("paid > 0").withColumn("_stay", 1 - F.col("paid") / F.col("at_risk")))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (paid.groupBy("_range").agg(F.product("_stay").alias("_all"))
+              .select("_range", F.coalesce(F.product("_all").over(earlier), F.lit(1.0)).alias("_before")))
+    return paid.join(before, "_range").select(
+        "after_seconds", "at_risk", "paid",
+        (F.product("_stay").over(Window.partitionBy("_range").orderBy("after_seconds")) * F.col("_before")).alias("unpaid_share"))
+
+
+def payment_survival_query(spark, base_dir):
+    return payment_survival(order_events(spark, base_dir))
+
+
+PAYMENT_SURVIVAL_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_events),
+     c AS (SELECT order_id, min((epoch_seconds, seq)) AS created FROM e WHERE event_type = 'create' GROUP BY 1),
+     x AS (SELECT order_id, min((epoch_seconds, seq, event_type)) AS ended FROM e JOIN c USING (order_id)
+           WHERE event_type IN ('pay', 'cancel') AND (epoch_seconds, seq) > created GROUP BY 1),
+     w AS (SELECT coalesce(ended[1], (SELECT max(epoch_seconds) FROM e)) - created[1] AS after_seconds,
+                  coalesce(ended[3] = 'pay', false) AS is_paid FROM c LEFT JOIN x USING (order_id)),
+     n AS (SELECT after_seconds, count(*) AS n, count(*) FILTER (is_paid) AS paid FROM w GROUP BY 1),
+     r AS (SELECT after_seconds, paid, CAST(sum(n) OVER (ORDER BY after_seconds DESC) AS BIGINT) AS at_risk FROM n)
+SELECT after_seconds, at_risk, paid, product(1 - paid / at_risk) OVER (ORDER BY after_seconds) AS unpaid_share
+FROM r WHERE paid > 0
+"""
+
+
 # -- queries -----------------------------------------------------------------
 
 def _outcomes(spark, base_dir):

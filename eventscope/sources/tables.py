@@ -43,12 +43,42 @@ ORDER_EVENTS = T.StructType([
     T.StructField("seq", T.LongType()),
 ])
 
+SHOP_ORDERS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("session_id", T.LongType()),
+    T.StructField("amount_cents", T.LongType()),
+    T.StructField("placed_seconds", T.LongType()),
+])
+
+SESSION_EVENTS = T.StructType([
+    T.StructField("session_id", T.LongType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("category_id", T.IntegerType()),
+    T.StructField("epoch_seconds", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
+API_REQUESTS = T.StructType([
+    T.StructField("ip", T.StringType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("epoch_seconds", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
 SCHEMAS = {
     "behavior_events": BEHAVIOR_EVENTS,
     "behavior_lines": RAW_LINES,
     "access_log_lines": RAW_LINES,
     "login_events": LOGIN_EVENTS,
     "order_events": ORDER_EVENTS,
+    "shop_orders": SHOP_ORDERS,
+    "session_events": SESSION_EVENTS,
+    "api_requests": API_REQUESTS,
 }
 
 
@@ -86,3 +116,15 @@ def login_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_events")
+
+
+def shop_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "shop_orders")
+
+
+def session_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "session_events")
+
+
+def api_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "api_requests")

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["behavior_events", "behavior_lines", "access_log_lines", "login_events",
-          "order_events"]
+          "order_events", "shop_orders", "session_events", "api_requests"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventscope.plans import ingest, items, logins, orders, traffic
+from eventscope.plans import accounts, catalog, clients, ingest, items, logins, orders, traffic
 from tests.reference import assert_same, duck
 
 CASES = {
@@ -13,6 +13,13 @@ CASES = {
     "user_retention": (items.user_retention_query, items.USER_RETENTION_SQL),
     "cart_abandonment": (items.cart_abandonment_query, items.CART_ABANDONMENT_SQL),
     "order_lifecycle_durations": (orders.order_lifecycle_durations_query, orders.ORDER_LIFECYCLE_DURATIONS_SQL),
+    "payment_survival": (orders.payment_survival_query, orders.PAYMENT_SURVIVAL_SQL),
+    "account_takeovers": (accounts.account_takeovers_query, accounts.ACCOUNT_TAKEOVERS_SQL),
+    "login_to_purchase": (accounts.login_to_purchase_query, accounts.LOGIN_TO_PURCHASE_SQL),
+    "bought_together": (catalog.bought_together_query, catalog.BOUGHT_TOGETHER_SQL),
+    "trending_items": (catalog.trending_items_query, catalog.TRENDING_ITEMS_SQL),
+    "item_category_history": (catalog.item_category_history_query, catalog.ITEM_CATEGORY_HISTORY_SQL),
+    "periodic_clients": (clients.periodic_clients_query, clients.PERIODIC_CLIENTS_SQL),
     "behavior_funnel_daily": (items.behavior_funnel_daily_query, items.BEHAVIOR_FUNNEL_DAILY_SQL),
     "filter_page_views": (items.filter_page_views_query, items.FILTER_PAGE_VIEWS_SQL),
     "item_window_counts": (items.item_window_counts_query, items.ITEM_WINDOW_COUNTS_SQL),
