@@ -30,7 +30,7 @@ STATES, CLASSES = 8, 4096
 ENDING = 3
 HELD_OUT_FOLD = 1
 #: Bytes of text that are numbered together and share one list of words.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 12 << 20
 #: Training cuts texts into stretches of so many tokens; scoring does not.
 STRETCH = 256
 #: Stretches of the sample that training starts on, about.

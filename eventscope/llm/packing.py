@@ -14,7 +14,7 @@ import json
 import os
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .tables import read, text_or_empty
 
@@ -42,16 +43,25 @@ class ByteTokenizer:
     """Byte-level BPE from a file of ranks, with the added tokens of the vocabulary's JSON file beside it."""
 
     def __init__(self, path: str) -> None:
+        self.vocabulary = os.path.splitext(path)[0] + ".json"
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as vocabulary:
+        with open(self.vocabulary, encoding="utf-8") as vocabulary:
             added = {t["content"]: t["id"] for t in json.load(vocabulary)["added_tokens"]}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         self.ends = np.zeros(max(*ranks.values(), *added.values()) + 2, bool)
         self.ends[[i for token, i in ranks.items() if token.rstrip(b" ")[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """A slower encoder that gives the same ids and takes texts of any kind."""
+        return Tokenizer.from_file(self.vocabulary)
+
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+        try:
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+        except ValueError:  # white space too long for the splitting pattern's stack
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 @lru_cache(maxsize=1)

@@ -28,8 +28,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: No vocabulary entry goes on from another character into a space, so texts are encoded by such chunks.
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Chunks whose ids a task remembers, and the longest chunk that is remembered.
-REMEMBERED, LONGEST = 200_000, 40
+#: Chunks whose ids a task remembers, the longest chunk that is remembered, and token pairs that it remembers.
+REMEMBERED, LONGEST, PAIRS = 50_000, 40, 500_000
+#: Characters whose ids and decoded texts are handed on together, about.
+PART = 1 << 20
 
 
 class PieceCodec:
@@ -55,7 +57,7 @@ class PieceCodec:
         for name, i in self.ids.items():
             self.entries.add_word(name, (len(name), i))
         self.entries.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.known: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -74,11 +76,11 @@ class PieceCodec:
         """Whether two tokens may stand side by side; -1 on the left is the start, below that an unknown character."""
         if left < -1:
             left = -1
-        key = (left, right)
+        key = (left + 1) * len(self.names) + right
         if key not in self.fits:
-            if len(self.fits) >= 4 * REMEMBERED:
+            if len(self.fits) >= PAIRS:
                 self.fits.clear()
-            both = [self.names[i] for i in key if i >= 0]
+            both = [self.names[i] for i in (left, right) if i >= 0]
             self.fits[key] = self.merged("".join(both)) == both
         return self.fits[key]
 
@@ -137,8 +139,10 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(path)
         for x in batches:
-            ids = [own.encode(t) for t in x["text"]]
-            yield pd.DataFrame({"doc_id": x["doc_id"], "ids": ids, "decoded": [own.decode(i) for i in ids]})
+            part = x["text"].str.len().cumsum() // PART
+            for _, rows in x.groupby(part, sort=False):
+                ids = [own.encode(t) for t in rows["text"]]
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "decoded": [own.decode(i) for i in ids]})
     return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
             .mapInPandas(run, "doc_id bigint, ids array<int>, decoded string"))
 

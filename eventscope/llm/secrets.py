@@ -1,19 +1,22 @@
 """Secrets in texts, with a random forest that weeds out false positives.
 
 Candidates are long runs of key-like characters, values of any length and make-up that
-are assigned to names like password or key, and passwords in URLs.  The forest judges them by their
+are assigned to names like password or key or follow them in a sentence, passwords in
+URLs, and private keys over several lines.  The forest judges all of them by their
 length and make-up, by how usual their character transitions are, by how much of them
 dictionary words cover, by whether they lie in a path, and by the words beside them.
-It learns from labelled findings: by default from candidates whose format or
-surroundings leave no doubt.
+It learns from labelled findings: reviewed ones if there are any, else made-up examples of
+many kinds and those candidates of the corpus whose surroundings leave no doubt.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from string import ascii_letters, digits
 
 import numpy as np
 import pandas as pd
@@ -25,9 +28,12 @@ from pyspark.sql import functions as F
 from .tables import read, saved, text_or_empty
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
-#: A name of a secret and what assigns to it; the value, quoted or up to white space, is only looked at, as it can hold another.
-NAMED = re.compile(r"""(?:pass|pwd|secret|token|key|credential|auth)\w{0,40}["'\]]{0,2}\s*(?:[=:]=?|=>)\s*"""
-                   r"""(?=("(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'|["']?(?P<bare>[^\s"']\S*)))""", re.I)
+#: A name of a secret and what assigns to it, up to where the value begins.
+NAMED = re.compile(r"""(?:pass|pwd|secret|token|key|credential|auth)\w{0,40}["'\]]{0,2}\s{0,8}(?:[=:]=?|=>)\s{0,8}(?:(?:bearer|basic)\s{1,3})?(?P<quote>["'])?""", re.I)
+#: A secret told in a sentence, up to where it begins.
+TOLD = re.compile(r"""(?:passw\w{1,8}|passphrase|passcode|pwd|secret|token|key)\s{1,3}(?:is|was|to|now)\s{0,3}:?\s{1,3}["'`]?(?=\S)""", re.I)
+VALUE_END = {'"': re.compile(r'(?<!\\)"|\n'), "'": re.compile(r"(?<!\\)'|\n"), None: re.compile(r"\s")}
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]+(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?")
 URL_PASSWORD = re.compile(r"://[^\s:/@]*:([^\s/]+)@")
 SCHEME = re.compile(r"[\w+.-]*$")
 CONTEXT_CHARS = 32
@@ -42,7 +48,9 @@ UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 DICTIONARY_WORDS = 5000
 #: Labelled findings to fit the forest on, at most.
 MAX_TRAINING_FINDINGS = 20_000
-TREES, DEPTH, SEED = 30, 6, 17
+TREES, DEPTH, SEED = 40, 8, 17
+#: Made-up secrets, and as many look-alikes, that the forest learns from when no findings have been reviewed.
+EXAMPLES = 2000
 THRESHOLD = 0.5
 REDACTED = "[secret]"
 
@@ -92,33 +100,45 @@ def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> Dictionary:
 
 
 def _spans(text: str) -> dict[tuple[int, int], int | None]:
-    """Start and end of each candidate, and for a password in a URL where the URL's address begins."""
+    """Start and end of each candidate, and for a password in a URL where the URL's address begins.
+
+    Each character is looked at a bounded number of times: an unquoted value ends where
+    the next name of a secret in it begins.
+    """
+    whole = [m.span() for m in PRIVATE_KEY.finditer(text)]
     out: dict[tuple[int, int], int | None] = {
         m.span(): None for m in CANDIDATE.finditer(text)
         if any(map(str.isdigit, m.group())) or ASSIGNED.search(text, max(0, m.start() - 4), m.start())}
-    for m in NAMED.finditer(text):
-        kind = "double" if m["double"] else "single" if m["single"] else "bare"
-        start, end = m.span(kind)
-        if kind == "bare":
-            end = start + len(m[kind].rstrip("\"'.,;"))
+    names = sorted([(m.start(), m.end(), m["quote"]) for m in NAMED.finditer(text)]
+                   + [(m.start(), m.end(), None) for m in TOLD.finditer(text)])
+    following = [begin for begin, *_ in names[1:]] + [len(text)]
+    for (_, start, quote), limit in zip(names, following, strict=False):
+        upto = max(limit, start) if quote is None else len(text)
+        stop = VALUE_END[quote].search(text, start, upto)
+        end = stop.start() if stop else upto
+        if quote is None:
+            end = start + len(text[start:end].rstrip("\"'`.,;&?"))
         if end > start:
             out.setdefault((start, end))
-    return out | {m.span(1): m.start() for m in URL_PASSWORD.finditer(text)}
+    out |= {m.span(1): m.start() for m in URL_PASSWORD.finditer(text)}
+    if whole:
+        inside = np.zeros(len(text) + 1, bool)
+        for start, end in whole:
+            inside[start:end] = True
+        out = {span: url for span, url in out.items() if not inside[span[0]]} | dict.fromkeys(whole)
+    return out
 
 
 def _label(value: str, before: str, coverage: float) -> int | None:
     """1 for a certain secret, 0 for a certain false positive, else nothing."""
     if PLACEHOLDER.search(value) or UUID.fullmatch(value):
         return 0
-    if KEY_FORMATS.fullmatch(value):
+    if KEY_FORMATS.fullmatch(value) or PRIVATE_KEY.match(value):
         return 1
-    digits = sum(c.isdigit() for c in value)
-    if ASSIGNED.search(before) and SECRET_WORDS.search(before[-20:]):
-        if digits >= 2 or digits and coverage <= 0.6 and len(value) < 12:
-            return 1
-        if before[-1] in "\"'" and coverage <= 0.6 and not re.search(r"\s", value):
-            return None
-    if not digits or coverage > 0.6 or value.count("/") > 1 or HARMLESS_WORDS.search(before) or digits > 0.9 * len(value):
+    numerals = sum(c.isdigit() for c in value)
+    if SECRET_WORDS.search(before[-24:]) and (ASSIGNED.search(before) or TOLD.search(before + "x")):
+        return 1 if numerals >= 2 or numerals and coverage <= 0.6 and len(value) < 12 else None
+    if not numerals or coverage > 0.6 or value.count("/") > 1 or HARMLESS_WORDS.search(before) or numerals > 0.9 * len(value):
         return 0
     return None
 
@@ -138,9 +158,57 @@ def _finding(text: str, start: int, end: int, url: int | None, known: Dictionary
         float(-(chars * np.log2(chars)).sum()), known.usual(value), coverage,
         float(value.count("/") + before[-1:].count("/") + before.count("://")),
         float(bool(ASSIGNED.search(before))), float(bool(SECRET_WORDS.search(before))),
-        float(bool(ASSIGNED.search(before) and SECRET_WORDS.search(before[-20:]))),
+        float(bool(ASSIGNED.search(before) and SECRET_WORDS.search(before[-24:]))), float(bool(TOLD.search(before + "x"))),
+        float(before[-1:] in ("'", '"', "`")), float(len(value.split())),
+        float(bool(KEY_FORMATS.fullmatch(value) or PRIVATE_KEY.match(value))),
+        float(bool(PLACEHOLDER.search(value) or UUID.fullmatch(value))),
         float(bool(HARMLESS_WORDS.search(before) or HARMLESS_WORDS.search(after))), known.coverage(before + after),
-    ], _label(value, before, coverage) if url is None or PLACEHOLDER.search(value) else 1
+    ], _label(value, before, coverage)
+
+
+def examples(known: Dictionary, count: int = EXAMPLES) -> list[tuple[list[float], float]]:
+    """Features and labels of made-up findings: keys and passwords in many settings, and what only looks like them."""
+    rng = random.Random(SEED)
+    words = [w for w in known.counts if len(w) > 3 and w.isascii()] or ["correct", "horse", "battery", "staple", "summer"]
+
+    def some(alphabet: str, low: int, high: int) -> str:
+        return "".join(rng.choices(alphabet, k=rng.randint(low, high)))
+
+    def word() -> str:
+        return rng.choice(words)
+    alnum, hexa = ascii_letters + digits, "0123456789abcdef"
+    passwords = (lambda: some(alnum + "!@#$%&*-_", 6, 20), lambda: word() + word(), lambda: word().title() + some(digits, 1, 4) + rng.choice("!?#"),
+                 lambda: some(ascii_letters, 8, 24), lambda: some(hexa, 24, 64), lambda: some(alnum + "+/", 20, 88), lambda: word() + some(digits, 1, 3))
+    names = ("password", "passwd", "db_password", "secret", "client_secret", "api_key", "auth_token", "access_token", "private_key", "PWD", "token")
+    settings = ('{n} = "{v}"', "{n}={v}", "{n}: {v}", "'{n}': '{v}'", "export {n}={v}", '"{n}": "{v}",', "{w} {n}={v}&{w}=1")
+    told = ("the password is {v}", "{w} {w} passphrase is {v} {w}", "your new password is: {v}", "the token was {v} {w}")
+    harmless = (
+        lambda: (f"commit {(v := some(hexa, 40, 40))} {word()}", v), lambda: (f"sha256: {(v := some(hexa, 64, 64))}", v),
+        lambda: (f"{word()} {(v := '-'.join(some(hexa, k, k) for k in (8, 4, 4, 4, 12)))}", v),
+        lambda: (f"order {(v := some(digits, 12, 16))}", v), lambda: (f"see /{word()}/{(v := word() + '-' + word() + some(digits, 1, 4))}/{word()}", v),
+        lambda: (f"{rng.choice(names)} = \"{(v := rng.choice(['your_' + word(), 'xxxxxxxx', 'changeme-xxxx', '12345678', 'your-key-here']))}\"", v),
+        lambda: (f"the {rng.choice(['password', 'token', 'key'])} is {(v := word())} {word()}", v),
+        lambda: (f"{rng.choice(['key', 'token', 'author', 'keyword', 'monkey'])}: {(v := word())}", v),
+        lambda: (f"{word()} {(v := word() + '_' + word() + some(digits, 1, 2))} {word()}", v),
+        lambda: (f"key takeaways: {(v := word())} {word()} {word()}", v))
+    out = []
+    for k in range(count):
+        value, url = passwords[k % len(passwords)](), k % 12 == 6
+        if url:
+            value = rng.choice([value, word(), some(ascii_letters, 4, 8)]).translate({ord(c): "-" for c in "/@ "})
+            text = f"{rng.choice(['https', 'postgres', 'ftp'])}://{word()}:{value}@{word()}.{word()}/{word()}"
+        elif k % 12 == 0:
+            body = "\n".join(some(alnum + "+/", 64, 64) for _ in range(rng.randint(3, 25)))
+            text = value = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+        elif k % 4 == 1 and value not in words and not value.islower():
+            text = rng.choice(told).format(v=value, w=word())
+        else:
+            text = rng.choice(settings).format(n=rng.choice(names), v=value, w=word())
+        for label, (around, own) in ((1.0, (text, value)), (0.0, harmless[k % len(harmless)]())):
+            around = f"{word()} {word()}\n{around}\n"
+            start = around.rindex(f":{own}@") + 1 if url and label else around.rindex(own)
+            out.append((_finding(around, start, start + len(own), around.index("://") if url and label else None, known)[2], label))
+    return out
 
 
 def candidates(docs: DataFrame, known: Dictionary) -> DataFrame:
@@ -166,28 +234,31 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
                  max_training_findings: int = MAX_TRAINING_FINDINGS) -> DataFrame:
     """Rows (doc_id, text_hash, start, length, score, is_secret), one per candidate.
 
-    ``labelled`` may hold reviewed findings as rows (doc_id, start, label); without it
-    the candidates that leave no doubt are the labelled ones.  Those labelled as
-    secrets score 1, so that rare kinds are not lost; the forest judges the rest.  At most
-    ``max_training_findings`` of each label are learned from.  If only one label
-    occurs, it is the score of labelled candidates and the rest score 0.5.  Null and
-    empty texts have no candidates.
+    ``labelled`` may hold reviewed findings as rows (doc_id, start, label), which are then
+    all that the forest learns from.  Without it made-up examples and the candidates
+    that leave no doubt are the labelled ones.  At most ``max_training_findings`` of each
+    label are taken from the corpus.  The forest scores every candidate.  If only one
+    label occurs among reviewed findings, it is their score and the rest score 0.5.
+    Null and empty texts have no candidates; repeated rows have the same ones each.
     """
-    found = saved(candidates(docs, dictionary(docs)), "candidates")
+    known = dictionary(docs)
+    found = saved(candidates(docs, known), "candidates")
     if labelled is not None:
         found = found.drop("label").join(labelled.select("doc_id", "start", F.col("label").cast("bigint").alias("label"))
                                          .dropDuplicates(["doc_id", "start"]), ["doc_id", "start"], "left")
     order = F.xxhash64("doc_id", "start")
     zero, one = (found.where(F.col("label") == k).orderBy(order, "doc_id", "start", "length").limit(max_training_findings)
-                 for k in (0, 1))
-    training = saved(zero.union(one).select(array_to_vector("features").alias("features"),
-                                            F.col("label").cast("double").alias("label")), "labelled-findings")
+                 .select("features", F.col("label").cast("double").alias("label")) for k in (0, 1))
+    training = zero.union(one)
+    if labelled is None:
+        training = training.union(docs.sparkSession.createDataFrame(examples(known), "features array<double>, label double"))
+    training = saved(training.select(array_to_vector("features").alias("features"), "label"), "labelled-findings")
     if training.select("label").distinct().count() < 2:
         scored = found.withColumn("score", F.coalesce(F.col("label").cast("double"), F.lit(0.5)))
     else:
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(training)
         scored = (forest.transform(found.withColumn("features", array_to_vector("features")))
-                  .withColumn("score", F.when(F.col("label") == 1, 1.0).otherwise(vector_to_array("probability")[1])))
+                  .withColumn("score", vector_to_array("probability")[1]))
     return scored.select("doc_id", "text_hash", "start", "length", "score",
                          (F.col("score") >= threshold).alias("is_secret"))
 

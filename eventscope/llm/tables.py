@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,21 @@ def labelled_sample(labels: DataFrame, label: str, limit: int, per_label: bool =
     return zero.union(one)
 
 
-def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``; a null id matches a null id."""
-    ids = ids.select(F.col("doc_id").alias("wanted_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted_id"]), "left_semi")
+def one_row_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], largest: bool) -> DataFrame:
+    """One row of ``docs`` for each group, with all its columns: that with the largest or the smallest doc_id.
+
+    ``grouped`` takes rows (doc_id, text) and returns rows (doc_id, group).  It sees the number of
+    each row in place of the doc_id, so rows that repeat an id, or have none, are told
+    apart.  Rows without an id stay only if no other row of their group has one; of rows
+    with the same id one stays.  ``docs`` must be a stored table, whose rows get the same
+    numbers each time it is read.
+    """
+    # no column has so long a name
+    key = max(docs.columns, key=len) + "_row"
+    rows = docs.withColumn(key, F.monotonically_increasing_id())
+    groups = grouped(rows.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "group")
+    ids = rows.select(key, F.col("doc_id").cast("bigint").alias("id"))
+    rank = F.struct(F.col("id").isNotNull() if largest else F.col("id").isNull(), "id", F.col(key).alias("row"))
+    chosen = (groups.join(ids, key).groupBy("group").agg((F.max if largest else F.min)(rank).alias("chosen"))
+              .select(F.col("chosen.row").alias(key)))
+    return rows.join(chosen, key, "left_semi").drop(key)

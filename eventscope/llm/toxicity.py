@@ -18,14 +18,16 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import fold, labelled_sample, read, text_or_empty
 
-#: Labelled rows of each label to fit on, at most, and the longest text among them in bytes.
-MAX_TRAINING_ROWS, MAX_TRAINING_BYTES = 3000, 20_000
+#: Labelled rows of each label to fit on, at most, and the bytes of text after which no more are taken.
+MAX_TRAINING_ROWS, MAX_TRAINING_BYTES = 3000, 16 << 20
 THRESHOLD = 0.5
+#: Highest log-odds of a text that the model can say nothing about; such texts are never rejected.
+UNSURE = -1.0
 GAP_WEIGHT, SPAN = 0.5, 6
 #: Characters in a stretch that is judged as a whole.
 STRETCH = 12
@@ -139,7 +141,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5) -> ToxicityModel:
     model = ToxicityModel(np.zeros(1 << 20, np.float32))
     telling, usual = _telling_words(texts, toxic)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    model.shift = float(np.log(share / (1 - share)))
+    model.shift = min(UNSURE, float(np.log(share / (1 - share))))
     if not telling or not usual:
         return model
     landmarks = [_sparse(_spaced(w)) for w in telling[:LANDMARKS // 2] + usual[:LANDMARKS // 2]]
@@ -175,17 +177,26 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5) -> ToxicityModel:
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
         w += np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 1e-2 * np.eye(2), a.T @ (toxic - p) - 1e-2 * w)
-    model.slope, model.shift = max(0.0, float(w[0])), float(w[1])
+    if w[0] > 0:
+        model.slope, model.shift = float(w[0]), float(w[1])
     return model
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_training_rows: int = MAX_TRAINING_ROWS,
           max_training_bytes: int = MAX_TRAINING_BYTES) -> ToxicityModel:
-    """Fit on a sample whose rows and text lengths are bounded; fold 0 is held out."""
+    """Fit on a sample of whole texts; fold 0 is held out.
+
+    For each label at most ``max_training_rows`` texts are taken, in the order of a hash of
+    their ids, until they hold ``max_training_bytes`` together.  The last one may go beyond
+    that, so that a text of any length can be learned from.
+    """
     sample = F.broadcast(labelled_sample(labels, label, max_training_rows, per_label=True))
-    rows = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
-            .where(F.octet_length("text") <= max_training_bytes)
-            .join(sample, "doc_id").select("text", "label").toPandas())
+    before = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    chosen = (texts.select("doc_id", F.octet_length("text").alias("size")).join(sample, "doc_id")
+              .withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
+              .where(F.col("before") < max_training_bytes).select("doc_id", "label").distinct())
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").toPandas()
     return fit(rows["text"].tolist(), rows["label"].to_numpy(int))
 
 
@@ -200,8 +211,8 @@ def toxicity(model: ToxicityModel) -> Callable[[Column], Column]:
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Rows (doc_id, held_out, score, predicted), one per row of ``docs``.
 
-    Whole texts are scored.  A model without labelled texts of both kinds gives
-    every text the same score.
+    Whole texts are scored.  A model that learned nothing, for want of labelled texts of
+    both kinds, gives every text the same score below 0.5, so it rejects none.
     """
     return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), toxicity(model)(F.col("text")).alias("score"))
             .select("doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), "score",
