@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.report import ITEM_LABELS, leaderboard
-from eventscope.functions.time import hour_start, to_instant, utc_day
+from eventscope.functions.time import SECONDS_PER_DAY, hour_start, to_instant, utc_day
 from eventscope.operators.approx import approx_distinct, heavy_hitters
 from eventscope.operators.keyed import floor_div
 from eventscope.operators.quality import not_in, quarantine
@@ -288,16 +288,26 @@ BUY_WITHIN_SECONDS = 86_400
 
 def cart_abandonment(events: DataFrame, within: int = BUY_WITHIN_SECONDS) -> DataFrame:
     """Per UTC day and item: cart rows, and those whose user does not buy the
-    item less than ``within`` seconds later."""
-    rows = events.where(F.col("behavior").isin("cart", "buy")).select(
-        "user_id", "item_id", "behavior", "epoch_seconds")
-    ahead = (Window.partitionBy("user_id", "item_id").orderBy("epoch_seconds")
-                   .rangeBetween(Window.currentRow, within - 1))
-    bought = F.max(F.col("behavior") == "buy").over(ahead)
-    carts = rows.withColumn("_bought", bought).where(F.col("behavior") == "cart")
-    lost = ~F.col("_bought")
-    return (carts.groupBy(utc_day(F.col("epoch_seconds")).alias("day"), "item_id")
-                 .agg(F.count("*").alias("carts"), F.count_if(lost).alias("abandoned"),
+    item less than ``within`` seconds later.
+
+    Events are first combined per user, item and second.  One scan from the latest
+    second to the earliest then carries the next purchase along, in time buckets;
+    purchases early in a bucket are copied into the one before, which can reach them.
+    """
+    t, width = F.col("epoch_seconds"), max(within, SECONDS_PER_DAY)
+    seconds = (events.where(F.col("behavior").isin("cart", "buy")).groupBy("user_id", "item_id", "epoch_seconds")
+                     .agg(F.count_if(F.col("behavior") == "cart").alias("carts"),
+                          F.max(F.when(F.col("behavior") == "buy", t)).alias("_buy"))
+                     .withColumn("_bucket", floor_div(t, width)))
+    copies = (seconds.where(F.col("_buy").isNotNull() & (F.pmod(t, F.lit(width)) < within))
+                     .withColumn("_bucket", F.col("_bucket") - 1).withColumn("carts", F.lit(0).cast("bigint")))
+    back = (Window.partitionBy("user_id", "item_id", "_bucket").orderBy(t.desc())
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carts = (seconds.unionByName(copies).withColumn("_next", F.last("_buy", ignorenulls=True).over(back))
+                    .where(F.col("carts") > 0))
+    lost = F.coalesce(F.col("_next") - t >= within, F.lit(True))
+    return (carts.groupBy(utc_day(t).alias("day"), "item_id")
+                 .agg(F.sum("carts").alias("carts"), F.sum(F.when(lost, F.col("carts")).otherwise(0)).alias("abandoned"),
                       F.count_distinct(F.when(lost, F.col("user_id"))).alias("abandoning_users"))
                  .withColumn("abandonment_rate", F.col("abandoned") / F.col("carts")))
 

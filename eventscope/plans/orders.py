@@ -290,8 +290,9 @@ def order_outcomes_query(spark, base_dir):
 def order_timeout_job_query(spark, base_dir):
     """The order job: paid and timed-out orders routed to two outputs."""
     path = new_path(spark, "order_results")
-    route_order_results(order_results(_outcomes(spark, base_dir)), path)
-    return spark.read.parquet(path).select("order_id", "status", "create_seq", "pay_seq")
+    results = order_results(_outcomes(spark, base_dir))
+    route_order_results(results, path)
+    return spark.read.schema(results.schema).parquet(path).select("order_id", "status", "create_seq", "pay_seq")
 
 
 def order_paid_query(spark, base_dir):

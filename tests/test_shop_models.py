@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from eventscope.operators.components import connected
-from eventscope.plans import accounts, catalog, clients, orders
+from eventscope.plans import accounts, catalog, clients, items, orders
 from eventscope.sources import tables
 
 DAY = 86_400
@@ -184,3 +185,29 @@ def test_survival_equals_a_hand_worked_curve(spark):
     for bucket in (1, 3, 3600):
         got = orders.payment_survival(spark.createDataFrame(rows + rows[:4], tables.ORDER_EVENTS), bucket).orderBy("after_seconds")
         assert [tuple(r) for r in got.collect()] == [(2, 5, 1, 0.8), (4, 3, 2, pytest.approx(0.8 / 3))]
+
+
+@pytest.mark.parametrize("within", [50, DAY, 3 * DAY])
+def test_carts_find_the_next_purchase_across_buckets(spark, within):
+    rnd = random.Random(within)
+    rows = [(rnd.choice([1, 1, 2]), 5, 0, rnd.choice(["cart", "cart", "cart", "buy"]), rnd.randrange(-DAY, 9 * DAY)) for _ in range(90)]
+    rows += rows[:9]
+    lost = [(u, at // DAY) for u, _, _, kind, at in rows if kind == "cart" and not any(
+        v == u and k == "buy" and 0 <= b - at < within for v, _, _, k, b in rows)]
+    carts = Counter(at // DAY for *_, kind, at in rows if kind == "cart")
+    got = items.cart_abandonment(spark.createDataFrame(rows, tables.BEHAVIOR_EVENTS), within).collect()
+    assert {(r.day.toordinal() - 719_163, r.carts, r.abandoned, r.abandoning_users) for r in got} == {
+        (day, n, sum(d == day for _, d in lost), len({u for u, d in lost if d == day})) for day, n in carts.items()}
+
+
+def test_a_million_events_of_one_user_and_item_end_soon(spark):
+    events = spark.range(1_000_000).selectExpr("1L user_id", "2L item_id", "0 category_id",
+                                               "if(id % 7 = 0, 'buy', 'cart') behavior", "id % 400000 epoch_seconds")
+    begun = time.monotonic()
+    assert sum(r.carts for r in items.cart_abandonment(events).collect()) == 857_142
+    assert time.monotonic() - begun < 60
+
+
+def test_order_job_without_orders(spark, tmp_path):
+    spark.createDataFrame([], tables.ORDER_EVENTS).write.parquet(f"{tmp_path}/order_events.parquet")
+    assert orders.order_timeout_job_query(spark, str(tmp_path)).collect() == []
