@@ -29,7 +29,8 @@ SPACE = "▁"
 #: No vocabulary entry goes on from another character into a space, so texts are encoded by such chunks.
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Chunks whose ids a task remembers, the longest chunk that is remembered, and token pairs that it remembers.
-REMEMBERED, LONGEST, PAIRS = 50_000, 40, 500_000
+#: When so many are new, the older half is forgotten, so that frequent ones stay.
+REMEMBERED, LONGEST, PAIRS = 300_000, 40, 400_000
 #: Characters whose ids and decoded texts are handed on together, about.
 PART = 1 << 20
 
@@ -58,7 +59,9 @@ class PieceCodec:
             self.entries.add_word(name, (len(name), i))
         self.entries.make_automaton()
         self.fits: dict[int, bool] = {}
+        self.older_fits: dict[int, bool] = {}
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
         """The text's pieces by merging the best-scored pair, the leftmost of equals, again and again."""
@@ -73,22 +76,30 @@ class PieceCodec:
         return parts
 
     def _may_follow(self, left: int, right: int) -> bool:
-        """Whether two tokens may stand side by side; -1 on the left is the start, below that an unknown character."""
-        if left < -1:
-            left = -1
+        """Whether two tokens may stand side by side; -1 on the left is the start or an unknown character."""
         key = (left + 1) * len(self.names) + right
-        if key not in self.fits:
+        fits = self.fits.get(key)
+        if fits is None:
+            fits = self.older_fits.get(key)
+            if fits is None:
+                both = [self.names[i] for i in (left, right) if i >= 0]
+                fits = self.merged("".join(both)) == both
             if len(self.fits) >= PAIRS:
-                self.fits.clear()
-            both = [self.names[i] for i in (left, right) if i >= 0]
-            self.fits[key] = self.merged("".join(both)) == both
-        return self.fits[key]
+                self.fits, self.older_fits = {}, self.fits
+            self.fits[key] = fits
+        return fits
 
     def _encode_chunk(self, chunk: str) -> list[int]:
         last = [-1] + [-2] * len(chunk)
+        fits, size = self.fits.get, len(self.names)
         for end, (length, token) in self.entries.iter(chunk):
-            if last[end + 1] == -2 and self._may_follow(last[end + 1 - length], token):
-                last[end + 1] = token
+            if last[end + 1] == -2:
+                left = last[end + 1 - length]
+                if left == -2:
+                    left = -1
+                known = fits((left + 1) * size + token)
+                if known or known is None and self._may_follow(left, token):
+                    last[end + 1] = token
         ids: list[int] = []
         at = len(chunk)
         while at:
@@ -101,19 +112,18 @@ class PieceCodec:
         return ids[::-1]
 
     def _remember(self, chunk: str) -> list[int]:
-        ids = self._encode_chunk(chunk)
+        ids = self.older.get(chunk) or self._encode_chunk(chunk)
         if len(chunk) <= LONGEST:
             if len(self.known) >= REMEMBERED:
-                self.known.clear()
+                self.known, self.older = {}, self.known
             self.known[chunk] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
-        known = self.known.get
         chunks = CHUNKS.findall(SPACE + text.replace(" ", SPACE))
-        return np.fromiter(chain.from_iterable([known(c) or self._remember(c) for c in chunks]), np.int32)
+        return np.fromiter(chain.from_iterable([self.known.get(c) or self._remember(c) for c in chunks]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         raw = b"".join(map(self.raw.__getitem__, ids.tolist()))
