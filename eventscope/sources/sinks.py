@@ -3,6 +3,8 @@
 * ``write_partitions`` replaces exactly the partitions present in the data
   (dynamic partition overwrite), so writing the same result again for the
   same dates replaces them instead of adding rows twice.
+* ``replace_days`` does the same for days, those that have lost all their rows
+  included.
 * ``append_new_rows`` appends only rows whose key is not yet in the target,
   so a replayed batch adds nothing.
 * ``save_table`` writes a DataFrame under the shared work folder and reads it
@@ -38,6 +40,18 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
        .parquet(path))
 
 
+def replace_days(df: DataFrame, days: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` partitioned by its ``day`` and return the whole table at ``path``.
+
+    Every day of ``days`` is replaced, also one that ``df`` has no rows for any more:
+    such a day gets a marker row, which the returned table leaves out.
+    """
+    marked = df.withColumn("_row", F.lit(True)).unionByName(
+        days.select("day").distinct().withColumn("_row", F.lit(False)), allowMissingColumns=True)
+    write_partitions(marked, path, ["day"])
+    return df.sparkSession.read.schema(marked.schema).parquet(path).where("_row").select(*df.columns)
+
+
 def append_new_rows(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append rows whose ``keys`` are not yet present in the table at ``path``.
 
