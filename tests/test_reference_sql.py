@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventscope.plans import accounts, catalog, clients, ingest, items, logins, orders, traffic
+from eventscope.plans import accounts, catalog, clients, ingest, items, logins, orders, revenue, traffic
 from tests.reference import assert_same, duck
 
 CASES = {
@@ -20,6 +20,9 @@ CASES = {
     "trending_items": (catalog.trending_items_query, catalog.TRENDING_ITEMS_SQL),
     "item_category_history": (catalog.item_category_history_query, catalog.ITEM_CATEGORY_HISTORY_SQL),
     "periodic_clients": (clients.periodic_clients_query, clients.PERIODIC_CLIENTS_SQL),
+    "paid_revenue_job": (revenue.paid_revenue_job_query, revenue.PAID_REVENUE_SQL),
+    "channel_revenue_job": (revenue.channel_revenue_job_query, revenue.CHANNEL_REVENUE_SQL),
+    "channel_conversion_daily": (revenue.channel_conversion_daily_query, revenue.CHANNEL_CONVERSION_SQL),
     "behavior_funnel_daily": (items.behavior_funnel_daily_query, items.BEHAVIOR_FUNNEL_DAILY_SQL),
     "filter_page_views": (items.filter_page_views_query, items.FILTER_PAGE_VIEWS_SQL),
     "item_window_counts": (items.item_window_counts_query, items.ITEM_WINDOW_COUNTS_SQL),
