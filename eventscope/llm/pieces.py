@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from operator import add
 
 import ahocorasick
 import numpy as np
@@ -31,6 +32,7 @@ CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Chunks whose ids a task remembers, the longest chunk that is remembered, and token pairs that it remembers.
 #: When so many are new, the older half is forgotten, so that frequent ones stay.
 REMEMBERED, LONGEST, PAIRS = 300_000, 40, 400_000
+NO_MERGE = -np.inf
 #: Characters whose ids and decoded texts are handed on together, about.
 PART = 1 << 20
 
@@ -58,22 +60,59 @@ class PieceCodec:
         for name, i in self.ids.items():
             self.entries.add_word(name, (len(name), i))
         self.entries.make_automaton()
+        #: Neighbouring characters of all entries; tokens never reach over any others.
+        self.joined = {a + b for name in self.ids for a, b in zip(name, name[1:], strict=False)}
+        self.history: dict[int, list[tuple[float, str, str]]] = {}
         self.fits: dict[int, bool] = {}
         self.older_fits: dict[int, bool] = {}
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """The text's pieces by merging the best-scored pair, the leftmost of equals, again and again."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        #: Ids as bytes, which are joined faster and take less memory than lists.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def merges(self, text: str) -> list[tuple[float, str, str]]:
+        """The first and last piece before each merge of the best-scored pair, the leftmost of equals, with that score.
+
+        The last entry has the score of no merge; its two pieces are the text if all of it merges into one.
+        """
+        parts, steps = list(text), []
+        while True:
+            scores = [self.scores.get(a + b, NO_MERGE) for a, b in zip(parts, parts[1:], strict=False)]
+            best = max(scores, default=NO_MERGE)
+            steps.append((best, parts[0], parts[-1]))
+            if best == NO_MERGE:
+                return steps
             k = scores.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+
+    def _steps(self, token: int) -> list[tuple[float, str, str]]:
+        """The merges of a token's own text; none if they don't end in the token."""
+        steps = self.history.get(token)
+        if steps is None:
+            steps = self.merges(self.names[token])
+            self.history[token] = steps = steps if steps[-1][1] == self.names[token] else []
+        return steps
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the joined text of two tokens gives the two back.
+
+        Each side merges as it does alone, the better-scored merge of the two first, until
+        a merge across the border beats both.
+        """
+        before, after = self._steps(left), self._steps(right)
+        if not before or not after:
+            return False
+        i = j = 0
+        while True:
+            (score_before, _, end), (score_after, start, _) = before[i], after[j]
+            across = self.scores.get(end + start, NO_MERGE)
+            if across > score_before and across >= score_after:
+                return False
+            if score_before >= score_after:
+                if score_before == NO_MERGE:
+                    return True
+                i += 1
+            else:
+                j += 1
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether two tokens may stand side by side; -1 on the left is the start or an unknown character."""
@@ -82,14 +121,13 @@ class PieceCodec:
         if fits is None:
             fits = self.older_fits.get(key)
             if fits is None:
-                both = [self.names[i] for i in (left, right) if i >= 0]
-                fits = self.merged("".join(both)) == both
+                fits = self._stay_apart(left, right) if left >= 0 else bool(self._steps(right))
             if len(self.fits) >= PAIRS:
                 self.fits, self.older_fits = {}, self.fits
             self.fits[key] = fits
         return fits
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
+    def _encode_chunk(self, chunk: str) -> bytes:
         last = [-1] + [-2] * len(chunk)
         fits, size = self.fits.get, len(self.names)
         for end, (length, token) in self.entries.iter(chunk):
@@ -109,10 +147,18 @@ class PieceCodec:
             else:
                 ids.extend(self.byte_ids[b] for b in reversed(chunk[at - 1].encode()))
                 at -= 1
-        return ids[::-1]
-
-    def _remember(self, chunk: str) -> list[int]:
-        ids = self.older.get(chunk) or self._encode_chunk(chunk)
+        return array("i", reversed(ids)).tobytes()
+
+    def _encode_parts(self, chunk: str) -> bytes:
+        """Encode a chunk by the parts that no token reaches across; most parts occur in many chunks."""
+        cuts = [k for k, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in self.joined]
+        if not cuts:
+            return self._encode_chunk(chunk)
+        parts = [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)], strict=True)]
+        return b"".join([self.known.get(part) or self._remember(part, whole=True) for part in parts])
+
+    def _remember(self, chunk: str, whole: bool = False) -> bytes:
+        ids = self.older.get(chunk) or (self._encode_chunk(chunk) if whole else self._encode_parts(chunk))
         if len(chunk) <= LONGEST:
             if len(self.known) >= REMEMBERED:
                 self.known, self.older = {}, self.known
@@ -120,10 +166,8 @@ class PieceCodec:
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int32)
-        chunks = CHUNKS.findall(SPACE + text.replace(" ", SPACE))
-        return np.fromiter(chain.from_iterable([self.known.get(c) or self._remember(c) for c in chunks]), np.int32)
+        chunks = CHUNKS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join([self.known.get(c) or self._remember(c) for c in chunks]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         raw = b"".join(map(self.raw.__getitem__, ids.tolist()))
