@@ -100,6 +100,29 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert [found[k]["n_links"] for k in range(205)] == [*(near.sum(1) - 1).tolist(), 0, 0, 0, 0]
 
 
+def test_blocks_of_vectors_are_sent_once_for_each_stretch(spark):
+    rng = np.random.default_rng(3)
+    rows = [(k, 1, rng.normal(size=4).tolist()) for k in range(240)]
+    blocks = vector_join._blocks(spark.createDataFrame(rows, "id bigint, size bigint, vector array<double>"), np.eye(4), 0.3, 4, "f8").cache()
+    assert blocks.count() >= 60
+    dealt = vector_join._dealt(blocks, 5, 240, 4, 0.3)
+    assert dealt.select("task").distinct().count() <= 15
+    assert max(r["count"] for r in dealt.groupBy("block").count().collect()) <= 5
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_linked_vectors_across_stretches(spark, kind):
+    rng = np.random.default_rng(4)
+    v = np.repeat(rng.normal(size=(40, 8)), 10, 0) + rng.normal(size=(400, 8)) * 0.1
+    v = v.astype(np.float32 if kind == "float" else float).astype(float)
+    found = vector_join.linked_vectors(spark.createDataFrame([(k, x) for k, x in enumerate(v.tolist())],
+                                                             f"vec_id bigint, embedding array<{kind}>"), block=8, stretch=24)
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    assert near.sum() > 800
+    assert {r["vec_id"]: r["n_links"] for r in found.collect()} == dict(enumerate((near.sum(1) - 1).tolist()))
+
+
 def test_empty_tables(spark):
     none = frame(spark, ODD).where("false")
     assert block_names.exact_duplicates(none).count() == 0
