@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows of counts that a task holds before it merges them for the first time.
+MERGED_ROWS = 200_000
+
+
 def approx_distinct(c: Column | str, lg_k: int = 14) -> Column:
     """Estimated number of distinct non-null values of ``c`` in the group."""
     col = F.col(c) if isinstance(c, str) else c
@@ -29,14 +33,19 @@ def approx_distinct(c: Column | str, lg_k: int = 14) -> Column:
 
 def _local_summary(groups: list[str], key: str, eps: float, k: int):
     def summarise(batches):
-        keys, counts = groups + [key], None
+        keys, parts, held = groups + [key], [], 0
+
+        def merged():
+            return pd.concat(parts).groupby(keys, dropna=False, as_index=False)["c"].sum()
         for pdf in batches:
-            c = pdf.value_counts(subset=keys, dropna=False).rename("c").reset_index()
-            if counts is not None:
-                c = pd.concat([counts, c]).groupby(keys, dropna=False, as_index=False)["c"].sum()
-            counts = c
-        if counts is None or counts.empty:
+            parts.append(pdf.value_counts(subset=keys, dropna=False).rename("c").reset_index())
+            # merging only what has doubled keeps the time linear in the rows
+            if sum(map(len, parts)) > 2 * held + MERGED_ROWS:
+                parts = [merged()]
+                held = len(parts[0])
+        if not any(map(len, parts)):
             return
+        counts = merged()
         by_group = counts.groupby(groups, dropna=False)["c"]
         counts["n"] = by_group.transform("sum")
         rank = by_group.rank(method="first", ascending=False)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 
+from eventscope.operators import approx
 from eventscope.plans import items, orders, traffic
 from tests.reference import duck
 
@@ -116,3 +118,13 @@ def test_payment_delay_quantiles(spark, base_dir):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(rank - q * n) <= slack for rank in ranks)
+
+
+def test_frequency_summary_merges_each_count_a_few_times(monkeypatch):
+    rows, concat = [], pd.concat
+    monkeypatch.setattr(approx, "MERGED_ROWS", 1000)
+    monkeypatch.setattr(approx.pd, "concat", lambda parts: rows.append(sum(map(len, parts))) or concat(parts))
+    batches = (pd.DataFrame({"g": 0, "k": range(100 * i, 100 * i + 100)}) for i in range(400))
+    found = concat(list(approx._local_summary(["g"], "k", 0.0, 5)(batches)))
+    assert len(found) == 40_000 and found["c"].sum() == 40_000
+    assert sum(rows) < 5 * 40_000
