@@ -37,6 +37,15 @@ def floor_div(c: Column, width: int) -> Column:
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
+def finer(df: DataFrame, times: int, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to ``times`` as many tasks as a shuffle of the session has.
+
+    For steps that hold several rows in memory for each row they get.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts * times, *keys)
+
+
 def time_buckets(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
     """Add a bucket column that does not decrease with time within a key.
 

@@ -9,6 +9,8 @@ Batch counting is pane based: rows are first counted per key and *pane*
 shuffle, and only the much smaller pane counts are fanned out to the windows
 holding them.  The row-level fan-out of ``size / slide`` copies per event is
 thus never materialised, which matters when a key has many events per pane.
+The pane counts are dealt by key before they are fanned out, so the copies are
+summed where they are made and never shuffled.
 Streaming counting uses Spark's own window assignment, because state has to
 be kept per window anyway.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventscope.functions.time import whole_seconds
+from eventscope.operators.keyed import finer
 
 
 def _names(keys) -> list[str]:
@@ -46,13 +49,21 @@ def pane_counts(df: DataFrame, keys, epoch_seconds: Column, pane: int,
 
 def panes_to_windows(panes: DataFrame, keys, size: int, slide: int,
                      value: str = "pane_cnt", out: str = "cnt") -> DataFrame:
-    """Sum pane values into every sliding window holding the pane."""
-    w = F.window(F.timestamp_seconds(F.col("pane_start")),
-                 f"{size} seconds", f"{slide} seconds")
+    """Sum pane values into every sliding window holding the pane.
+
+    A task gets as many times fewer panes as a pane has windows.  A key's panes meet
+    in one task; there are at most as many as panes fit into the time covered.
+    """
+    panes = finer(panes, -(-size // slide), *_names(keys))
+    start = F.col("pane_start")
+    first, last = start - F.pmod(start, F.lit(slide)) + slide, start + size
+    # Not ``F.window``, after which Spark forgets how rows were dealt and shuffles them again.
+    ends = F.when(first <= last, F.sequence(first, last, F.lit(slide).cast("bigint")))
     # Group by the window end alone; the start follows from it.
-    counts = panes.select(*_names(keys), w.end.alias("window_end"), value)
-    return (counts.groupBy(*_names(keys), "window_end")
+    counts = panes.select(*_names(keys), value, F.explode(ends).alias("_end"))
+    return (counts.groupBy(*_names(keys), "_end")
                   .agg(F.sum(value).cast("bigint").alias(out))
+                  .withColumn("window_end", F.timestamp_seconds("_end")).drop("_end")
                   .withColumn("window_start", F.timestamp_seconds(
                       F.unix_seconds("window_end") - size)))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from eventscope.plans import items, logins, orders, traffic
 
 
@@ -22,6 +24,12 @@ def test_page_view_filter_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_seconds:bigint>" in plan
 
 
+@pytest.mark.parametrize("query", [items.item_window_counts_query])
+def test_windows_are_summed_where_panes_are_fanned_out(spark, sf001, query):
+    after, found, _ = _plan(query(spark, sf001)).partition("Generate explode")
+    assert found and "Exchange hashpartitioning(item_id" not in after
+
+
 def test_top_n_limits_before_the_shuffle(spark, sf001):
     for df in (items.hot_items_query(spark, sf001), traffic.hot_urls_query(spark, sf001)):
         plan = _plan(df)
