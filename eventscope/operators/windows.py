@@ -48,9 +48,11 @@ def pane_counts(df: DataFrame, keys, epoch_seconds: Column, pane: int,
 
 
 def panes_to_windows(panes: DataFrame, keys, size: int, slide: int,
-                     value: str = "pane_cnt", out: str = "cnt") -> DataFrame:
+                     value: str = "pane_cnt", out: str = "cnt", on_time: str | None = None) -> DataFrame:
     """Sum pane values into every sliding window holding the pane.
 
+    The column ``on_time``, if named, sums only panes for which the window is the first to close.
+
     A task gets as many times fewer panes as a pane has windows.  A key's panes meet
     in one task; there are at most as many as panes fit into the time covered.
     """
@@ -60,9 +62,11 @@ def panes_to_windows(panes: DataFrame, keys, size: int, slide: int,
     # Not ``F.window``, after which Spark forgets how rows were dealt and shuffles them again.
     ends = F.when(first <= last, F.sequence(first, last, F.lit(slide).cast("bigint")))
     # Group by the window end alone; the start follows from it.
-    counts = panes.select(*_names(keys), value, F.explode(ends).alias("_end"))
-    return (counts.groupBy(*_names(keys), "_end")
-                  .agg(F.sum(value).cast("bigint").alias(out))
+    counts = panes.select(*_names(keys), value, start, F.explode(ends).alias("_end"))
+    sums = [F.sum(value).cast("bigint").alias(out)]
+    if on_time:
+        sums.append(F.sum(F.when(start >= F.col("_end") - slide, F.col(value)).otherwise(0)).cast("bigint").alias(on_time))
+    return (counts.groupBy(*_names(keys), "_end").agg(*sums)
                   .withColumn("window_end", F.timestamp_seconds("_end")).drop("_end")
                   .withColumn("window_start", F.timestamp_seconds(
                       F.unix_seconds("window_end") - size)))

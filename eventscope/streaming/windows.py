@@ -10,13 +10,16 @@ and filtered-out rows would stop advancing event time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventscope.functions.time import floor_seconds, seconds
 from eventscope.operators.keyed import floor_div
 from eventscope.operators.ranking import top_n
-from eventscope.operators.windows import window_spec
+from eventscope.operators.windows import panes_to_windows, window_spec
 
 
 def stream_window_counts(stream: DataFrame, keys, event_time: str, size, slide,
@@ -43,6 +46,53 @@ def stream_window_counts(stream: DataFrame, keys, event_time: str, size, slide,
                           F.col("window.end").alias("window_end"), *keys, out, *([on_time] if on_time else [])))
 
 
+def start_window_counts(stream: DataFrame, keys, event_time: str, size, slide, delay: str, sink_path: str,
+                        checkpoint: str, where: Column | None = None, out: str = "cnt", on_time: str | None = None,
+                        publish: Callable[[DataFrame, int], None] | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Write the counts of ``stream_window_counts``, each window once, for any number of keys.
+
+    Between micro-batches it keeps one row per key and pane, in files under ``checkpoint``,
+    and no count for every window in memory.  A micro-batch adds its panes and then writes
+    the windows that have closed since the one before, in a ``batch_id`` partition
+    of its own that a replay overwrites.  ``publish`` gets the rows written and the batch id.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    size_s, slide_s, pane = window_spec(size, slide)
+    pred = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    delay_us = round(seconds(delay) * 1_000_000)
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        panes = (batch.where(F.col(event_time).isNotNull())
+                      .groupBy(*keys, floor_seconds(F.unix_seconds(event_time), pane).alias("pane_start"))
+                      .agg(F.count_if(pred).alias("pane_cnt"), F.max(F.unix_micros(event_time)).alias("latest")))
+        added = f"{checkpoint}/panes/batch_id={batch_id}"
+        panes.write.mode("overwrite").parquet(added)
+        (spark.read.schema(panes.schema).parquet(added).agg(F.max("latest").alias("latest"))
+              .write.mode("overwrite").parquet(f"{checkpoint}/clock/batch_id={batch_id}"))
+        clock = spark.read.schema("latest bigint").parquet(f"{checkpoint}/clock").where(F.col("batch_id") <= batch_id)
+        closed, closing = [None if t is None else (t - delay_us) // 1_000_000 for t in clock.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))), F.max("latest")).first()]
+        due = (spark.read.schema(panes.schema).parquet(f"{checkpoint}/panes")
+                    .where((F.col("batch_id") <= batch_id) & (F.col("pane_cnt") > 0) & (F.col("pane_start") < F.lit(closing))))
+        end = F.unix_seconds("window_end")
+        if closed is not None:
+            due = due.where(F.col("pane_start") >= closed - size_s)
+        counts = panes_to_windows(due, keys, size_s, slide_s, out=out, on_time=on_time).where(end <= F.lit(closing))
+        if closed is not None:
+            counts = counts.where(end > closed)
+        counts = counts.select("window_start", "window_end", *keys, out, *([on_time] if on_time else []))
+        path = f"{sink_path}/batch_id={batch_id}"
+        counts.write.mode("overwrite").parquet(path)
+        if publish:
+            publish(spark.read.schema(counts.schema).parquet(path), batch_id)
+
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(close)
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
 def start_append(result: DataFrame, sink_path: str, checkpoint: str,
                  available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Write an append-mode stream to Parquet files, exactly once."""
@@ -65,17 +115,21 @@ def start_ranked_windows(counts: DataFrame, window_end: str, order_by: list[Colu
     batch is written to its own ``batch_id`` partition with overwrite, so a
     replayed batch after a restart replaces its output.
     """
+    w = (counts.writeStream.outputMode("append")
+               .option("checkpointLocation", checkpoint)
+               .foreachBatch(write_ranked(window_end, order_by, n, sink_path)))
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
+def write_ranked(window_end: str, order_by: list[Column], n: int, sink_path: str) -> Callable[[DataFrame, int], None]:
+    """Writes the top ``n`` rows of each window of a micro-batch, as ``start_ranked_windows`` does."""
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         ranked = top_n(batch, window_end, order_by, n).withColumn(
             "batch_id", F.lit(batch_id))
         (ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch_id").parquet(sink_path))
-
-    w = (counts.writeStream.outputMode("append")
-               .option("checkpointLocation", checkpoint)
-               .foreachBatch(rank_batch))
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return rank_batch
 
 
 def rows_left_out(rows: DataFrame, counts: DataFrame, event_time: str, slide, on_time: str = "on_time") -> DataFrame:

@@ -260,3 +260,22 @@ def test_live_reports_are_published_once_across_restarts(spark):
     assert published[0] == 0 < published[1] < published[3]
     batch = items.hot_items_job(spark, read_lines(spark, files))
     assert spark_rows(reports.read_reports(spark, out)) == spark_rows(batch)
+
+
+def test_window_counts_kept_as_panes(spark, tmp_path):
+    """Each micro-batch closes windows; a late row counts only where its window is still open, and a replay changes nothing."""
+    folder, sink, cp = (str(tmp_path / n) for n in ("in", "counts", "checkpoint"))
+    schema = "key string, ts timestamp"
+
+    def step(*rows):
+        spark.createDataFrame(rows, "key string, s bigint").select("key", F.timestamp_seconds("s").alias("ts")).coalesce(1).write.mode("append").parquet(folder)
+        _run(windows.start_window_counts(spark.readStream.schema(schema).parquet(folder), "key", "ts", "10 seconds", "5 seconds",
+                                         "1 second", sink, cp, where=F.col("key") != "clock", on_time="on_time"))
+        found = spark.read.parquet(sink).select(F.unix_seconds("window_end").alias("e"), "key", "cnt", "on_time").collect()
+        return sorted(tuple(r) for r in found)
+
+    assert step(("a", 1), ("a", 6), ("b", 7), ("clock", 11)) == [(5, "a", 1, 1), (10, "a", 2, 1), (10, "b", 1, 1)]
+    # second 3 comes after both of its windows have closed, second 8 after the first of them
+    closed = step(("a", 3), ("a", 8), ("clock", 100))
+    assert closed == [(5, "a", 1, 1), (10, "a", 2, 1), (10, "b", 1, 1), (15, "a", 2, 0), (15, "b", 1, 0)]
+    assert step(("clock", 101)) == closed
