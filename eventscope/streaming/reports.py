@@ -22,7 +22,7 @@ from eventscope.functions.report import ITEM_LABELS, URL_LABELS, leaderboard
 from eventscope.operators.ranking import top_n
 from eventscope.sources import access_log, behavior_csv
 from eventscope.sources.text import scan_text
-from eventscope.streaming.windows import stream_window_counts
+from eventscope.streaming.windows import start_window_counts
 
 
 def start_reports(spark: SparkSession, root: str, parse: Callable[[DataFrame], DataFrame], key: str,
@@ -40,18 +40,13 @@ def start_reports(spark: SparkSession, root: str, parse: Callable[[DataFrame], D
     # the counts need no line numbers; the ingest gives them to the quarantine
     lines = scan_text(reader, root).select(F.col("_path").alias("file"), F.lit(None).cast("bigint").alias("line_no"), "line")
     good = parse(lines).where(F.col("reason").isNull())
-    counts = stream_window_counts(good, key, "event_time", size, slide, delay, where, on_time="on_time")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # written first: the reports read the file and don't run the stateful plan again
-        path = f"{out_path}/counts/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        ranked = top_n(spark.read.schema(batch.schema).parquet(path), "window_end", [F.col("cnt").desc(), F.col(key)], n)
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        ranked = top_n(counts, "window_end", [F.col("cnt").desc(), F.col(key)], n)
         leaderboard(ranked, key, labels).write.mode("overwrite").parquet(f"{out_path}/reports/batch_id={batch_id}")
 
-    w = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return start_window_counts(good, key, "event_time", size, slide, delay, f"{out_path}/counts", checkpoint, where,
+                               on_time="on_time", publish=publish, available_now=available_now)
 
 
 def start_item_reports(spark: SparkSession, root: str, out_path: str, checkpoint: str,
