@@ -24,10 +24,10 @@ def test_page_view_filter_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_seconds:bigint>" in plan
 
 
-@pytest.mark.parametrize("query", [items.item_window_counts_query])
+@pytest.mark.parametrize("query", [items.item_window_counts_query, items.hot_items_query])
 def test_windows_are_summed_where_panes_are_fanned_out(spark, sf001, query):
     after, found, _ = _plan(query(spark, sf001)).partition("Generate explode")
-    assert found and "Exchange hashpartitioning(item_id" not in after
+    assert found and not re.search(r"hashpartitioning\([^)]*item_id", after)
 
 
 def test_top_n_limits_before_the_shuffle(spark, sf001):
