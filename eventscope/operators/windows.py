@@ -6,11 +6,9 @@ windows produce no rows.
 
 Batch counting is pane based: rows are first counted per key and *pane*
 (``gcd(size, slide)`` long), which Spark combines map-side before the
-shuffle, and only the much smaller pane counts are fanned out to the windows
-holding them.  The row-level fan-out of ``size / slide`` copies per event is
-thus never materialised, which matters when a key has many events per pane.
-The pane counts are dealt by key before they are fanned out, so the copies are
-summed where they are made and never shuffled.
+shuffle, and the much smaller pane counts are dealt by key and summed into
+windows by a running sum over time.  The row-level fan-out of ``size / slide``
+copies per event is thus never materialised, neither in a shuffle nor in memory.
 Streaming counting uses Spark's own window assignment, because state has to
 be kept per window anyway.
 """
@@ -19,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.time import whole_seconds
@@ -49,27 +47,37 @@ def pane_counts(df: DataFrame, keys, epoch_seconds: Column, pane: int,
 
 def panes_to_windows(panes: DataFrame, keys, size: int, slide: int,
                      value: str = "pane_cnt", out: str = "cnt", on_time: str | None = None) -> DataFrame:
-    """Sum pane values into every sliding window holding the pane.
+    """Sum pane values, all above 0, into every sliding window holding the pane.
 
     The column ``on_time``, if named, sums only panes for which the window is the first to close.
 
-    A task gets as many times fewer panes as a pane has windows.  A key's panes meet
-    in one task; there are at most as many as panes fit into the time covered.
+    A pane raises the running sum of its key at the first window end after it and lowers it
+    after the last, so a task sorts its panes and never holds their windows.  A key's panes
+    meet in one task; there are at most as many as panes fit into the time covered.
     """
-    panes = finer(panes, -(-size // slide), *_names(keys))
-    start = F.col("pane_start")
-    first, last = start - F.pmod(start, F.lit(slide)) + slide, start + size
-    # Not ``F.window``, after which Spark forgets how rows were dealt and shuffles them again.
-    ends = F.when(first <= last, F.sequence(first, last, F.lit(slide).cast("bigint")))
-    # Group by the window end alone; the start follows from it.
-    counts = panes.select(*_names(keys), value, start, F.explode(ends).alias("_end"))
-    sums = [F.sum(value).cast("bigint").alias(out)]
+    keys = _names(keys)
+    panes = finer(panes, -(-size // slide), *keys)
+    start, last = F.col("pane_start"), F.col("pane_start") + size
+    first, after = [c - F.pmod(c, F.lit(slide)) + slide for c in (start, last)]
+
+    def change(end: Column, total: Column, early: Column) -> Column:
+        return F.struct(end.alias("_end"), total.alias("_total"), *([early.alias("_early")] if on_time else []))
+    more, none = F.col(value), F.lit(0).cast("bigint")
+    changes = [change(first, more, more), change(after, -more, none)]
     if on_time:
-        sums.append(F.sum(F.when(start >= F.col("_end") - slide, F.col(value)).otherwise(0)).cast("bigint").alias(on_time))
-    return (counts.groupBy(*_names(keys), "_end").agg(*sums)
-                  .withColumn("window_end", F.timestamp_seconds("_end")).drop("_end")
-                  .withColumn("window_start", F.timestamp_seconds(
-                      F.unix_seconds("window_end") - size)))
+        changes.append(change(first + slide, none, -more))
+    ordered = Window.partitionBy(*keys).orderBy("_end")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = (panes.where(first <= last).select(*keys, F.inline(F.array(*changes)))
+                 .select(*keys, "_end", F.lead("_end").over(ordered).alias("_next"), F.sum("_total").over(so_far).alias(out),
+                         *([F.sum("_early").over(so_far).alias(on_time)] if on_time else []))
+                 .where((F.col(out) > 0) & (F.col("_next") > F.col("_end"))))
+    # Not ``F.window``, after which Spark forgets how rows were dealt and shuffles them again.
+    ends = F.sequence("_end", F.col("_next") - slide, F.lit(slide).cast("bigint"))
+    return (sums.select(*keys, out, *([on_time] if on_time else []), F.explode(ends).alias("_end"))
+                .withColumn("window_end", F.timestamp_seconds("_end")).drop("_end")
+                .withColumn("window_start", F.timestamp_seconds(
+                    F.unix_seconds("window_end") - size)))
 
 
 def sliding_counts(df: DataFrame, keys, epoch_seconds: Column | str,

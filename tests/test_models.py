@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventscope.operators.bursts import detect_bursts
 from eventscope.operators.keyed import floor_div, with_next, with_prior
 from eventscope.operators.sequences import match_sequence
+from eventscope.operators.windows import panes_to_windows, window_spec
 from eventscope.sources import tables
 
 TYPES = ["fail", "fail", "fail", "success", "FAIL", None, "logout"]
@@ -168,3 +169,19 @@ def test_prior_max_and_sum_match_model(spark, seed, width):
             run += 0 if e[2] == "fail" else 1
             expected.append((key_, e[4], e[3], run))
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("size, slide", [(12, 3), (7, 3), (5, 5), (2, 6)])
+def test_running_sums_equal_a_count_of_each_window(spark, size, slide):
+    rnd = random.Random(size)
+    pane = window_spec(size, slide)[2]
+    panes = {(rnd.choice(["a", "b", None]), rnd.randrange(-40, 80) // pane * pane): rnd.randint(1, 4) for _ in range(60)}
+    expected = defaultdict(lambda: [0, 0])
+    for (key, start), n in panes.items():
+        ends = [e for e in range(-60, 120) if e % slide == 0 and start < e <= start + size]
+        for k, e in enumerate(ends):
+            expected[key, e][0] += n
+            expected[key, e][1] += n * (k == 0)
+    df = spark.createDataFrame([(*k, n) for k, n in panes.items()], "key string, pane_start bigint, pane_cnt bigint")
+    found = panes_to_windows(df, "key", size, slide, on_time="early").select("key", F.unix_seconds("window_end"), "cnt", "early")
+    assert {(r[0], r[1]): [r[2], r[3]] for r in found.collect()} == dict(expected)

@@ -30,6 +30,11 @@ def test_windows_are_summed_where_panes_are_fanned_out(spark, sf001, query):
     assert found and not re.search(r"hashpartitioning\([^)]*item_id", after)
 
 
+def test_windows_are_summed_without_holding_them(spark, sf001):
+    above, found, _ = _plan(items.item_window_counts_query(spark, sf001)).partition("Generate explode")
+    assert found and "Aggregate" not in above and "Sort" not in above
+
+
 def test_top_n_limits_before_the_shuffle(spark, sf001):
     for df in (items.hot_items_query(spark, sf001), traffic.hot_urls_query(spark, sf001)):
         plan = _plan(df)
