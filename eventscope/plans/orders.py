@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventscope.functions.time import hour_start, to_instant, utc_day
 from eventscope.operators.approx import approx_quantiles
-from eventscope.operators.keyed import floor_div, time_buckets, with_next, with_prior
+from eventscope.operators.keyed import finer, floor_div, time_buckets, with_next, with_prior
 from eventscope.operators.quality import not_in, quarantine
 from eventscope.operators.sequences import (
     INTERRUPTED, SUCCESS, TIMEOUT, match_sequence)
@@ -136,9 +136,16 @@ def open_orders_at(events: DataFrame, at: int, within: int = PAY_WITHIN_SECONDS)
 
 # -- current status per order, merged batch by batch -------------------------
 
+# An order's status takes several sorts and sums at once, so it is worked out in this many times the tasks of a shuffle.
+STATUS_TASKS = 8
+
+
 def order_status(events: DataFrame, within: int = PAY_WITHIN_SECONDS) -> DataFrame:
     """One row per order with a create: outcome of its last create, that
-    create's seq and the order's latest event time."""
+    create's seq and the order's latest event time.
+
+    Events are dealt by order once, in small parts, and stay there for all steps."""
+    events = finer(events, STATUS_TASKS, "order_id")
     outcomes = match_sequence(events, "order_id", is_type(CREATE), is_type(PAY), within)
     # Of exact copies of the last create, the later one is the copy whose next
     # event is not its own twin.

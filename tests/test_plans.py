@@ -35,6 +35,12 @@ def test_windows_are_summed_without_holding_them(spark, sf001):
     assert found and "Aggregate" not in above and "Sort" not in above
 
 
+def test_order_status_is_made_in_small_parts(spark, sf001):
+    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = _plan(orders.order_status(orders.order_events(spark, sf001)))
+    assert set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan)) == {str(parts)}
+
+
 def test_top_n_limits_before_the_shuffle(spark, sf001):
     for df in (items.hot_items_query(spark, sf001), traffic.hot_urls_query(spark, sf001)):
         plan = _plan(df)
