@@ -7,13 +7,13 @@ functions without the suffix take DataFrames and hold the logic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.report import ITEM_LABELS, leaderboard
 from eventscope.functions.time import SECONDS_PER_DAY, hour_start, to_instant, utc_day
 from eventscope.operators.approx import approx_distinct, heavy_hitters
-from eventscope.operators.keyed import floor_div
+from eventscope.operators.keyed import finer, floor_div
 from eventscope.operators.quality import not_in, quarantine
 from eventscope.operators.ranking import top_n, top_n_overall
 from eventscope.operators.windows import sliding_counts
@@ -502,6 +502,8 @@ WHERE behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy') OR catego
 # -- sessions and funnels ----------------------------------------------------
 
 SESSION_GAP_SECONDS = 1800
+# Sessions are put together in this many times the tasks of a shuffle; each holds its rows sorted.
+SESSION_TASKS = 8
 
 
 def user_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS,
@@ -509,29 +511,30 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS,
     """Sessions of each user: a new session starts after more than ``gap``
     seconds without an event.
 
-    Events are first combined per (user, second) and then into the sessions of
-    each (user, bucket), so a very active user is spread over tasks.  Only those
-    parts, few per user and bucket, are put together per user.
+    Events are first put together into the sessions of each (user, bucket), so a very
+    active user is spread over tasks.  Only those parts, few per user and bucket, are
+    put together per user.
     """
     def exactly(v):
         return F.count_if(F.coalesce(F.col("behavior") == v, F.lit(False)))
 
-    def joined(rows: DataFrame, keys: list[str], number: str) -> DataFrame:
+    def joined(rows: DataFrame, keys: list[str], number: str, totals: list[Column]) -> DataFrame:
         w = Window.partitionBy(*keys).orderBy("start_seconds")
         starts = F.coalesce(F.col("start_seconds") - F.lag("end_seconds").over(w) > gap, F.lit(False))
-        return (rows.withColumn("_starts", starts.cast("int"))
-                    .withColumn(number, F.sum("_starts").over(w))
-                    .groupBy(*keys, number)
-                    .agg(F.min("start_seconds").alias("start_seconds"),
-                         F.max("end_seconds").alias("end_seconds"),
-                         *[F.sum(c).alias(c) for c in ("events", "views", "carts", "favs", "buys")]))
+        return (finer(rows, SESSION_TASKS, *keys)
+                .withColumn("_starts", starts.cast("int"))
+                .withColumn(number, F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .groupBy(*keys, number)
+                .agg(F.min("start_seconds").alias("start_seconds"),
+                     F.max("end_seconds").alias("end_seconds"), *totals))
     t = F.col("epoch_seconds")
-    per_second = (events.groupBy("user_id", floor_div(t, bucket_seconds).alias("_bucket"),
-                                 t.alias("start_seconds"), t.alias("end_seconds"))
-                        .agg(F.count(F.lit(1)).alias("events"), exactly("pv").alias("views"),
-                             exactly("cart").alias("carts"), exactly("fav").alias("favs"),
-                             exactly("buy").alias("buys")))
-    sessions = joined(joined(per_second, ["user_id", "_bucket"], "_part"), ["user_id"], "_session")
+    rows = events.select("user_id", floor_div(t, bucket_seconds).alias("_bucket"), "behavior",
+                         t.alias("start_seconds"), t.alias("end_seconds"))
+    parts = joined(rows, ["user_id", "_bucket"], "_part",
+                   [F.count(F.lit(1)).alias("events"), exactly("pv").alias("views"), exactly("cart").alias("carts"),
+                    exactly("fav").alias("favs"), exactly("buy").alias("buys")])
+    sessions = joined(parts, ["user_id"], "_session",
+                      [F.sum(c).alias(c) for c in ("events", "views", "carts", "favs", "buys")])
     return sessions.select("user_id", "start_seconds", "end_seconds",
                            (F.col("end_seconds") - F.col("start_seconds")).alias("duration_seconds"),
                            "events", "views", "carts", "favs", "buys")

@@ -35,10 +35,10 @@ def test_windows_are_summed_without_holding_them(spark, sf001):
     assert found and "Aggregate" not in above and "Sort" not in above
 
 
-def test_order_status_is_made_in_small_parts(spark, sf001):
+def test_sessions_and_order_status_are_made_in_small_parts(spark, sf001):
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    plan = _plan(orders.order_status(orders.order_events(spark, sf001)))
-    assert set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan)) == {str(parts)}
+    for df in (items.user_sessions_query(spark, sf001), orders.order_status(orders.order_events(spark, sf001))):
+        assert set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", _plan(df))) == {str(parts)}
 
 
 def test_top_n_limits_before_the_shuffle(spark, sf001):
