@@ -152,12 +152,14 @@ def approx_item_daily_visitors(events: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def top_items_daily(events: DataFrame, n: int = 10) -> DataFrame:
-    counts = (page_views(events)
-              .groupBy(utc_day("epoch_seconds").alias("day"), "item_id")
-              .agg(F.count(F.lit(1)).alias("cnt"),
-                   F.count_distinct("user_id").alias("visitors")))
+    """The ``n`` most viewed items of each day; visitors are told apart only for these."""
+    views = page_views(events).select(utc_day("epoch_seconds").alias("day"), "item_id", "user_id")
+    counts = views.groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = top_n(counts, "day", [F.col("cnt").desc(), F.col("item_id")], n)
-    return ranked.select("day", "item_id", "cnt", "visitors", "rnk")
+    top = F.broadcast(ranked.withColumnsRenamed({"day": "_day", "item_id": "_item"}))
+    return (views.join(top, F.col("day").eqNullSafe(F.col("_day")) & F.col("item_id").eqNullSafe(F.col("_item")))
+                 .groupBy("day", "item_id", "cnt", "rnk").agg(F.count_distinct("user_id").alias("visitors"))
+                 .select("day", "item_id", "cnt", "visitors", "rnk"))
 
 
 def top_items_overall(events: DataFrame, n: int = 20) -> DataFrame:

@@ -35,6 +35,10 @@ def test_windows_are_summed_without_holding_them(spark, sf001):
     assert found and "Aggregate" not in above and "Sort" not in above
 
 
+def test_visitors_are_told_apart_for_ranked_items_only(spark, sf001):
+    assert "Join" in _plan(items.top_items_daily_query(spark, sf001)).partition("user_id")[2].partition("Scan")[0]
+
+
 def test_sessions_and_order_status_are_made_in_small_parts(spark, sf001):
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     for df in (items.user_sessions_query(spark, sf001), orders.order_status(orders.order_events(spark, sf001))):
