@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.time import SECONDS_PER_DAY
-from eventscope.operators.keyed import floor_div
+from eventscope.operators.keyed import finer, floor_div
 from eventscope.operators.ranking import top_n
 from eventscope.session import new_path
 from eventscope.sources.sinks import save_table
@@ -25,8 +25,6 @@ NEXT_TOUCHES = 5
 STRETCH_SECONDS = SECONDS_PER_DAY
 #: Neighbours kept for each item; they come as one row, so common items cost no more.
 NEIGHBOURS = 50
-#: Popular items are handed out in blocks of ranks, each in as many copies as there are salts.
-RANKS_PER_BLOCK, SALTS = 64, 32
 
 
 def touches_before(events: DataFrame, until: int) -> DataFrame:
@@ -37,23 +35,25 @@ def touches_before(events: DataFrame, until: int) -> DataFrame:
 
 def neighbours(touches: DataFrame, popular: DataFrame, following: int = NEXT_TOUCHES, keep: int = NEIGHBOURS,
                stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
-    """Rows (item_id, near): the ``keep`` items that most often come close before or after it.
+    """Rows (item_id, places, weights): the ``keep`` items that most often come close before or after it.
 
     Only the next few touches are paired, so pairs grow with the touches however busy a
-    device is, and a device's touches are split by time.  ``near`` holds (other, weight).
+    device is, and a device's touches are split by time.  ``places`` are positions in ``popular``.
     """
     ahead = (Window.partitionBy("device_id", floor_div(F.col("epoch_seconds"), stretch_seconds))
              .orderBy("epoch_seconds", "seq").rowsBetween(1, following))
     pairs = (touches.select("item_id", F.collect_list("item_id").over(ahead).alias("_next"))
-             .select("item_id", F.explode("_next").alias("other"))
-             .where("item_id <> other").groupBy("item_id", "other").count())
-    both = pairs.union(pairs.select("other", "item_id", "count")).groupBy("item_id", "other").agg(F.sum("count").alias("n"))
-    size = popular.select("item_id", "devices")
-    weighted = (both.join(size, "item_id")
-                .join(size.select(F.col("item_id").alias("other"), F.col("devices").alias("_others")), "other")
-                .withColumn("weight", F.col("n") / F.sqrt(F.col("devices") * F.col("_others"))))
-    return (top_n(weighted, "item_id", [F.col("weight").desc(), F.col("other")], keep)
-            .groupBy("item_id").agg(F.collect_list(F.struct("other", "weight")).alias("near")))
+             .select("item_id", F.explode("_next").alias("other")).where("item_id <> other")
+             .groupBy(F.least("item_id", "other").alias("a"), F.greatest("item_id", "other").alias("b")).agg(F.count("*").alias("n")))
+    for item in ("a", "b"):
+        pairs = pairs.join(popular.select(F.col("item_id").alias(item), F.col("devices").alias(f"{item}_devices"),
+                                          F.col("position").alias(f"{item}_place")), item)
+    weight = (F.col("n") / F.sqrt(F.col("a_devices") * F.col("b_devices"))).alias("weight")
+    both = [F.struct(F.col(item).alias("item_id"), F.col(other).alias("other"), F.col(f"{other}_place").alias("place"), weight)
+            for item, other in (("a", "b"), ("b", "a"))]
+    return (top_n(pairs.select(F.inline(F.array(*both))), "item_id", [F.col("weight").desc(), F.col("other")], keep)
+            .groupBy("item_id").agg(F.collect_list(F.struct("place", "weight")).alias("near"))
+            .select("item_id", F.col("near.place").alias("places"), F.col("near.weight").alias("weights")))
 
 
 def by_popularity(owned: DataFrame) -> DataFrame:
@@ -72,26 +72,35 @@ def by_popularity(owned: DataFrame) -> DataFrame:
         "item_id", "devices", (F.col("_start") + F.col("_at")).alias("position"))
 
 
-def most_popular(owned: DataFrame, popular: DataFrame, n: int) -> DataFrame:
-    """For each device, popular items that hold at least ``n`` it has not touched, if there are so many.
+def best_new(owned: DataFrame, near: DataFrame, popular: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` items for each device that it has not touched, by the weights of its own items, then by popularity.
 
-    A device with k items of its own needs the first ``n + k`` and gets them in whole blocks.
+    Items are lists of positions until all lists of a device are in one task, so neither
+    neighbours nor popular items are shuffled one by one.
     """
-    blocks = (popular.withColumn("_block", floor_div(F.col("position"), RANKS_PER_BLOCK)).groupBy("_block")
-              .agg(F.collect_list(F.struct("item_id", "position")).alias("_items"))
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    needed = owned.groupBy("device_id").agg((F.count("*") + n).alias("_needed"))
-    wanted = (needed.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                               floor_div(F.col("_needed") - 1, RANKS_PER_BLOCK))))
-              .withColumn("_salt", F.pmod(F.hash("device_id"), F.lit(SALTS))))
-    return (wanted.join(blocks, ["_block", "_salt"]).select("device_id", "_needed", F.inline("_items"))
-            .where("position < _needed").select("device_id", "item_id", "position"))
+    item = owned.join(popular.select("item_id", "position"), "item_id").join(near, "item_id", "left")
+    # a device's own items are those without a weight
+    lists = item.select(
+        "device_id", F.concat(F.array("position"), F.coalesce("places", F.array().cast("array<bigint>"))).alias("place"),
+        F.concat(F.array(F.lit(None).cast("double")), F.coalesce("weights", F.array().cast("array<double>"))).alias("weight"))
+    # of the first n + k popular items, a device with k items of its own has not touched n
+    first = (owned.groupBy("device_id").agg((F.count("*") + n).alias("_first"))
+             .withColumn("_first", F.least("_first", popular.agg(F.count("*")).scalar())))
+    dealt = finer(lists.unionByName(first, allowMissingColumns=True), 8, "device_id")
+    ranks = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("_first") - 1),
+                        lambda at: F.struct(at.alias("place"), F.lit(0.0).alias("weight")))
+    new = (dealt.select("device_id", F.inline(F.when(F.col("_first").isNull(), F.arrays_zip("place", "weight")).otherwise(ranks)))
+           .groupBy("device_id", "place").agg(F.sum("weight").alias("score"), F.max(F.col("weight").isNull()).alias("own"))
+           .where("not own"))
+    return (top_n(new, "device_id", [F.col("score").desc(), F.col("place")], n, "rank")
+            .join(popular.select("item_id", F.col("position").alias("place")), "place")
+            .select("device_id", "rank", "item_id", "score"))
 
 
 def plain_list(owned: DataFrame, popular: DataFrame, n: int = ITEMS_PER_DEVICE) -> DataFrame:
     """The ``n`` most popular items that each device has not touched."""
-    new = most_popular(owned, popular, n).join(owned, ["device_id", "item_id"], "left_anti")
-    return top_n(new, "device_id", [F.col("position")], n, "rank")
+    none = owned.sparkSession.createDataFrame([], "item_id bigint, places array<bigint>, weights array<double>")
+    return best_new(owned, none, popular, n)
 
 
 def item_recommendations(events: DataFrame, until: int = LEARN_UNTIL, n: int = ITEMS_PER_DEVICE) -> DataFrame:
@@ -104,16 +113,7 @@ def item_recommendations(events: DataFrame, until: int = LEARN_UNTIL, n: int = I
     touches = save_table(spark, touches_before(events, until), "touches")
     owned = save_table(spark, touches.select("device_id", "item_id").distinct(), "owned_items")
     popular = save_table(spark, by_popularity(owned), "popular_items")
-    near = neighbours(touches, popular)
-    related = (owned.join(near, "item_id").select("device_id", F.inline("near"))
-               .select("device_id", F.col("other").alias("item_id"), F.col("weight").alias("score"), F.lit(False).alias("own")))
-    fallback = most_popular(owned, popular, n).select("device_id", "item_id", F.lit(0.0).alias("score"), F.lit(False).alias("own"))
-    known = owned.select("device_id", "item_id", F.lit(0.0).alias("score"), F.lit(True).alias("own"))
-    new = (related.union(fallback).union(known).groupBy("device_id", "item_id")
-           .agg(F.sum("score").alias("score"), F.max("own").alias("own")).where("not own")
-           .join(popular, "item_id"))
-    best = top_n(new, "device_id", [F.col("score").desc(), F.col("position")], n, "rank")
-    return best.select("device_id", "rank", "item_id", "score")
+    return best_new(owned, neighbours(touches, popular), popular, n)
 
 
 def hits(events: DataFrame, recommended: DataFrame, until: int = LEARN_UNTIL) -> int:
@@ -125,9 +125,10 @@ def hits(events: DataFrame, recommended: DataFrame, until: int = LEARN_UNTIL) ->
 def recommendation_quality(events: DataFrame, recommended: DataFrame, until: int = LEARN_UNTIL,
                            n: int = ITEMS_PER_DEVICE) -> DataFrame:
     """One row: hits of the recommendations and of the plain list of popular items."""
-    owned = touches_before(events, until).select("device_id", "item_id").distinct()
-    plain = plain_list(owned, by_popularity(owned), n)
-    return events.sparkSession.createDataFrame(
+    spark = events.sparkSession
+    owned = save_table(spark, touches_before(events, until).select("device_id", "item_id").distinct(), "owned_items")
+    plain = plain_list(owned, save_table(spark, by_popularity(owned), "popular_items"), n)
+    return spark.createDataFrame(
         [(hits(events, recommended, until), hits(events, plain, until))], "hits bigint, plain_hits bigint")
 
 

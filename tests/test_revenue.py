@@ -98,6 +98,13 @@ def test_popular_items_fill_up_across_blocks_of_ranks(spark):
     assert len(best) == 10 and {r.item_id for r in best} <= set(range(150, 165)) and {r.score for r in best} == {0.0}
 
 
+def test_candidates_are_told_apart_only_where_a_device_is(spark):
+    events = spark.createDataFrame(_visits([(1, 1, None, "view", 7, 5), (2, 2, None, "view", 8, 5)]), tables.SESSION_EVENTS)
+    plan = recommend.item_recommendations(events, until=1000)._jdf.queryExecution().executedPlan().toString()
+    above, found, _ = plan.partition("Generate inline")
+    assert found and "hashpartitioning(device_id" not in above
+
+
 def test_no_visits_give_no_recommendations(spark):
     assert _recommended(spark, [])[1] == {}
 
