@@ -37,12 +37,18 @@ def window_spec(size, slide) -> tuple[int, int, int]:
 
 
 def pane_counts(df: DataFrame, keys, epoch_seconds: Column, pane: int,
-                weight: Column | None = None) -> DataFrame:
-    """Rows (or summed ``weight``) per key and pane; ``pane_start`` in seconds."""
+                weight: Column | None = None, many_keys: bool = False) -> DataFrame:
+    """Rows (or summed ``weight``) per key and pane; ``pane_start`` in seconds.
+
+    With ``many_keys`` rows are dealt to small tasks before they are counted.  Where
+    few rows share a key and pane, counting before the shuffle saves nothing and
+    holds a whole file split in memory.
+    """
     start = epoch_seconds - F.pmod(epoch_seconds, F.lit(pane))
     agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return (df.groupBy(*_names(keys), start.alias("pane_start"))
-              .agg(agg.alias("pane_cnt")))
+    keys = [*_names(keys), "pane_start"]
+    df = df.withColumn("pane_start", start)
+    return (finer(df, 8, *keys) if many_keys else df).groupBy(*keys).agg(agg.alias("pane_cnt"))
 
 
 def panes_to_windows(panes: DataFrame, keys, size: int, slide: int,
@@ -82,8 +88,8 @@ def panes_to_windows(panes: DataFrame, keys, size: int, slide: int,
 
 def sliding_counts(df: DataFrame, keys, epoch_seconds: Column | str,
                    size="1 hour", slide="5 minutes", where: Column | None = None,
-                   out: str = "cnt") -> DataFrame:
-    """Rows per key in every sliding window.
+                   out: str = "cnt", many_keys: bool = False) -> DataFrame:
+    """Rows per key in every sliding window; ``many_keys`` as in ``pane_counts``.
 
     ``epoch_seconds`` is the event time in whole seconds.  Output:
     ``*keys, window_start, window_end, <out>``, one row per window and key with
@@ -93,5 +99,5 @@ def sliding_counts(df: DataFrame, keys, epoch_seconds: Column | str,
     size_s, slide_s, pane = window_spec(size, slide)
     if where is not None:
         df = df.where(where)
-    panes = pane_counts(df, keys, t, pane)
+    panes = pane_counts(df, keys, t, pane, many_keys=many_keys)
     return panes_to_windows(panes, keys, size_s, slide_s, out=out)

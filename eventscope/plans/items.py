@@ -63,7 +63,7 @@ def item_window_counts(events: DataFrame, size=ITEM_WINDOW_SIZE,
                        slide=ITEM_WINDOW_SLIDE) -> DataFrame:
     """Page views per item in every sliding window."""
     counts = sliding_counts(page_views(events), "item_id", F.col("epoch_seconds"),
-                            size, slide)
+                            size, slide, many_keys=True)
     return counts.select("window_start", "window_end", "item_id", "cnt")
 
 
@@ -94,7 +94,7 @@ def hot_items_by_behavior(events: DataFrame, n: int = 3, size=ITEM_WINDOW_SIZE,
     """Top ``n`` items per window separately for each known behaviour."""
     known = events.where(F.coalesce(F.col("behavior").isin(*BEHAVIORS), F.lit(False)))
     counts = sliding_counts(known, ["behavior", "item_id"], F.col("epoch_seconds"),
-                            size, slide)
+                            size, slide, many_keys=True)
     ranked = top_n(counts, ["behavior", "window_end"],
                    [F.col("cnt").desc(), F.col("item_id")], n)
     return ranked.select("behavior", "window_end", "item_id", "cnt", "rnk")

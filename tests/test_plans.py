@@ -24,6 +24,12 @@ def test_page_view_filter_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_seconds:bigint>" in plan
 
 
+@pytest.mark.parametrize("query", [items.leaderboard_report_query, items.hot_items_by_behavior_query])
+def test_rows_are_dealt_before_they_are_counted_per_item(spark, sf001, query):
+    first, found, scanned = _plan(query(spark, sf001)).rpartition("Exchange hashpartitioning")
+    assert found and "Aggregate" in first and "Aggregate" not in scanned
+
+
 @pytest.mark.parametrize("query", [items.item_window_counts_query, items.hot_items_query])
 def test_windows_are_summed_where_panes_are_fanned_out(spark, sf001, query):
     after, found, _ = _plan(query(spark, sf001)).partition("Generate explode")
