@@ -49,18 +49,23 @@ def stream_window_counts(stream: DataFrame, keys, event_time: str, size, slide,
 def start_window_counts(stream: DataFrame, keys, event_time: str, size, slide, delay: str, sink_path: str,
                         checkpoint: str, where: Column | None = None, out: str = "cnt", on_time: str | None = None,
                         publish: Callable[[DataFrame, int], None] | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, wait: int = 0) -> StreamingQuery:
     """Write the counts of ``stream_window_counts``, each window once, for any number of keys.
 
     Between micro-batches it keeps one row per key and pane, in files under ``checkpoint``,
     and no count for every window in memory.  A micro-batch adds its panes and then writes
     the windows that have closed since the one before, in a ``batch_id`` partition
     of its own that a replay overwrites.  ``publish`` gets the rows written and the batch id.
+
+    Windows close ``wait`` micro-batches after the one that moved the watermark past their
+    end.  With 1, the same late rows count as in ``stream_window_counts``, and one more
+    micro-batch has to follow the last.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     size_s, slide_s, pane = window_spec(size, slide)
     pred = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     delay_us = round(seconds(delay) * 1_000_000)
+    kept: set[int] = set()  # micro-batches of this run whose panes are still there
 
     def close(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -69,11 +74,12 @@ def start_window_counts(stream: DataFrame, keys, event_time: str, size, slide, d
                       .agg(F.count_if(pred).alias("pane_cnt"), F.max(F.unix_micros(event_time)).alias("latest")))
         added = f"{checkpoint}/panes/batch_id={batch_id}"
         panes.write.mode("overwrite").parquet(added)
+        kept.add(batch_id)
         (spark.read.schema(panes.schema).parquet(added).agg(F.max("latest").alias("latest"))
               .write.mode("overwrite").parquet(f"{checkpoint}/clock/batch_id={batch_id}"))
         clock = spark.read.schema("latest bigint").parquet(f"{checkpoint}/clock").where(F.col("batch_id") <= batch_id)
         closed, closing = [None if t is None else (t - delay_us) // 1_000_000 for t in clock.agg(
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))), F.max("latest")).first()]
+            *[F.max(F.when(F.col("batch_id") <= last, F.col("latest"))) for last in (batch_id - wait - 1, batch_id - wait)]).first()]
         due = (spark.read.schema(panes.schema).parquet(f"{checkpoint}/panes")
                     .where((F.col("batch_id") <= batch_id) & (F.col("pane_cnt") > 0) & (F.col("pane_start") < F.lit(closing))))
         end = F.unix_seconds("window_end")
@@ -87,6 +93,12 @@ def start_window_counts(stream: DataFrame, keys, event_time: str, size, slide, d
         counts.write.mode("overwrite").parquet(path)
         if publish:
             publish(spark.read.schema(counts.schema).parquet(path), batch_id)
+        if closed is not None:  # all windows of these panes were written before this micro-batch, so no replay needs them
+            over = clock.where(F.col("batch_id").isin(*kept) & (F.col("latest") < (closed - size_s) * 1_000_000))
+            for done in [r.batch_id for r in over.select("batch_id").collect()]:
+                (spark.createDataFrame([], panes.schema).coalesce(1).write.mode("overwrite")
+                      .parquet(f"{checkpoint}/panes/batch_id={done}"))
+                kept.remove(done)
 
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(close)
     w = w.trigger(availableNow=True) if available_now else w

@@ -279,3 +279,21 @@ def test_window_counts_kept_as_panes(spark, tmp_path):
     closed = step(("a", 3), ("a", 8), ("clock", 100))
     assert closed == [(5, "a", 1, 1), (10, "a", 2, 1), (10, "b", 1, 1), (15, "a", 2, 0), (15, "b", 1, 0)]
     assert step(("clock", 101)) == closed
+
+
+def test_panes_that_wait_count_the_late_rows_that_state_counts(spark, tmp_path):
+    """The same windows as from counts in Spark's state, and no panes left of windows written long ago."""
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("t", T.LongType())])
+    late = [[("a", 12), ("a", 3)], [("L", 7), ("M", 1)], [("L", 7), ("a", 31)], [("L", 8), ("b", 21)], [("c", 24), ("b", 90)]]
+    folder, sink, cp = (str(tmp_path / n) for n in ("in", "counts", "checkpoint"))
+    _write_batches(folder, schema, [*late, [("end", FAR)], [("end", FAR)]])
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
+              .withColumn("ts", F.timestamp_seconds("t")))
+    how = ("key", "ts", "10 seconds", "5 seconds", "1 second")
+    _run(windows.start_append(windows.stream_window_counts(stream, *how, on_time="on_time"), f"{sink}-state", f"{cp}-state"))
+    _run(windows.start_window_counts(stream, *how, sink, cp, on_time="on_time", wait=1))
+    state, panes = [sorted(tuple(r) for r in spark.read.parquet(p).select("window_end", "key", "cnt", "on_time").collect())
+                    for p in (f"{sink}-state", sink)]
+    assert panes == state and len(panes) > 8
+    left = spark.read.parquet(f"{cp}/panes")
+    assert {r.key for r in left.select("key").distinct().collect()} == {"b", "c", "end"}
