@@ -10,9 +10,10 @@ and filtered-out rows would stop advancing event time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +22,23 @@ from eventscope.operators.keyed import floor_div
 from eventscope.operators.ranking import top_n
 from eventscope.operators.windows import panes_to_windows, window_spec
 
+#: Compressed counts that one task reads to rank them.  Unpacked and sorted they take about thirty times as much memory.
+SPLIT_BYTES = 8 << 20
+
+
+@contextmanager
+def small_splits(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within it, a task reads at most ``most`` bytes of files, so that more files make more tasks, not larger ones."""
+    settings = {"spark.sql.files.maxPartitionBytes": most, "spark.sql.files.openCostInBytes": most // 32}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def stream_window_counts(stream: DataFrame, keys, event_time: str, size, slide,
                          delay: str, where: Column | None = None,
@@ -49,13 +67,14 @@ def stream_window_counts(stream: DataFrame, keys, event_time: str, size, slide,
 def start_window_counts(stream: DataFrame, keys, event_time: str, size, slide, delay: str, sink_path: str,
                         checkpoint: str, where: Column | None = None, out: str = "cnt", on_time: str | None = None,
                         publish: Callable[[DataFrame, int], None] | None = None,
-                        available_now: bool = True, wait: int = 0) -> StreamingQuery:
+                        available_now: bool = True, wait: int = 0, split_bytes: int = SPLIT_BYTES) -> StreamingQuery:
     """Write the counts of ``stream_window_counts``, each window once, for any number of keys.
 
     Between micro-batches it keeps one row per key and pane, in files under ``checkpoint``,
     and no count for every window in memory.  A micro-batch adds its panes and then writes
     the windows that have closed since the one before, in a ``batch_id`` partition
-    of its own that a replay overwrites.  ``publish`` gets the rows written and the batch id.
+    of its own that a replay overwrites.  ``publish`` gets the rows written and the batch id;
+    a task of it reads at most ``split_bytes`` of their files.
 
     Windows close ``wait`` micro-batches after the one that moved the watermark past their
     end.  With 1, the same late rows count as in ``stream_window_counts``, and one more
@@ -90,9 +109,10 @@ def start_window_counts(stream: DataFrame, keys, event_time: str, size, slide, d
             counts = counts.where(end > closed)
         counts = counts.select("window_start", "window_end", *keys, out, *([on_time] if on_time else []))
         path = f"{sink_path}/batch_id={batch_id}"
-        counts.write.mode("overwrite").parquet(path)
+        counts.write.mode("overwrite").option("parquet.block.size", split_bytes).parquet(path)
         if publish:
-            publish(spark.read.schema(counts.schema).parquet(path), batch_id)
+            with small_splits(spark, split_bytes):
+                publish(spark.read.schema(counts.schema).parquet(path), batch_id)
         if closed is not None:  # all windows of these panes were written before this micro-batch, so no replay needs them
             over = clock.where(F.col("batch_id").isin(*kept) & (F.col("latest") < (closed - size_s) * 1_000_000))
             for done in [r.batch_id for r in over.select("batch_id").collect()]:

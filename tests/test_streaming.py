@@ -297,3 +297,19 @@ def test_panes_that_wait_count_the_late_rows_that_state_counts(spark, tmp_path):
     assert panes == state and len(panes) > 8
     left = spark.read.parquet(f"{cp}/panes")
     assert {r.key for r in left.select("key").distinct().collect()} == {"b", "c", "end"}
+
+
+def test_published_counts_are_read_in_small_parts(spark, tmp_path):
+    """However much a micro-batch closes, a task that ranks it gets a bounded part; the caller's settings stay."""
+    folder, sink, cp = (str(tmp_path / n) for n in ("in", "counts", "checkpoint"))
+    keys = spark.range(20_000).select(F.col("id").alias("key"), F.timestamp_seconds(F.lit(1)).alias("ts"))
+    keys.union(spark.range(1).select("id", F.timestamp_seconds(F.lit(100)))).write.parquet(folder)
+    setting, parts = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(setting)
+
+    def publish(counts, _):
+        parts.extend(r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect())
+    _run(windows.start_window_counts(spark.readStream.schema("key bigint, ts timestamp").parquet(folder), "key", "ts",
+                                     "10 seconds", "5 seconds", "1 second", sink, cp, publish=publish, split_bytes=2000))
+    assert sum(parts) == 40_000 and max(parts) < 4000
+    assert spark.conf.get(setting) == before
